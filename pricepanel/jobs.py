@@ -11,14 +11,16 @@ history join.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD
-from pricepanel.operators import reports, scopes, series, summary
+from pricepanel.operators import monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
 from pricepanel.session import checkpoint_root, ensure_utc
+from pricepanel.sources import landing
 
 
 class FeedTables:
@@ -297,3 +299,60 @@ def dashboard_lookups(spark, data_dir):
         .join(t.summary(), ["exchange_id", "base_asset"])
         .select("dashboard_id", *SUMMARY_COLUMNS)
     )
+
+
+# ------------------------------------------------------------ landing files
+
+
+def parse_envelopes(spark, data_dir):
+    return landing.parse_envelopes(FeedTables(spark, data_dir).landing())
+
+
+def quarantine_bad_documents(spark, data_dir):
+    return landing.quarantine_bad_documents(FeedTables(spark, data_dir).landing())
+
+
+def flatten_snapshot_quotes(spark, data_dir):
+    return landing.flatten_snapshot_quotes(FeedTables(spark, data_dir).landing())
+
+
+def validate_declared_fields(spark, data_dir):
+    return landing.validate_declared_fields(FeedTables(spark, data_dir).landing())
+
+
+def late_files(spark, data_dir):
+    return landing.late_files(FeedTables(spark, data_dir).landing())
+
+
+# ------------------------------------------------------------ monitoring
+
+
+def snapshot_inventory(spark, data_dir):
+    return monitoring.snapshot_inventory(FeedTables(spark, data_dir).history())
+
+
+def duplicate_instrument_keys(spark, data_dir):
+    return monitoring.duplicate_instrument_keys(FeedTables(spark, data_dir).history())
+
+
+def listing_changes(spark, data_dir):
+    return monitoring.listing_changes(FeedTables(spark, data_dir).history())
+
+
+def replay_consistency(spark, data_dir):
+    t = FeedTables(spark, data_dir)
+    return monitoring.replay_consistency(t.history(), landing.flatten_snapshot_quotes(t.landing()))
+
+
+def summary_asof(spark, data_dir, at=None):
+    """The summary as it stood right after snapshot ``at`` (default: the first
+    snapshot at least 24 hours after the earliest one)."""
+    history = FeedTables(spark, data_dir).history()
+    if at is None:
+        first = history.agg(F.min("ingested_at")).first()[0]
+        at = (
+            history.where(F.col("ingested_at") >= F.lit(first + timedelta(hours=24)))
+            .agg(F.min("ingested_at"))
+            .first()[0]
+        )
+    return summary.daily_summary(series.backfill_daily(history.where(F.col("ingested_at") <= F.lit(at))))

@@ -57,6 +57,10 @@ QUERIES: dict[str, tuple[list, str]] = {
     "dashboard_alerts": (_BASE + ["dashboard_summary"], "dashboard_alerts"),
     "dashboard_targets": (_BASE + ["dashboard_summary"], "dashboard_targets"),
     "dashboard_lookups": (_BASE, "dashboard_lookups"),
+    "snapshot_inventory": ([], "snapshot_inventory"),
+    "duplicate_instrument_keys": ([], "duplicate_instrument_keys"),
+    "listing_changes": ([], "listing_changes"),
+    "late_files": ([], "late_files"),
 }
 for _r in _REPORTS:
     QUERIES[f"{_r}_portfolio"] = (_PORTFOLIO, _r)
