@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD
 from pricepanel.operators import monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
-from pricepanel.session import checkpoint_root, ensure_utc
-from pricepanel.sources import landing
+from pricepanel.plans import refresh
+from pricepanel.session import checkpoint_root, ensure_utc, fresh_work_dir
+from pricepanel.sources import json_io, landing
+from pricepanel.sources.tables import TableStore
 
 
 class FeedTables:
@@ -356,3 +358,72 @@ def summary_asof(spark, data_dir, at=None):
             .first()[0]
         )
     return summary.daily_summary(series.backfill_daily(history.where(F.col("ingested_at") <= F.lit(at))))
+
+
+# ------------------------------------------------------------ stored tables
+
+
+def new_store(spark: SparkSession, label: str = "store") -> TableStore:
+    """A fresh table store below the shared checkpoint folder, with database
+    names unique to this run."""
+    root = fresh_work_dir(spark, label)
+    tag = os.path.basename(root).replace("-", "_")
+    return TableStore(spark, root, processed=f"processed_{tag}", presentation=f"presentation_{tag}").setup()
+
+
+def setup_layers(spark, data_dir):
+    """Create both layers, load the stored history into them and report each
+    table with its location and row count."""
+    store = new_store(spark, "layers")
+    refresh.initial_load(store, FeedTables(spark, data_dir).history())
+    counts = {
+        store.history: store.read_history().count(),
+        store.latest: store.read_latest().count(),
+        store.landing_log: store.read_landing_log().count(),
+        store.daily: store.read_daily().count(),
+        store.summary: store.read_summary().count(),
+    }
+    info = store.tables()
+    n = spark.createDataFrame(list(counts.items()), "table string, n_rows bigint")
+    return info.join(n, "table")
+
+
+def ingest_landing_files(spark, data_dir):
+    """History after landing every file into the stored history."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "ingest")
+    store.write_history(t.history())
+    refresh.ingest(store, t.landing())
+    return store.read_history()
+
+
+def latest_quotes(spark, data_dir):
+    """The latest table after ingestion."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "latest")
+    store.write_history(t.history())
+    refresh.ingest(store, t.landing())
+    return store.read_latest()
+
+
+def refresh_cycle(spark, data_dir):
+    """Daily table after one refresh over every new landing file."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "refresh")
+    refresh.initial_load(store, t.history())
+    refresh.refresh_cycle(store, t.landing())
+    return store.read_daily()
+
+
+def refresh_replay(spark, data_dir):
+    """Summary after one refresh per landed snapshot, in arrival order."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "replay")
+    refresh.initial_load(store, t.history())
+    return refresh.refresh_replay(store, t.landing())
+
+
+def write_snapshot_json(spark, data_dir):
+    """Export stored history as one envelope document per snapshot."""
+    out = fresh_work_dir(spark, "export")
+    return json_io.write_snapshot_json(FeedTables(spark, data_dir).history(), out)

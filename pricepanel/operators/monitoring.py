@@ -76,14 +76,14 @@ def replay_consistency(history: DataFrame, landed: DataFrame) -> DataFrame:
 
     stamps = broadcast_if_small(landed.select("ingested_at").distinct())
     h = counted(history.join(stamps, "ingested_at", "left_semi"), "h")
-    l_ = counted(landed, "l")
+    l_ = counted(landed, "l").select(*[F.col(c).alias(f"l_{c}") for c in QUOTE_COLUMNS], "l")
     cond = F.lit(True)
     for c in QUOTE_COLUMNS:
-        cond = cond & h[c].eqNullSafe(l_[c])
+        cond = cond & F.col(c).eqNullSafe(F.col(f"l_{c}"))
     both = h.join(l_, cond, "full_outer").select(
-        F.coalesce(h["ingested_at"], l_["ingested_at"]).alias("snapshot_at"),
-        F.coalesce(h["h"], F.lit(0)).alias("h"),
-        F.coalesce(l_["l"], F.lit(0)).alias("l"),
+        F.coalesce(F.col("ingested_at"), F.col("l_ingested_at")).alias("snapshot_at"),
+        F.coalesce(F.col("h"), F.lit(0)).alias("h"),
+        F.coalesce(F.col("l"), F.lit(0)).alias("l"),
     )
     return (
         both.groupBy("snapshot_at")
