@@ -19,10 +19,9 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*.json")
     """Every file below ``root`` as a landing row: path (relative to the
     root), arrival time (file modification time) and body."""
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .text(root)
+        .text(root, wholetext=True)
     )
     return landing_rows(raw, root)
 
