@@ -27,11 +27,15 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*.json")
 
 
 def landing_rows(raw: DataFrame, root: str) -> DataFrame:
-    """Landing columns from a whole-text file read (batch or stream)."""
+    """Landing columns from a whole-text file read (batch or stream): the path
+    relative to ``root``, the modification time as arrival time, the body."""
+    base = root[len("file:"):] if root.startswith("file:") else root
+    base = base.rstrip("/") + "/"
     full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"(?:^|/)((?:[^/]*/)*?at=[^/]+/[^/]+)$", 1)
+    at = F.instr(full, F.lit(base))
+    rel = F.when(at > 0, F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})"))
     return raw.select(
-        F.when(rel != "", rel).otherwise(full).alias("file_path"),
+        F.coalesce(rel, full).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )

@@ -27,7 +27,11 @@ LANDING_LOG_DDL = "file_path string, snapshot_at timestamp, landed_at timestamp"
 
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written rows."""
+    """Overwrite only the partitions present in the written rows.
+
+    Pass the session of the DataFrame being written: a streaming micro-batch
+    carries its own session, whose settings are the ones its write obeys.
+    """
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -119,7 +123,7 @@ class TableStore:
     def write_history(self, quotes: DataFrame) -> None:
         """Replace every snapshot present in ``quotes``; others stay as they are."""
         rows = quotes.select(*self._table_columns(self.history)).hint("rebalance", "ingested_at")
-        with dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(rows.sparkSession):
             rows.write.insertInto(self.history, overwrite=True)
 
     def overwrite_latest(self) -> None:
@@ -138,7 +142,7 @@ class TableStore:
         in ``times`` that receive no rows are dropped, so a rebuilt snapshot
         that lost all its pairs leaves nothing behind."""
         out = rows.select(*self._table_columns(self.daily)).hint("rebalance", "price_time")
-        with dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(out.sparkSession):
             out.write.insertInto(self.daily, overwrite=True)
         if times:
             kept = set(self.partitions(self.daily))
