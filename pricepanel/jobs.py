@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD
 from pricepanel.operators import monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
+from pricepanel.plans import dashboards as dashboards_plan
 from pricepanel.plans import refresh
 from pricepanel.session import checkpoint_root, ensure_utc, fresh_work_dir
 from pricepanel.sources import json_io, landing
@@ -427,3 +428,9 @@ def write_snapshot_json(spark, data_dir):
     """Export stored history as one envelope document per snapshot."""
     out = fresh_work_dir(spark, "export")
     return json_io.write_snapshot_json(FeedTables(spark, data_dir).history(), out)
+
+
+def dashboard_reports(spark, data_dir):
+    """Every report of every configured dashboard, in one job."""
+    t = FeedTables(spark, data_dir)
+    return dashboards_plan.dashboard_reports(t.summary(), t.daily(), t.entries(), t.dashboards())
