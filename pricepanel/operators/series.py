@@ -26,7 +26,7 @@ from pricepanel.functions.expressions import (
     percent_change,
 )
 from pricepanel.schemas import DAILY_COLUMNS, KEY, SUMMARY_COLUMNS
-from pricepanel.session import broadcast_if_small
+from pricepanel.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 def newest_time(df: DataFrame, col: str = "ingested_at") -> datetime | None:
@@ -75,7 +75,7 @@ def daily_pairs(
     lookback: timedelta = HOURLY_LOOKBACK,
     since: datetime | None = None,
     until: datetime | None = None,
-    times: DataFrame | None = None,
+    times: list[datetime] | None = None,
 ) -> DataFrame:
     """Daily rows for every snapshot time in ``[since, until]``.
 
@@ -83,15 +83,20 @@ def daily_pairs(
     baseline ``b`` of ``t`` (n x m pairs when rows repeat); an instrument absent
     at ``b`` gets no row. The bounds are literals, so they reach the Parquet
     scan as pushed filters. ``times`` optionally restricts the snapshot times
-    to rebuild (a small DataFrame with column ``snapshot_at``).
+    to rebuild; its length then bounds the baseline map, which is broadcast
+    without a separate size check.
     """
     lo = since - lookback if since is not None else None
     window = _between(quotes, "ingested_at", lo, until)
     bmap = baseline_times(window, lookback)
     bmap = _between(bmap, "snapshot_at", since, until)
-    if times is not None:
-        bmap = bmap.join(times.select("snapshot_at").distinct(), "snapshot_at", "left_semi")
-    bmap = broadcast_if_small(bmap.select("snapshot_at", "baseline_at"))
+    bmap = bmap.select("snapshot_at", "baseline_at")
+    if times is not None and len(times) <= BROADCAST_ROW_LIMIT:
+        bmap = F.broadcast(bmap.where(F.col("snapshot_at").isin(list(times))))
+    elif times is not None:
+        bmap = bmap.where(F.col("snapshot_at").isin(list(times)))
+    else:
+        bmap = broadcast_if_small(bmap)
 
     current = (
         _between(window, "ingested_at", since, until)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import keys_present
@@ -34,12 +34,19 @@ def price_extremes(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(daily: DataFrame) -> DataFrame:
+def daily_summary(daily: DataFrame, newest=None) -> DataFrame:
     """One row per daily row at the table-wide newest price time whose
     instrument has a non-null price somewhere in the window: its current price
     and changes, plus the window's low and high and when they first occurred.
-    Instruments absent from the newest snapshot drop out."""
-    newest = daily.agg(F.max("price_time")).scalar()
+    Instruments absent from the newest snapshot drop out.
+
+    ``newest`` may be given when it is known from table metadata; by default
+    it is the maximum price time, as a scalar subquery.
+    """
+    if newest is None:
+        newest = daily.agg(F.max("price_time")).scalar()
+    elif not isinstance(newest, Column):
+        newest = F.lit(newest)
     current = daily.where(F.col("price_time") == newest).select(
         *KEY,
         F.col("price").alias("current_price"),

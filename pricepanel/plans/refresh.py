@@ -20,7 +20,6 @@ from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, s
 from pricepanel.operators import series, summary
 from pricepanel.sources import landing as landing_src
 from pricepanel.sources.tables import TableStore
-from pricepanel.session import broadcast_if_small
 
 
 def with_stamps(landing: DataFrame) -> DataFrame:
@@ -32,22 +31,31 @@ def unconsumed(store: TableStore, landing: DataFrame) -> DataFrame:
     return with_stamps(landing).join(store.read_landing_log().select("file_path"), "file_path", "left_anti")
 
 
-def ingest(store: TableStore, landing: DataFrame) -> list[datetime]:
-    """Land new files into history and refresh latest.
+def land(store: TableStore, landing: DataFrame) -> tuple[list[datetime], DataFrame]:
+    """Land new files into history and refresh latest, without logging them.
 
     Each snapshot touched by a new file is rebuilt from all landing files of
     its stamp (pages may arrive in different runs), replacing whatever history
-    held for it. Files are logged after the write, so a run stopped part way
-    is simply run again. Returns the rebuilt snapshot stamps.
+    held for it. Returns the rebuilt stamps and the new files (path, stamp,
+    arrival), a list bounded by the files of the cycle.
     """
-    fresh = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").checkpoint()
-    stamps = [r[0] for r in fresh.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct().collect()]
+    spark = landing.sparkSession
+    fresh_rows = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").collect()
+    fresh = spark.createDataFrame(fresh_rows, "file_path string, snapshot_at timestamp, landed_at timestamp")
+    stamps = sorted({r.snapshot_at for r in fresh_rows if r.snapshot_at is not None})
     if stamps:
         touched = with_stamps(landing).where(F.col("snapshot_at").isin(stamps)).drop("snapshot_at")
         store.write_history(landing_src.flatten_snapshot_quotes(touched))
         store.overwrite_latest()
+    return stamps, fresh
+
+
+def ingest(store: TableStore, landing: DataFrame) -> list[datetime]:
+    """The ingestion job: land new files, then record them as consumed. A run
+    stopped before the record is simply run again; its writes are idempotent."""
+    stamps, fresh = land(store, landing)
     store.log_landing(fresh)
-    return sorted(stamps)
+    return stamps
 
 
 def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedelta, cutoff: datetime) -> DataFrame:
@@ -71,20 +79,21 @@ def update_daily(
 ) -> None:
     """Recompute the daily partitions the new stamps affect, then expire."""
     history = store.read_history()
-    newest = series.newest_time(history)
+    newest = store.newest_snapshot()
     if newest is None or not stamps:
         return
     cutoff = series.retention_cutoff(newest, keep)
-    times = [r[0] for r in affected_times(history, stamps, lookback, cutoff).collect()]
+    times = sorted(r[0] for r in affected_times(history, stamps, lookback, cutoff).collect())
     if times:
-        tdf = store.spark.createDataFrame([(t,) for t in times], "snapshot_at timestamp")
-        pairs = series.daily_pairs(history, lookback, since=min(times), until=max(times), times=broadcast_if_small(tdf))
+        pairs = series.daily_pairs(history, lookback, since=times[0], until=times[-1], times=times)
         store.write_daily(pairs, times)
     store.expire_daily(cutoff)
 
 
 def rebuild_summary(store: TableStore) -> None:
-    store.overwrite_summary(summary.daily_summary(store.read_daily()).checkpoint())
+    """Rebuild the summary; the newest price time comes from partition
+    metadata, so the current rows are read from one partition."""
+    store.overwrite_summary(summary.daily_summary(store.read_daily(), store.newest_daily()))
 
 
 def refresh_cycle(
@@ -94,11 +103,16 @@ def refresh_cycle(
     keep: timedelta = DAILY_RETENTION,
 ) -> list[datetime]:
     """One scheduled refresh: ingest new files, extend and expire the daily
-    table, rebuild the summary. With no new files nothing changes."""
-    stamps = ingest(store, landing)
+    table, rebuild the summary. With no new files nothing changes.
+
+    The new files are recorded as consumed only after every table is updated,
+    so a cycle that fails part way is redone in full by the next run.
+    """
+    stamps, fresh = land(store, landing)
     if stamps:
         update_daily(store, stamps, lookback, keep)
         rebuild_summary(store)
+    store.log_landing(fresh)
     return stamps
 
 

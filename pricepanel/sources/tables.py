@@ -126,10 +126,16 @@ class TableStore:
         with dynamic_partition_overwrite(rows.sparkSession):
             rows.write.insertInto(self.history, overwrite=True)
 
+    def newest_snapshot(self) -> datetime | None:
+        """The largest history stamp, from partition metadata (no data scan)."""
+        stamps = self.partitions(self.history)
+        return stamps[-1] if stamps else None
+
     def overwrite_latest(self) -> None:
-        """Replace latest with the history rows of the largest stamp."""
+        """Replace latest with the history rows of the largest stamp; the read
+        prunes to that one partition."""
         history = self.read_history()
-        newest = history.agg(F.max("ingested_at")).first()[0]
+        newest = self.newest_snapshot()
         rows = history.where(F.col("ingested_at") == F.lit(newest)) if newest is not None else history.limit(0)
         rows.write.insertInto(self.latest, overwrite=True)
 
@@ -138,16 +144,23 @@ class TableStore:
         files.select("file_path", "snapshot_at", "landed_at").write.insertInto(self.landing_log)
 
     def write_daily(self, rows: DataFrame, times: list[datetime] | None = None) -> None:
-        """Replace the daily partitions present in ``rows``; partitions listed
-        in ``times`` that receive no rows are dropped, so a rebuilt snapshot
-        that lost all its pairs leaves nothing behind."""
+        """Replace the daily partitions of ``times`` (or, without ``times``,
+        those present in ``rows``) by ``rows``.
+
+        Listed partitions are dropped first, so a snapshot whose recomputed
+        pairs are empty leaves nothing behind. Callers record their input as
+        consumed only after this returns, so an interrupted write is redone.
+        """
+        if times:
+            self.drop_daily([t for t in times if t in set(self.partitions(self.daily))])
         out = rows.select(*self._table_columns(self.daily)).hint("rebalance", "price_time")
         with dynamic_partition_overwrite(out.sparkSession):
             out.write.insertInto(self.daily, overwrite=True)
-        if times:
-            kept = set(self.partitions(self.daily))
-            written = {r[0] for r in rows.select("price_time").distinct().collect()}
-            self.drop_daily([t for t in times if t in kept and t not in written])
+
+    def newest_daily(self) -> datetime | None:
+        """The largest daily price time, from partition metadata."""
+        times = self.partitions(self.daily)
+        return times[-1] if times else None
 
     def drop_daily(self, times: list[datetime]) -> None:
         if not times:
