@@ -434,3 +434,8 @@ def dashboard_reports(spark, data_dir):
     """Every report of every configured dashboard, in one job."""
     t = FeedTables(spark, data_dir)
     return dashboards_plan.dashboard_reports(t.summary(), t.daily(), t.entries(), t.dashboards())
+
+
+def stale_quotes(spark, data_dir):
+    """Quotes more than an hour older than their snapshot."""
+    return monitoring.stale_quotes(FeedTables(spark, data_dir).history())

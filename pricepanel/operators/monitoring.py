@@ -95,3 +95,18 @@ def replay_consistency(history: DataFrame, landed: DataFrame) -> DataFrame:
         .where((F.col("n_history") > 0) & (F.col("n_landing") > 0))
         .select("snapshot_at", "n_history", "n_landing", "identical")
     )
+
+
+def stale_quotes(quotes: DataFrame, tolerance_minutes: float = 60.0) -> DataFrame:
+    """Quotes whose venue update time lags their snapshot stamp by more than
+    the tolerance: frozen markets whose price would pass for current. Quotes
+    without an update time are not listed."""
+    lag = minutes_between("ingested_at", "updated_at")
+    return quotes.select(
+        F.col("ingested_at").alias("snapshot_at"),
+        "exchange_id",
+        "base_asset",
+        "price",
+        "updated_at",
+        lag.alias("lag_minutes"),
+    ).where(F.col("lag_minutes") > F.lit(float(tolerance_minutes)))

@@ -61,6 +61,7 @@ QUERIES: dict[str, tuple[list, str]] = {
     "duplicate_instrument_keys": ([], "duplicate_instrument_keys"),
     "listing_changes": ([], "listing_changes"),
     "late_files": ([], "late_files"),
+    "stale_quotes": ([], "stale_quotes"),
 }
 for _r in _REPORTS:
     QUERIES[f"{_r}_portfolio"] = (_PORTFOLIO, _r)
