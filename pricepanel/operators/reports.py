@@ -34,10 +34,18 @@ def top_with_ties(df: DataFrame, expr: Column, highest: bool) -> DataFrame:
 
 
 def top_with_ties_by(df: DataFrame, group: list[str], value: str, highest: bool) -> DataFrame:
-    """Per group, all rows whose ``value`` column equals the group's extreme."""
+    """Per group, all rows whose ``value`` column equals the group's extreme.
+
+    The extremes (one row per group, partially aggregated map-side) join back
+    on (group, value), so even a group holding most rows spreads over many
+    tasks by value, and rows away from the extreme never match.
+    """
     agg = F.max(value) if highest else F.min(value)
-    extremes = df.groupBy(*group).agg(agg.alias("_extreme"))
-    return df.join(extremes, group).where(F.col(value) == F.col("_extreme")).drop("_extreme")
+    extremes = df.groupBy(*group).agg(agg.alias("_extreme")).select(
+        *[F.col(g).alias(f"_x_{g}") for g in group], "_extreme"
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_x_{g}")) for g in group] + [F.col(value) == F.col("_extreme")]
+    return df.join(extremes, cond).drop("_extreme", *[f"_x_{g}" for g in group])
 
 
 def _threshold(t) -> Column:

@@ -130,7 +130,9 @@ def watchlist_scopes(summary: DataFrame, entries: DataFrame) -> GroupedScope:
 
 def exchange_scopes(summary: DataFrame) -> GroupedScope:
     """One exchange scope per distinct non-null exchange of the summary."""
-    held = summary.where(F.col("exchange_id").isNotNull()).select("exchange_id").distinct()
+    # One row per venue: checked, then broadcast so the hot exchange's daily
+    # rows are never shuffled together by the scope join.
+    held = broadcast_if_small(summary.where(F.col("exchange_id").isNotNull()).select("exchange_id").distinct())
     return GroupedScope(
         group=["exchange_id"],
         summary=summary.where(F.col("exchange_id").isNotNull()),
@@ -160,7 +162,9 @@ def dashboard_scopes(summary: DataFrame, entries: DataFrame, dashboards: DataFra
         .select("dashboard_id", *KEY)
     )
     held = summary.where(F.col("exchange_id").isNotNull()).select("exchange_id").distinct()
-    exchanges = exchange.join(held, exchange["scope_exchange"] == held["exchange_id"]).select("dashboard_id", "exchange_id")
+    exchanges = broadcast_if_small(
+        exchange.join(held, exchange["scope_exchange"] == held["exchange_id"]).select("dashboard_id", "exchange_id")
+    )
     params = settings.select("dashboard_id", "drop_threshold", "price_target", "lookup_asset")
     scoped = pairs.join(summary, KEY).unionByName(exchanges.join(summary, "exchange_id")).join(params, "dashboard_id")
     return GroupedScope(
