@@ -12,11 +12,26 @@ from pricepanel.session import broadcast_if_small
 
 
 def _previous_times(quotes: DataFrame) -> DataFrame:
-    """Distinct snapshot times with the one just before each (by time, not
-    by file order). Runs on distinct times only."""
-    times = quotes.select(F.col("ingested_at").alias("snapshot_at")).distinct()
-    w = Window.orderBy(micros("snapshot_at"))
-    return times.withColumn("previous_at", F.lag("snapshot_at").over(w))
+    """Distinct snapshot times with the one just before each, by time rather
+    than file order.
+
+    The lag runs within day partitions; the first snapshot of a day takes the
+    last snapshot of the nearest earlier day from a per-day table, which has
+    one row per day. No step sorts all snapshot times in one task.
+    """
+    times = quotes.select(F.col("ingested_at").alias("snapshot_at")).distinct().withColumn(
+        "_day", F.to_date("snapshot_at")
+    )
+    within = times.withColumn(
+        "_prev_in_day", F.lag("snapshot_at").over(Window.partitionBy("_day").orderBy(micros("snapshot_at")))
+    )
+    days = times.groupBy("_day").agg(F.max("snapshot_at").alias("_last"))
+    days = days.withColumn("_prev_day_last", F.lag("_last").over(Window.orderBy("_day"))).select(
+        "_day", "_prev_day_last"
+    )
+    return within.join(days, "_day").select(
+        "snapshot_at", F.coalesce("_prev_in_day", "_prev_day_last").alias("previous_at")
+    )
 
 
 def snapshot_inventory(quotes: DataFrame) -> DataFrame:

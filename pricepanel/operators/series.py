@@ -3,7 +3,8 @@ baseline snapshot, kept for 24 hours 2 minutes.
 
 The baseline of snapshot time ``t`` is the earliest snapshot time ``b`` with
 ``t - lookback <= b <= t``. It is resolved on the distinct snapshot times only
-(one row per refresh cycle, a few hundred a day), never on quote rows. Quote
+(one row per refresh cycle, a few hundred a day), never on quote rows, with a
+bucketed equi-join rather than a window over all times. Quote
 rows at ``t`` are then paired with the rows of the same instrument at ``b`` in
 one equi-join on (exchange_id, base_asset, baseline time), which spreads evenly
 over the cluster because the key includes the instrument.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import (
@@ -47,13 +48,29 @@ def baseline_times(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) ->
     """For every snapshot time, the earlier snapshot its hourly change is
     measured against: the earliest one within ``lookback``, inclusive.
 
-    The window runs over distinct snapshot times only, whose count grows with
-    the span of the feed, not with its width.
+    Times are cut into buckets one look-back wide; a candidate baseline lies
+    in its snapshot's bucket or the one before. The candidates are found by an
+    equi-join on bucket and reduced with a grouped minimum, so the work is
+    spread over the cluster however long the feed runs.
     """
+    width = interval_micros(lookback)
     times = snapshot_times(quotes).withColumn("_us", micros("snapshot_at"))
-    frame = Window.orderBy("_us").rangeBetween(-interval_micros(lookback), 0)
+    probes = times.select(
+        "snapshot_at",
+        "_us",
+        F.explode(F.array(F.floor(F.col("_us") / width), F.floor(F.col("_us") / width) - 1)).alias("_bucket"),
+    )
+    candidates = times.select(
+        F.col("snapshot_at").alias("baseline_at"),
+        F.col("_us").alias("_b_us"),
+        F.floor(F.col("_us") / width).alias("_bucket"),
+    )
+    in_reach = (F.col("_b_us") >= F.col("_us") - F.lit(width)) & (F.col("_b_us") <= F.col("_us"))
     return (
-        times.withColumn("baseline_at", F.min("snapshot_at").over(frame))
+        probes.join(candidates, "_bucket")
+        .where(in_reach)
+        .groupBy("snapshot_at")
+        .agg(F.min("baseline_at").alias("baseline_at"))
         .select(
             "snapshot_at",
             "baseline_at",
