@@ -40,32 +40,37 @@ def _c(rows):
     return Counter(tuple(float(np.float32(v)) if isinstance(v, float) else v for v in r) for r in rows)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return str(data_root / request.param)
+
+
 @pytest.fixture(scope="module")
-def ingested(spark, sf001, tmp_path_factory):
+def ingested(spark, folder, tmp_path_factory):
     """History after ingestion, also written as Parquet for DuckDB."""
-    df = jobs.ingest_landing_files(spark, sf001)
+    df = jobs.ingest_landing_files(spark, folder)
     out = tmp_path_factory.mktemp("ingested")
     df.toPandas().to_parquet(out / "quote_history.parquet")
     for t in ("landing_files", "watchlist_entries", "dashboards"):
-        (out / f"{t}.parquet").symlink_to(f"{sf001}/{t}.parquet")
+        (out / f"{t}.parquet").symlink_to(f"{folder}/{t}.parquet")
     return df, str(out)
 
 
-def test_ingest_replaces_landed_snapshots(ingested, sf001):
+def test_ingest_replaces_landed_snapshots(ingested, folder):
     df, _ = ingested
-    assert _c(tuple(r) for r in df.collect()) == _c(expected_history(sf001))
+    assert _c(tuple(r) for r in df.collect()) == _c(expected_history(folder))
 
 
-def test_latest_is_newest_stamp(spark, sf001):
-    want = expected_history(sf001)
+def test_latest_is_newest_stamp(spark, folder):
+    want = expected_history(folder)
     newest = max(r[-1] for r in want)
-    got = jobs.latest_quotes(spark, sf001).collect()
+    got = jobs.latest_quotes(spark, folder).collect()
     assert _c(tuple(r) for r in got) == _c(r for r in want if r[-1] == newest)
 
 
-def test_refresh_cycle_equals_backfill_of_new_history(spark, sf001, ingested):
+def test_refresh_cycle_equals_backfill_of_new_history(spark, folder, ingested):
+    got = jobs.refresh_cycle(spark, folder)
     _, folder = ingested
-    got = jobs.refresh_cycle(spark, sf001)
     cols, expected = duck(folder, statement("daily"))
     assert_same(got.collect(), expected)
 
@@ -82,21 +87,21 @@ def test_refresh_again_changes_nothing(spark, sf001):
     assert Counter(store.read_summary().collect()) == summary_before
 
 
-def test_refresh_replay_equals_summary_of_new_history(spark, sf001, ingested):
+def test_refresh_replay_equals_summary_of_new_history(spark, folder, ingested):
+    got = jobs.refresh_replay(spark, folder)
     _, folder = ingested
-    got = jobs.refresh_replay(spark, sf001)
     _, expected = duck(folder, SUMMARY_SQL)
     assert_same(got.collect(), expected)
 
 
-def test_summary_asof(spark, sf001, tmp_path):
-    rows = pq.read_table(f"{sf001}/quote_history.parquet")
+def test_summary_asof(spark, folder, tmp_path):
+    rows = pq.read_table(f"{folder}/quote_history.parquet")
     times = sorted({t for t in rows.column("ingested_at").to_pylist()})
     at = min(t for t in times if t >= times[0] + timedelta(hours=24))
     kept = rows.filter(np.array([t <= at for t in rows.column("ingested_at").to_pylist()]))
     pq.write_table(kept, tmp_path / "quote_history.parquet")
     _, expected = duck(str(tmp_path), SUMMARY_SQL)
-    assert_same(jobs.summary_asof(spark, sf001).collect(), expected)
+    assert_same(jobs.summary_asof(spark, folder).collect(), expected)
 
 
 def test_snapshot_json_round_trip(spark, sf001, tmp_path):
