@@ -22,14 +22,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh local folder is set
-    as the checkpoint directory, so later calls agree on one place.
+    When the session has none and runs in local mode (a test run), a fresh
+    local folder is set as the checkpoint directory, so later calls agree on
+    one place. On a cluster the setting is required: a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if root is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="pricepanel-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
