@@ -27,7 +27,7 @@ from pricepanel.functions.expressions import (
     percent_change,
 )
 from pricepanel.schemas import DAILY_COLUMNS, KEY, SUMMARY_COLUMNS
-from pricepanel.session import BROADCAST_ROW_LIMIT, broadcast_if_small
+from pricepanel.session import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpoint_root
 
 
 def newest_time(df: DataFrame, col: str = "ingested_at") -> datetime | None:
@@ -113,7 +113,10 @@ def daily_pairs(
     elif times is not None:
         bmap = bmap.where(F.col("snapshot_at").isin(list(times)))
     else:
-        bmap = broadcast_if_small(bmap)
+        # Materialise the small map once: the size check and the join then
+        # read the same copy instead of resolving baselines twice.
+        checkpoint_root(quotes.sparkSession)
+        bmap = broadcast_if_small(bmap.checkpoint())
 
     current = (
         _between(window, "ingested_at", since, until)
