@@ -40,6 +40,7 @@ def land(store: TableStore, landing: DataFrame) -> tuple[list[datetime], DataFra
     arrival), a list bounded by the files of the cycle.
     """
     spark = landing.sparkSession
+    store.setup()
     fresh_rows = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").collect()
     fresh = spark.createDataFrame(fresh_rows, "file_path string, snapshot_at timestamp, landed_at timestamp")
     stamps = sorted({r.snapshot_at for r in fresh_rows if r.snapshot_at is not None})
@@ -123,6 +124,7 @@ def initial_load(
     keep: timedelta = DAILY_RETENTION,
 ) -> None:
     """Load stored history and build the daily and summary tables from it."""
+    store.setup()
     store.write_history(history)
     store.overwrite_latest()
     stored = store.read_history()

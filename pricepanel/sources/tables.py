@@ -69,7 +69,8 @@ class TableStore:
     # ---------------------------------------------------------------- setup
 
     def setup(self) -> "TableStore":
-        """Create both databases at their locations and the empty tables."""
+        """Create both databases at their locations and the empty tables, if
+        missing; safe to call before every job."""
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS {self.processed} LOCATION '{self.root}/processed'")
         sql(f"CREATE DATABASE IF NOT EXISTS {self.presentation} LOCATION '{self.root}/presentation'")
