@@ -76,8 +76,11 @@ class FeedTables:
 
 
 def backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling daily table built from all stored history in one pass."""
-    return series.backfill_daily(FeedTables(spark, data_dir).history())
+    """Rolling daily table built from all stored history in one pass, written
+    to the daily table and read back."""
+    store = new_store(spark, "backfill")
+    store.replace_daily(series.backfill_daily(FeedTables(spark, data_dir).history()))
+    return store.read_daily()
 
 
 def baseline_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +89,38 @@ def baseline_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows of the newest snapshot with their hourly change."""
-    return series.hourly_change(FeedTables(spark, data_dir).history())
+    """Daily rows of the newest snapshot with their hourly change, appended to
+    a daily table (as its newest partition) and read back."""
+    history = FeedTables(spark, data_dir).history()
+    newest = series.newest_time(history)
+    store = new_store(spark, "hourly")
+    store.write_daily(series.hourly_change(history, at=newest))
+    daily = store.read_daily()
+    return daily.where(F.col("price_time") == F.lit(newest)) if newest is not None else daily
 
 
 def bootstrap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.bootstrap_daily(FeedTables(spark, data_dir).history())
+    """Seed (create or replace) the daily table from every history row."""
+    store = new_store(spark, "seed-daily")
+    store.replace_daily(series.bootstrap_daily(FeedTables(spark, data_dir).history()))
+    return store.read_daily()
 
 
 def bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.bootstrap_summary(FeedTables(spark, data_dir).history())
+    """Seed (create or replace) the summary table from every history row."""
+    store = new_store(spark, "seed-summary")
+    store.overwrite_summary(series.bootstrap_summary(FeedTables(spark, data_dir).history()))
+    return store.read_summary()
 
 
 def retain_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire the bootstrapped daily table to the last 24 hours 2 minutes."""
+    """Seed the daily table, then drop its partitions older than 24 hours
+    2 minutes before the newest snapshot; returns what the table keeps."""
     history = FeedTables(spark, data_dir).history()
-    return series.retain_window(series.bootstrap_daily(history), series.newest_time(history))
+    store = new_store(spark, "retain")
+    store.replace_daily(series.bootstrap_daily(history))
+    store.expire_daily(series.retention_cutoff(series.newest_time(history)))
+    return store.read_daily()
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +128,10 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.daily_summary(FeedTables(spark, data_dir).daily())
+    """Summary of the backfilled daily table, written in one overwrite."""
+    store = new_store(spark, "summary")
+    store.overwrite_summary(summary.daily_summary(FeedTables(spark, data_dir).daily()))
+    return store.read_summary()
 
 
 def drop_alert_history(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_DROP_THRESHOLD) -> DataFrame:
@@ -312,7 +334,10 @@ def parse_envelopes(spark, data_dir):
 
 
 def quarantine_bad_documents(spark, data_dir):
-    return landing.quarantine_bad_documents(FeedTables(spark, data_dir).landing())
+    """Landing files to re-fetch, written to the quarantine table."""
+    store = new_store(spark, "quarantine")
+    store.write_quarantine(landing.quarantine_bad_documents(FeedTables(spark, data_dir).landing()))
+    return spark.table(store.quarantine)
 
 
 def flatten_snapshot_quotes(spark, data_dir):
@@ -320,7 +345,11 @@ def flatten_snapshot_quotes(spark, data_dir):
 
 
 def validate_declared_fields(spark, data_dir):
-    return landing.validate_declared_fields(FeedTables(spark, data_dir).landing())
+    """Landed rows breaking declared non-null fields, written to a quarantine
+    table; ingestion still receives every row."""
+    store = new_store(spark, "violations")
+    store.write_violations(landing.validate_declared_fields(FeedTables(spark, data_dir).landing()))
+    return spark.table(store.violations)
 
 
 def late_files(spark, data_dir):

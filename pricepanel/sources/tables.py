@@ -23,6 +23,8 @@ from pricepanel.schemas import DAILY, DAILY_COLUMNS, QUOTE_COLUMNS, QUOTES, SUMM
 from pricepanel.session import ensure_utc
 
 LANDING_LOG_DDL = "file_path string, snapshot_at timestamp, landed_at timestamp"
+QUARANTINE_DDL = "file_path string, landed_at timestamp, reason string"
+VIOLATIONS_DDL = "file_path string, exchange_id string, base_asset string, ingested_at timestamp, violated string"
 
 
 @contextmanager
@@ -63,6 +65,8 @@ class TableStore:
         self.history = f"{processed}.history"
         self.latest = f"{processed}.latest"
         self.landing_log = f"{processed}.landing_log"
+        self.quarantine = f"{processed}.quarantined_files"
+        self.violations = f"{processed}.quarantined_rows"
         self.daily = f"{presentation}.daily"
         self.summary = f"{presentation}.daily_summary"
 
@@ -77,6 +81,8 @@ class TableStore:
         sql(f"CREATE TABLE IF NOT EXISTS {self.history} ({ddl(QUOTES)}) USING parquet PARTITIONED BY (ingested_at)")
         sql(f"CREATE TABLE IF NOT EXISTS {self.latest} ({ddl(QUOTES)}) USING parquet")
         sql(f"CREATE TABLE IF NOT EXISTS {self.landing_log} ({LANDING_LOG_DDL}) USING parquet")
+        sql(f"CREATE TABLE IF NOT EXISTS {self.quarantine} ({QUARANTINE_DDL}) USING parquet")
+        sql(f"CREATE TABLE IF NOT EXISTS {self.violations} ({VIOLATIONS_DDL}) USING parquet")
         sql(f"CREATE TABLE IF NOT EXISTS {self.daily} ({ddl(DAILY)}) USING parquet PARTITIONED BY (price_time)")
         sql(f"CREATE TABLE IF NOT EXISTS {self.summary} ({ddl(SUMMARY)}) USING parquet")
         return self
@@ -176,6 +182,20 @@ class TableStore:
             return
         self.drop_daily([t for t in self.partitions(self.daily) if t < cutoff])
 
+    def replace_daily(self, daily: DataFrame) -> None:
+        """Replace the whole daily table (every partition) with ``daily``."""
+        out = daily.select(*self._table_columns(self.daily)).hint("rebalance", "price_time")
+        out.write.insertInto(self.daily, overwrite=True)
+
+    def write_quarantine(self, files: DataFrame) -> None:
+        """Replace the list of quarantined landing files."""
+        files.select("file_path", "landed_at", "reason").write.insertInto(self.quarantine, overwrite=True)
+
+    def write_violations(self, rows: DataFrame) -> None:
+        """Replace the list of landed rows that break declared fields."""
+        cols = ["file_path", "exchange_id", "base_asset", "ingested_at", "violated"]
+        rows.select(*cols).write.insertInto(self.violations, overwrite=True)
+
     def overwrite_summary(self, summary: DataFrame) -> None:
         """Replace the summary in one overwrite (never truncate, then fill)."""
         summary.select(*self._table_columns(self.summary)).write.insertInto(self.summary, overwrite=True)

@@ -53,9 +53,19 @@ def setup_stream_tables(store: TableStore) -> None:
     )
 
 
-def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, pattern: str = "*.json") -> DataFrame:
+def landing_stream(
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    pattern: str = "*.json",
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Arriving landing files below ``root`` as a stream of landing rows, in
-    arrival (modification time) order."""
+    arrival (modification time) order.
+
+    With ``archive_dir``, Spark moves each consumed file there once its batch
+    is committed (the file source's ``cleanSource``); by default files stay.
+    """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -64,6 +74,8 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return json_io.landing_rows(reader.load(root), root)
 
 
