@@ -114,6 +114,10 @@ def test_snapshot_json_round_trip(spark, sf001, tmp_path):
     back = landing.flatten_snapshot_quotes(files)
     assert _c(tuple(r) for r in back.collect()) == _c(tuple(r) for r in history.collect())
     assert sum(counts.values()) == history.count()
+    # The multi-line file reader sees one envelope per exported file.
+    scanned = json_io.scan_snapshot_json(spark, out)
+    assert scanned.count() == len(counts)
+    assert scanned.selectExpr("sum(size(markets))").first()[0] == history.count()
 
 
 def test_replay_consistency(spark, sf001):
