@@ -51,18 +51,25 @@ def snapshot_inventory(quotes: DataFrame) -> DataFrame:
 
 
 def duplicate_instrument_keys(quotes: DataFrame) -> DataFrame:
-    """Instruments with more than one quote row in one snapshot."""
+    """Instruments with more than one quote row in one snapshot.
+
+    Rows are first counted per (snapshot, instrument) with a plain partial
+    aggregation; the distinct counts, which need every row value, then run
+    only over the groups that repeat.
+    """
+    group = ["snapshot_at", *KEY]
+    rows = quotes.where(keys_present()).withColumn("snapshot_at", F.col("ingested_at"))
+    repeated = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
     full_row = F.struct(*[F.col(c) for c in QUOTE_COLUMNS])
-    return (
-        quotes.where(keys_present())
-        .groupBy(F.col("ingested_at").alias("snapshot_at"), *KEY)
+    detail = (
+        rows.join(repeated.select(*group), group, "left_semi")
+        .groupBy(*group)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("quote_asset").alias("n_quote_assets"),
             F.count_distinct(full_row).alias("n_distinct_rows"),
         )
-        .where(F.col("n_rows") > 1)
     )
+    return repeated.join(detail, group).select(*group, "n_rows", "n_quote_assets", "n_distinct_rows")
 
 
 def listing_changes(quotes: DataFrame) -> DataFrame:
