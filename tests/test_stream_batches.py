@@ -1,0 +1,45 @@
+"""Micro-batch handling of the landing stream: a batch delivered twice (as
+at-least-once delivery allows) leaves the tables as one delivery does."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from pricepanel import jobs
+from pricepanel.sources import landing
+from pricepanel.streaming import landing_stream
+
+
+def test_replayed_batch_adds_nothing(spark, sf001):
+    files = jobs.FeedTables(spark, sf001).landing().orderBy("landed_at").limit(6).cache()
+    store = jobs.new_store(spark, "replayed")
+    landing_stream.setup_stream_tables(store)
+
+    first = landing_stream.stage_batch(store, files, 0)
+    landing_stream.rebuild_history(store, first)
+    once = Counter(store.read_history().collect())
+    ledger_once = Counter(landing_stream.consumed_files(store).collect())
+
+    again = landing_stream.stage_batch(store, files, 0)
+    landing_stream.rebuild_history(store, again)
+    assert again == first
+    assert Counter(store.read_history().collect()) == once
+    assert Counter(landing_stream.consumed_files(store).collect()) == ledger_once
+
+    want = landing.flatten_snapshot_quotes(files)
+    assert Counter(store.read_history().collect()) == Counter(want.collect())
+
+
+def test_pages_of_one_snapshot_in_two_batches(spark, sf001):
+    all_files = jobs.FeedTables(spark, sf001).landing()
+    stamp = landing.parse_bodies(all_files).groupBy("snapshot_at").count().where(F.col("count") > 1).first()[0]
+    pages = landing.parse_bodies(all_files).where(F.col("snapshot_at") == stamp).select("file_path", "landed_at", "body")
+    paths = sorted(r.file_path for r in pages.collect())
+    store = jobs.new_store(spark, "split")
+    landing_stream.setup_stream_tables(store)
+    for i, p in enumerate(paths):
+        batch = pages.where(F.col("file_path") == p)
+        landing_stream.rebuild_history(store, landing_stream.stage_batch(store, batch, i))
+    assert Counter(store.read_history().collect()) == Counter(landing.flatten_snapshot_quotes(pages).collect())
