@@ -468,3 +468,8 @@ def dashboard_reports(spark, data_dir):
 def stale_quotes(spark, data_dir):
     """Quotes more than an hour older than their snapshot."""
     return monitoring.stale_quotes(FeedTables(spark, data_dir).history())
+
+
+def dual_quote_instruments(spark, data_dir):
+    """Instruments quoted in several quote currencies within one snapshot."""
+    return monitoring.dual_quote_instruments(FeedTables(spark, data_dir).history())

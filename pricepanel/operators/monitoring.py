@@ -132,3 +132,33 @@ def stale_quotes(quotes: DataFrame, tolerance_minutes: float = 60.0) -> DataFram
         "updated_at",
         lag.alias("lag_minutes"),
     ).where(F.col("lag_minutes") > F.lit(float(tolerance_minutes)))
+
+
+def dual_quote_instruments(quotes: DataFrame) -> DataFrame:
+    """Instruments quoted in more than one quote currency within a snapshot
+    (such as USD and USDT): their rows pair crosswise in the hourly change.
+    Per snapshot and instrument: the quote currencies, row count, lowest and
+    highest price and the gap between them in percent of the lowest."""
+    group = [F.col("ingested_at").alias("snapshot_at"), *KEY]
+    return (
+        quotes.where(keys_present())
+        .groupBy(*group)
+        .agg(
+            F.count_distinct("quote_asset").alias("n_quote_assets"),
+            F.array_join(F.array_sort(F.collect_set("quote_asset")), ",").alias("quote_assets"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+        .where(F.col("n_quote_assets") > 1)
+        .select(
+            "snapshot_at",
+            *KEY,
+            "quote_assets",
+            "n_rows",
+            "min_price",
+            "max_price",
+            (F.try_divide(F.col("max_price").cast("double") - F.col("min_price").cast("double"),
+                          F.col("min_price").cast("double")) * F.lit(100.0)).alias("gap_pct"),
+        )
+    )

@@ -62,6 +62,7 @@ QUERIES: dict[str, tuple[list, str]] = {
     "listing_changes": ([], "listing_changes"),
     "late_files": ([], "late_files"),
     "stale_quotes": ([], "stale_quotes"),
+    "dual_quote_instruments": ([], "dual_quote_instruments"),
 }
 for _r in _REPORTS:
     QUERIES[f"{_r}_portfolio"] = (_PORTFOLIO, _r)

@@ -28,6 +28,11 @@ class Scope:
     summary: DataFrame
     daily: DataFrame
 
+    def register(self, prefix: str) -> None:
+        """Name the scoped rows for SQL: ``<prefix>_summary`` and ``<prefix>_daily``."""
+        self.summary.createOrReplaceTempView(f"{prefix}_summary")
+        self.daily.createOrReplaceTempView(f"{prefix}_daily")
+
 
 def default_watchlist(dashboards: DataFrame) -> Column:
     """The watchlist of the portfolio dashboard with the least id, as a scalar."""

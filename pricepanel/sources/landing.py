@@ -104,6 +104,18 @@ def flatten_snapshot_quotes(landing: DataFrame, keep: list[str] | None = None) -
     return flatten_envelopes(parse_bodies(landing), keep)
 
 
+def ingest_snapshot(envelopes: DataFrame, at=None) -> DataFrame:
+    """Quote rows of envelopes already parsed into ``markets`` (one snapshot),
+    every row stamped with the same time ``at`` (a datetime literal, so the
+    stamp does not change between actions). Without ``at`` the rows keep the
+    stamp of their landing path, which parsing put in ``snapshot_at``."""
+    if at is not None:
+        envelopes = envelopes.withColumn("snapshot_at", F.lit(at).cast("timestamp"))
+    if "envelope" not in envelopes.columns:
+        envelopes = envelopes.withColumn("envelope", F.struct("markets", "next"))
+    return flatten_envelopes(envelopes)
+
+
 def violated_fields() -> Column:
     """Comma-joined names of the declared non-null fields that are NULL."""
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in DECLARED_NON_NULL])

@@ -186,3 +186,18 @@ def test_retention_boundary(spark):
     daily = series.backfill_daily(spark.createDataFrame(rows, QUOTES))
     assert sorted(r.price_time for r in daily.collect()) == [keep, newest]
     assert series.retain_window(daily, None).count() == 2
+
+
+def test_scope_views_and_fixed_stamp(spark, portfolio):
+    portfolio.register("golden_portfolio")
+    n = spark.sql("SELECT count(*) FROM golden_portfolio_summary WHERE change_24h <= -5").first()[0]
+    assert n == 3
+    from pricepanel.schemas import ENVELOPE
+    from pricepanel.sources import landing
+
+    # A made-up page with one market and one null element.
+    env = spark.createDataFrame(
+        [([("EX0", "UP-USD", "UP", "USD", 1.0, 1.0, 0.0, 0.1, 5.0, "open", None, None), None], None)], ENVELOPE
+    )
+    rows = landing.ingest_snapshot(env, at=T[0]).collect()
+    assert len(rows) == 2 and all(r.ingested_at == T[0] for r in rows)
