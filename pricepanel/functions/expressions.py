@@ -73,9 +73,10 @@ def crossed(x, threshold) -> Column:
 
 
 def stamp_from_path(path) -> Column:
-    """Snapshot stamp from a landing path segment ``at=YYYYMMDDTHHMMSS.ffffffZ``."""
+    """Snapshot stamp from a landing path segment ``at=YYYYMMDDTHHMMSS.ffffffZ``;
+    NULL (never an error) when the path carries no valid stamp."""
     text = F.regexp_extract(_col(path), r"at=(\d{8}T\d{6}(?:\.\d{1,6})?)Z", 1)
-    return F.when(text != "", F.to_timestamp(text, "yyyyMMdd'T'HHmmss[.SSSSSS]"))
+    return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]")))
 
 
 def keys_present(*cols: str) -> Column:
