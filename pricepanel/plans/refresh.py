@@ -16,9 +16,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, stamp_from_path
+from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, interval_micros, micros, stamp_from_path
 from pricepanel.operators import series, summary
 from pricepanel.sources import landing as landing_src
+from pricepanel.session import BROADCAST_ROW_LIMIT
 from pricepanel.sources.tables import TableStore
 
 
@@ -36,16 +37,17 @@ def land(store: TableStore, landing: DataFrame) -> tuple[list[datetime], DataFra
 
     Each snapshot touched by a new file is rebuilt from all landing files of
     its stamp (pages may arrive in different runs), replacing whatever history
-    held for it. Returns the rebuilt stamps and the new files (path, stamp,
-    arrival), a list bounded by the files of the cycle.
+    held for it. Returns the rebuilt stamps (one per snapshot, collected) and
+    the new files (path, stamp, arrival) as a materialised DataFrame.
     """
-    spark = landing.sparkSession
     store.setup()
-    fresh_rows = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").collect()
-    fresh = spark.createDataFrame(fresh_rows, "file_path string, snapshot_at timestamp, landed_at timestamp")
-    stamps = sorted({r.snapshot_at for r in fresh_rows if r.snapshot_at is not None})
+    fresh = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").checkpoint()
+    stamps_df = fresh.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct()
+    stamps = sorted(r[0] for r in stamps_df.collect())
     if stamps:
-        touched = with_stamps(landing).where(F.col("snapshot_at").isin(stamps)).drop("snapshot_at")
+        # The stamp list bounds this side, so it is broadcast without a count.
+        wanted = F.broadcast(stamps_df) if len(stamps) <= BROADCAST_ROW_LIMIT else stamps_df
+        touched = with_stamps(landing).join(wanted, "snapshot_at", "left_semi").drop("snapshot_at")
         store.write_history(landing_src.flatten_snapshot_quotes(touched))
         store.overwrite_latest()
     return stamps, fresh
@@ -60,16 +62,36 @@ def ingest(store: TableStore, landing: DataFrame) -> list[datetime]:
 
 
 def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedelta, cutoff: datetime) -> DataFrame:
-    """Snapshot times whose daily rows a set of new stamps can change."""
-    lo = max(min(stamps), cutoff)
-    hi = max(stamps) + lookback
-    times = history.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") <= F.lit(hi))).select(
-        F.col("ingested_at").alias("snapshot_at")
-    ).distinct()
-    near = F.lit(False)
-    for s in stamps:
-        near = near | ((F.col("snapshot_at") >= F.lit(s)) & (F.col("snapshot_at") <= F.lit(s + lookback)))
-    return times.where(near & (F.col("snapshot_at") >= F.lit(cutoff)))
+    """Snapshot times whose daily rows a set of new stamps can change: those
+    within ``[s, s + lookback]`` of some stamp ``s`` and not yet expired.
+
+    Times and stamps meet in an equi-join on look-back-wide buckets (a time
+    lies in its stamp's bucket or the next), so many stamps never turn into
+    one long predicate or an all-pairs join.
+    """
+    lo = max(stamps[0], cutoff)
+    hi = stamps[-1] + lookback
+    width = interval_micros(lookback)
+    times = (
+        history.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") <= F.lit(hi)))
+        .select(F.col("ingested_at").alias("snapshot_at"))
+        .distinct()
+        .withColumn("_us", micros("snapshot_at"))
+        .withColumn("_bucket", F.floor(F.col("_us") / width))
+    )
+    spark = history.sparkSession
+    anchors = spark.createDataFrame([(s,) for s in stamps], "stamp timestamp").select(
+        micros("stamp").alias("_s"),
+        F.explode(F.array(F.floor(micros("stamp") / width), F.floor(micros("stamp") / width) + 1)).alias("_bucket"),
+    )
+    anchors = F.broadcast(anchors) if len(stamps) <= BROADCAST_ROW_LIMIT else anchors
+    near = (F.col("_us") >= F.col("_s")) & (F.col("_us") <= F.col("_s") + F.lit(width))
+    return (
+        times.join(anchors, "_bucket")
+        .where(near & (F.col("snapshot_at") >= F.lit(cutoff)))
+        .select("snapshot_at")
+        .distinct()
+    )
 
 
 def update_daily(
