@@ -24,7 +24,9 @@ def test_no_python_or_pairs(spark, sf0001, name):
 
 
 def test_backfill_pushes_time_bounds(spark, sf0001):
-    plan = plan_text(jobs.backfill_daily(spark, sf0001))
+    from pricepanel.operators import series
+
+    plan = plan_text(series.backfill_daily(jobs.FeedTables(spark, sf0001).history()))
     assert "GreaterThanOrEqual(ingested_at" in plan
     assert "LessThanOrEqual(ingested_at" in plan
     # Only the columns the daily table needs are read.
