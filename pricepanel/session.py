@@ -27,7 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     one place. On a cluster the setting is required: a machine-local folder
     would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session has no local context: the server's
+        # setting is the only source.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root is None:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root
     root = sc.getCheckpointDir()
     if root is None:
         root = sc.getConf().get("spark.checkpoint.dir", None)
