@@ -13,7 +13,7 @@ small and replaced in one overwrite each.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,16 @@ def dynamic_partition_overwrite(spark: SparkSession):
 
 
 def _ts_literal(ts: datetime) -> str:
-    return f"TIMESTAMP'{ts.isoformat(sep=' ')}'"
+    """SQL literal for a datetime as PySpark hands it out (naive, local zone),
+    written in UTC, the session zone the tables are read in."""
+    utc = ts.astimezone(timezone.utc).replace(tzinfo=None)
+    return f"TIMESTAMP'{utc.isoformat(sep=' ')}'"
+
+
+def _from_partition(value: str) -> datetime:
+    """A partition value (UTC text) as PySpark hands out timestamps: naive, in
+    the local zone of this process, so it compares with collected values."""
+    return datetime.fromisoformat(value).replace(tzinfo=timezone.utc).astimezone().replace(tzinfo=None)
 
 
 class TableStore:
@@ -119,7 +128,7 @@ class TableStore:
             _, _, value = r[0].partition("=")
             value = unquote(value)
             if value != "__HIVE_DEFAULT_PARTITION__":
-                out.append(datetime.fromisoformat(value))
+                out.append(_from_partition(value))
         return sorted(out)
 
     # ---------------------------------------------------------------- writes

@@ -14,6 +14,7 @@ import pytest
 from compare import assert_same, duck
 from pricepanel import jobs
 from pricepanel.operators.reference_sql import statement
+from pricepanel.operators import series
 from pricepanel.plans import refresh
 from pricepanel.sources import json_io, landing
 from test_landing import expected_quotes
@@ -135,3 +136,24 @@ def test_replay_consistency(spark, sf001):
         assert got[s].n_landing == sum(a.values())
         assert got[s].n_history == sum(b.values())
         assert got[s].identical == (a == b)
+
+
+def test_refresh_with_driver_outside_utc(spark, sf0001, monkeypatch):
+    """Timestamps collected to a driver process in another zone still place
+    snapshots in the right partitions."""
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        t = jobs.FeedTables(spark, sf0001)
+        store = jobs.new_store(spark, "zone")
+        refresh.initial_load(store, t.history())
+        refresh.refresh_cycle(store, t.landing())
+        want = series.backfill_daily(jobs.ingest_landing_files(spark, sf0001))
+        assert Counter(store.read_daily().collect()) == Counter(want.collect())
+        newest = store.read_latest().agg({"ingested_at": "max"}).first()[0]
+        assert newest == store.newest_snapshot()
+    finally:
+        monkeypatch.delenv("TZ")
+        time.tzset()
