@@ -3,7 +3,7 @@ generation: no Python runs per row."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,17 @@ DEFAULT_PRICE_TARGET = 30000.0
 ALL_ASSETS = "all_assets"
 
 
+def elapsed(ts: datetime, delta: timedelta) -> datetime:
+    """``ts`` moved by an exact elapsed duration.
+
+    Timestamps collected from Spark are naive datetimes in the driver's local
+    zone; adding a duration to them directly would count wall-clock time and
+    go wrong across a daylight-saving change. The shift is done in UTC.
+    """
+    moved = ts.astimezone(timezone.utc) + delta
+    return moved.astimezone().replace(tzinfo=None)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

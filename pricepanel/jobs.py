@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD
+from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, elapsed
 from pricepanel.operators import monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
 from pricepanel.plans import dashboards as dashboards_plan
@@ -383,7 +383,7 @@ def summary_asof(spark, data_dir, at=None):
     if at is None:
         first = history.agg(F.min("ingested_at")).first()[0]
         at = (
-            history.where(F.col("ingested_at") >= F.lit(first + timedelta(hours=24)))
+            history.where(F.col("ingested_at") >= F.lit(elapsed(first, timedelta(hours=24))))
             .agg(F.min("ingested_at"))
             .first()[0]
         )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.expressions import (
     DAILY_RETENTION,
     HOURLY_LOOKBACK,
+    elapsed,
     interval_micros,
     keys_present,
     micros,
@@ -103,7 +104,7 @@ def daily_pairs(
     to rebuild; its length then bounds the baseline map, which is broadcast
     without a separate size check.
     """
-    lo = since - lookback if since is not None else None
+    lo = elapsed(since, -lookback) if since is not None else None
     window = _between(quotes, "ingested_at", lo, until)
     bmap = baseline_times(window, lookback)
     bmap = _between(bmap, "snapshot_at", since, until)
@@ -140,7 +141,7 @@ def daily_pairs(
 
 
 def retention_cutoff(newest: datetime | None, keep: timedelta = DAILY_RETENTION) -> datetime | None:
-    return None if newest is None else newest - keep
+    return None if newest is None else elapsed(newest, -keep)
 
 
 def backfill_daily(
@@ -175,7 +176,7 @@ def retain_window(daily: DataFrame, newest: datetime | None, keep: timedelta = D
     there is no newest snapshot."""
     if newest is None:
         return daily
-    return daily.where(F.col("price_time") >= F.lit(newest - keep))
+    return daily.where(F.col("price_time") >= F.lit(elapsed(newest, -keep)))
 
 
 def latest_snapshot(daily: DataFrame) -> DataFrame:

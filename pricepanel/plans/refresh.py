@@ -16,7 +16,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, interval_micros, micros, stamp_from_path
+from pricepanel.functions.expressions import (
+    DAILY_RETENTION,
+    HOURLY_LOOKBACK,
+    elapsed,
+    interval_micros,
+    micros,
+    stamp_from_path,
+)
 from pricepanel.operators import series, summary
 from pricepanel.sources import landing as landing_src
 from pricepanel.session import BROADCAST_ROW_LIMIT
@@ -70,7 +77,7 @@ def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedel
     one long predicate or an all-pairs join.
     """
     lo = max(stamps[0], cutoff)
-    hi = stamps[-1] + lookback
+    hi = elapsed(stamps[-1], lookback)
     width = interval_micros(lookback)
     times = (
         history.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") <= F.lit(hi)))
