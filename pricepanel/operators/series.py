@@ -94,6 +94,7 @@ def daily_pairs(
     since: datetime | None = None,
     until: datetime | None = None,
     times: list[datetime] | None = None,
+    baselines: DataFrame | None = None,
 ) -> DataFrame:
     """Daily rows for every snapshot time in ``[since, until]``.
 
@@ -102,17 +103,20 @@ def daily_pairs(
     at ``b`` gets no row. The bounds are literals, so they reach the Parquet
     scan as pushed filters. ``times`` optionally restricts the snapshot times
     to rebuild; its length then bounds the baseline map, which is broadcast
-    without a separate size check.
+    without a separate size check. ``baselines`` may pass a baseline map
+    already resolved (columns ``snapshot_at``, ``baseline_at``).
     """
     lo = elapsed(since, -lookback) if since is not None else None
     window = _between(quotes, "ingested_at", lo, until)
-    bmap = baseline_times(window, lookback)
+    bmap = baseline_times(window, lookback) if baselines is None else baselines
     bmap = _between(bmap, "snapshot_at", since, until)
     bmap = bmap.select("snapshot_at", "baseline_at")
     if times is not None and len(times) <= BROADCAST_ROW_LIMIT:
         bmap = F.broadcast(bmap.where(F.col("snapshot_at").isin(list(times))))
     elif times is not None:
         bmap = bmap.where(F.col("snapshot_at").isin(list(times)))
+    elif baselines is not None:
+        bmap = broadcast_if_small(bmap)
     else:
         # Materialise the small map once: the size check and the join then
         # read the same copy instead of resolving baselines twice.
@@ -154,12 +158,17 @@ def backfill_daily(
 
     Equal to running the hourly refresh on every cycle: baselines are resolved
     before expiry, and only rows with ``price_time >= newest - keep`` remain.
+    The baseline map of every snapshot time is resolved once and materialised
+    (one row per snapshot); the newest stamp is read from that small copy, so
+    the history's time column is scanned once.
     """
+    checkpoint_root(quotes.sparkSession)
+    bmap = baseline_times(quotes, lookback).select("snapshot_at", "baseline_at").checkpoint()
     if newest is None:
-        newest = newest_time(quotes)
+        newest = newest_time(bmap, "snapshot_at")
     if newest is None:
         return daily_pairs(quotes.limit(0), lookback)
-    return daily_pairs(quotes, lookback, since=retention_cutoff(newest, keep), until=newest)
+    return daily_pairs(quotes, lookback, since=retention_cutoff(newest, keep), until=newest, baselines=bmap)
 
 
 def hourly_change(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK, at: datetime | None = None) -> DataFrame:
