@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricepanel import jobs
+from pricepanel.sources import landing
 from pricepanel.schemas import DECLARED_NON_NULL
 
 FLOATS = {"price_unconverted", "price", "change_24h", "spread", "volume_24h"}
@@ -134,3 +135,19 @@ def test_validate_declared_fields(spark, folder):
                 want[(r["file_path"], vals["exchange_id"], vals["base_asset"], stamp(r["file_path"]), bad)] += 1
     assert got == want
     assert sum(want.values()) > 0
+
+
+@pytest.mark.parametrize("minutes", [10, 60])
+def test_late_files_brute_force(spark, folder, minutes):
+    from datetime import timedelta
+
+    got = {r.file_path: r.minutes_late for r in landing.late_files(
+        jobs.FeedTables(spark, folder).landing(), timedelta(minutes=minutes)).collect()}
+    want = {}
+    for r in landing_rows(folder):
+        arrived = r["landed_at"].replace(tzinfo=None)
+        late = (arrived - stamp(r["file_path"])).total_seconds() / 60.0
+        if late > minutes:
+            want[r["file_path"]] = late
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
