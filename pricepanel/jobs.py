@@ -124,6 +124,7 @@ def retain_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows at the newest price time."""
     return series.latest_snapshot(FeedTables(spark, data_dir).daily())
 
 
@@ -146,11 +147,13 @@ def drop_alert_history(spark: SparkSession, data_dir: str, threshold: float = DE
 
 
 def portfolio_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of the first portfolio dashboard's watchlist held by the summary."""
     t = FeedTables(spark, data_dir)
     return scopes.portfolio_pairs(t.summary(), t.entries(), scopes.default_watchlist(t.dashboards()))
 
 
 def exchange_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KESTREL exchange, once per summary row on it."""
     return scopes.exchange_scope_rows(FeedTables(spark, data_dir).summary())
 
 
@@ -158,46 +161,57 @@ def exchange_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_alerts_portfolio(spark, data_dir):
+    """Drop alerts (hourly or daily change at or below -5%) of the first portfolio dashboard's watchlist."""
     return reports.drop_alerts(FeedTables(spark, data_dir).portfolio())
 
 
 def above_target_portfolio(spark, data_dir):
+    """Instruments priced above the 30000 target, highest first of the first portfolio dashboard's watchlist."""
     return reports.above_target(FeedTables(spark, data_dir).portfolio())
 
 
 def worst_loss_moment_portfolio(spark, data_dir):
+    """The worst daily loser(s) with the time of their low of the first portfolio dashboard's watchlist."""
     return reports.worst_loss_moment(FeedTables(spark, data_dir).portfolio())
 
 
 def avg_change_at_worst_portfolio(spark, data_dir):
+    """Mean hourly change at the worst loser's low of the first portfolio dashboard's watchlist."""
     return reports.avg_change_at_worst(FeedTables(spark, data_dir).portfolio())
 
 
 def most_volatile_portfolio(spark, data_dir):
+    """The largest low-to-high swing(s) of the first portfolio dashboard's watchlist."""
     return reports.most_volatile(FeedTables(spark, data_dir).portfolio())
 
 
 def current_values_portfolio(spark, data_dir):
+    """Label and current price of every instrument, highest first of the first portfolio dashboard's watchlist."""
     return reports.current_values(FeedTables(spark, data_dir).portfolio())
 
 
 def top_gainer_portfolio(spark, data_dir):
+    """The highest daily change(s) of the first portfolio dashboard's watchlist."""
     return reports.top_gainer(FeedTables(spark, data_dir).portfolio())
 
 
 def top_gainer_series_portfolio(spark, data_dir):
+    """Retained price series of the top gainer(s) of the first portfolio dashboard's watchlist."""
     return reports.top_gainer_series(FeedTables(spark, data_dir).portfolio())
 
 
 def top_loser_portfolio(spark, data_dir):
+    """The lowest daily change(s) of the first portfolio dashboard's watchlist."""
     return reports.top_loser(FeedTables(spark, data_dir).portfolio())
 
 
 def top_loser_series_portfolio(spark, data_dir):
+    """Retained price series of the top loser(s) of the first portfolio dashboard's watchlist."""
     return reports.top_loser_series(FeedTables(spark, data_dir).portfolio())
 
 
 def total_value_series_portfolio(spark, data_dir):
+    """Unweighted sum of prices per snapshot of the first portfolio dashboard's watchlist."""
     return reports.total_value_series(FeedTables(spark, data_dir).portfolio())
 
 
@@ -205,50 +219,62 @@ def total_value_series_portfolio(spark, data_dir):
 
 
 def drop_alerts_exchange(spark, data_dir):
+    """Drop alerts (hourly or daily change at or below -5%) on the KESTREL exchange."""
     return reports.drop_alerts(FeedTables(spark, data_dir).exchange())
 
 
 def above_target_exchange(spark, data_dir):
+    """Instruments priced above the 30000 target, highest first on the KESTREL exchange."""
     return reports.above_target(FeedTables(spark, data_dir).exchange())
 
 
 def worst_loss_moment_exchange(spark, data_dir):
+    """The worst daily loser(s) with the time of their low on the KESTREL exchange."""
     return reports.worst_loss_moment(FeedTables(spark, data_dir).exchange())
 
 
 def avg_change_at_worst_exchange(spark, data_dir):
+    """Mean hourly change at the worst loser's low on the KESTREL exchange."""
     return reports.avg_change_at_worst(FeedTables(spark, data_dir).exchange())
 
 
 def most_volatile_exchange(spark, data_dir):
+    """The largest low-to-high swing(s) on the KESTREL exchange."""
     return reports.most_volatile(FeedTables(spark, data_dir).exchange())
 
 
 def current_values_exchange(spark, data_dir):
+    """Label and current price of every instrument, highest first on the KESTREL exchange."""
     return reports.current_values(FeedTables(spark, data_dir).exchange())
 
 
 def top_gainer_exchange(spark, data_dir):
+    """The highest daily change(s) on the KESTREL exchange."""
     return reports.top_gainer(FeedTables(spark, data_dir).exchange())
 
 
 def top_gainer_series_exchange(spark, data_dir):
+    """Retained price series of the top gainer(s) on the KESTREL exchange."""
     return reports.top_gainer_series(FeedTables(spark, data_dir).exchange())
 
 
 def top_loser_exchange(spark, data_dir):
+    """The lowest daily change(s) on the KESTREL exchange."""
     return reports.top_loser(FeedTables(spark, data_dir).exchange())
 
 
 def top_loser_series_exchange(spark, data_dir):
+    """Retained price series of the top loser(s) on the KESTREL exchange."""
     return reports.top_loser_series(FeedTables(spark, data_dir).exchange())
 
 
 def total_value_series_exchange(spark, data_dir):
+    """Unweighted sum of prices per snapshot on the KESTREL exchange."""
     return reports.total_value_series(FeedTables(spark, data_dir).exchange())
 
 
 def asset_lookup_exchange(spark, data_dir):
+    """Summary row(s) of the least asset code on the KESTREL exchange."""
     return reports.asset_lookup(FeedTables(spark, data_dir).exchange())
 
 
@@ -256,48 +282,57 @@ def asset_lookup_exchange(spark, data_dir):
 
 
 def watchlist_drop_alerts(spark, data_dir):
+    """Drop alerts of every watchlist at once."""
     t = FeedTables(spark, data_dir)
     return reports.drop_alerts_by(scopes.watchlist_scopes(t.summary(), t.entries()))
 
 
 def watchlist_value_series(spark, data_dir):
+    """Unweighted value series of every watchlist at once."""
     t = FeedTables(spark, data_dir)
     gs = scopes.watchlist_scopes(t.summary(), t.entries())
     return reports.value_series_by(gs, t.daily()).select("watchlist_id", "price_time", "total_price")
 
 
 def watchlist_most_volatile(spark, data_dir):
+    """The most volatile instrument(s) of every watchlist."""
     t = FeedTables(spark, data_dir)
     return reports.most_volatile_by(scopes.watchlist_scopes(t.summary(), t.entries()))
 
 
 def watchlist_top_movers(spark, data_dir):
+    """Top gainer(s) and loser(s) of every watchlist."""
     t = FeedTables(spark, data_dir)
     return reports.top_movers_by(scopes.watchlist_scopes(t.summary(), t.entries()))
 
 
 def watchlist_avg_change_at_worst(spark, data_dir):
+    """Per watchlist, the mean hourly change at its worst loser's low."""
     t = FeedTables(spark, data_dir)
     gs = scopes.watchlist_scopes(t.summary(), t.entries())
     return reports.avg_change_at_worst_by(gs, t.daily()).select("watchlist_id", "avg_change_1h")
 
 
 def exchange_top_movers(spark, data_dir):
+    """Top gainer(s) and loser(s) on every exchange."""
     return reports.top_movers_by(scopes.exchange_scopes(FeedTables(spark, data_dir).summary()))
 
 
 def exchange_value_series(spark, data_dir):
+    """Unweighted sum of prices per snapshot on every exchange."""
     t = FeedTables(spark, data_dir)
     gs = scopes.exchange_scopes(t.summary())
     return reports.value_series_by(gs, t.daily()).select("exchange_id", "price_time", "total_price")
 
 
 def exchange_drop_alerts(spark, data_dir):
+    """Drop alerts on every exchange at once."""
     gs = scopes.exchange_scopes(FeedTables(spark, data_dir).summary())
     return reports.drop_alerts_by(gs).select("exchange_id", "base_asset", "drop_1h", "drop_24h")
 
 
 def exchange_most_volatile(spark, data_dir):
+    """The most volatile instrument(s) on every exchange."""
     gs = scopes.exchange_scopes(FeedTables(spark, data_dir).summary())
     return reports.most_volatile_by(gs).select(
         "exchange_id", "base_asset", "min_price", "max_price", "swing_pct", "low_time"
@@ -305,18 +340,21 @@ def exchange_most_volatile(spark, data_dir):
 
 
 def dashboard_alerts(spark, data_dir):
+    """Drop alerts of every dashboard with its own scope and threshold."""
     t = FeedTables(spark, data_dir)
     gs = scopes.dashboard_scopes(t.summary(), t.entries(), t.dashboards())
     return reports.drop_alerts_by(gs, F.col("drop_threshold"))
 
 
 def dashboard_targets(spark, data_dir):
+    """Price-target hits of every dashboard with its own scope and target."""
     t = FeedTables(spark, data_dir)
     gs = scopes.dashboard_scopes(t.summary(), t.entries(), t.dashboards())
     return reports.above_target_by(gs, F.col("price_target"))
 
 
 def dashboard_lookups(spark, data_dir):
+    """The asset lookup of every exchange dashboard that names an asset."""
     t = FeedTables(spark, data_dir)
     boards = t.dashboards().where((F.col("scope_kind") == "exchange") & F.col("lookup_asset").isNotNull())
     return (
@@ -330,6 +368,7 @@ def dashboard_lookups(spark, data_dir):
 
 
 def parse_envelopes(spark, data_dir):
+    """What each landing file's first JSON document holds."""
     return landing.parse_envelopes(FeedTables(spark, data_dir).landing())
 
 
@@ -341,6 +380,7 @@ def quarantine_bad_documents(spark, data_dir):
 
 
 def flatten_snapshot_quotes(spark, data_dir):
+    """Quote rows of every landing file, stamped from its path."""
     return landing.flatten_snapshot_quotes(FeedTables(spark, data_dir).landing())
 
 
@@ -353,6 +393,7 @@ def validate_declared_fields(spark, data_dir):
 
 
 def late_files(spark, data_dir):
+    """Landing files that arrived more than one cycle after their stamp."""
     return landing.late_files(FeedTables(spark, data_dir).landing())
 
 
@@ -360,18 +401,22 @@ def late_files(spark, data_dir):
 
 
 def snapshot_inventory(spark, data_dir):
+    """One line per stored snapshot: size, coverage, NULL prices, gap."""
     return monitoring.snapshot_inventory(FeedTables(spark, data_dir).history())
 
 
 def duplicate_instrument_keys(spark, data_dir):
+    """Instruments with several quote rows in one snapshot."""
     return monitoring.duplicate_instrument_keys(FeedTables(spark, data_dir).history())
 
 
 def listing_changes(spark, data_dir):
+    """Instruments listed or unlisted between consecutive snapshots."""
     return monitoring.listing_changes(FeedTables(spark, data_dir).history())
 
 
 def replay_consistency(spark, data_dir):
+    """Whether redelivered snapshots match what history holds."""
     t = FeedTables(spark, data_dir)
     return monitoring.replay_consistency(t.history(), landing.flatten_snapshot_quotes(t.landing()))
 
