@@ -157,3 +157,14 @@ def test_refresh_with_driver_outside_utc(spark, sf0001, monkeypatch):
     finally:
         monkeypatch.delenv("TZ")
         time.tzset()
+
+
+def test_summary_asof_explicit_moment(spark, sf001, tmp_path):
+    rows = pq.read_table(f"{sf001}/quote_history.parquet")
+    stamps = rows.column("ingested_at").to_pylist()
+    times = sorted(set(stamps))
+    at = times[len(times) // 2]
+    pq.write_table(rows.filter(np.array([t <= at for t in stamps])), tmp_path / "quote_history.parquet")
+    _, expected = duck(str(tmp_path), SUMMARY_SQL)
+    got = jobs.summary_asof(spark, sf001, at=at.astimezone().replace(tzinfo=None))
+    assert_same(got.collect(), expected)
