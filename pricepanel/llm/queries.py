@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import byte_bpe, mixing, quality_classifier, quality_rules, token_files, warc
+from pricepanel.llm import byte_bpe, mixing, ngram_join, pivot_index, quality_classifier, quality_rules, token_files, warc
 from pricepanel.session import fresh_work_dir
 
 
@@ -58,3 +58,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     plan = mixing.mix_plan(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the near-duplicates among all embeddings, whatever their labels."""
+    return pivot_index.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share at least 85% of their four-word shingles."""
+    return ngram_join.near_copies(_table(spark, folder, "documents"), size=4, percent=85)
