@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.components import connected_components
 from pricepanel.llm.texts import stored, text_slices
+from pricepanel.session import broadcast_if_small
 
 GROUP_ROWS = 500  # members of a group that one task compares
 BUCKET_SIGNATURES = 1_000_000
@@ -169,6 +170,11 @@ class _Group:
         shared = np.add.reduceat((found[at] == self.all).astype(np.int64), self.first)
         return 100 * shared >= self.percent * (self.sizes + len(found) - shared)
 
+    def connect(self, found: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """One member of every component (by ``labels``) that has a member similar to ``found``."""
+        similar = np.flatnonzero(self.similar(found))
+        return similar[np.unique(labels[similar], return_index=True)[1]]
+
     def may_hold(self, found: np.ndarray, union: np.ndarray) -> bool:
         """Whether any member can be similar, judged by the union of their shingles."""
         if not len(union):
@@ -198,7 +204,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text")
 
     def grouped(rows: DataFrame) -> DataFrame:
-        with_text = rows.join(first, "member").join(texts, "doc_id").select("centre", "part", "parts", "member", "query", "text")
+        rows = stored(rows.join(first, "member"), "group-members")
+        wanted = broadcast_if_small(rows.select("doc_id").distinct())  # if so, other texts aren't shuffled
+        with_text = texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
+        with_text = with_text.select("centre", "part", "parts", "member", "query", "text")
         return with_text.groupBy("centre", "part")
 
     # ``open`` rows are members of a divided group that still have to query its other parts.
@@ -218,22 +227,29 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             return link_rows([], [])
         linked = group.similar(group.sets[at[0]])
         pairs = [(centre, int(m)) for m in group.ids[linked]]
+        labels = np.where(linked, at[0], np.arange(len(linked)))
         rest = np.flatnonzero(~linked)
         # Of the union, a query's own shingles count only if another member has them too.
         union, held = np.unique(group.all, return_counts=True)
         union = union[held > 1]
         for i in rest:
             if group.may_hold(group.sets[i], union):
-                pairs += [(int(group.ids[i]), int(m)) for m in group.ids[group.similar(group.sets[i])] if m != group.ids[i]]
+                joined = group.connect(group.sets[i], labels)
+                pairs += [(int(group.ids[i]), int(group.ids[m])) for m in joined if m != i]
+                labels[np.isin(labels, labels[joined])] = labels[i]
         return link_rows(pairs, [(int(group.ids[i]), centre, part, parts) for i in rest] if parts > 1 else [])
 
     def query(table: pa.Table) -> pa.Table:
         group = _Group(table, size, percent)
         members = _Group(table.filter(pa.array(~table["query"].to_numpy(zero_copy_only=False))), size, percent)
+        at = np.flatnonzero(group.ids == table["centre"][0].as_py())
+        if not len(at) or not len(members.ids):
+            return link_rows([], [])
         union, pairs = np.unique(members.all), []
+        labels = np.where(members.similar(group.sets[at[0]]), -1, np.arange(len(members.ids)))
         for i in np.flatnonzero(group.query):
-            if members.may_hold(group.sets[i], union):
-                pairs += [(int(group.ids[i]), int(m)) for m in members.ids[members.similar(group.sets[i])]]
+            if i != at[0] and members.may_hold(group.sets[i], union):
+                pairs += [(int(group.ids[i]), int(members.ids[m])) for m in members.connect(group.sets[i], labels)]
         return link_rows(pairs, [])
 
     links = stored(grouped(members.union(centres.select(members.columns))).applyInArrow(compare, schema), "shingle-links")
@@ -241,7 +257,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     if not open_rows.isEmpty():
         others = F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part"))
         queries = open_rows.select("centre", F.col("a").alias("member"), F.explode(others).alias("part"), "parts", F.lit(True).alias("query"))
-        asked = members.join(open_rows.select("centre").distinct(), "centre", "left_semi")
+        asked = members.union(centres.select(members.columns))
+        asked = asked.join(open_rows.select("centre").distinct(), "centre", "left_semi").select(members.columns)
         links = links.union(grouped(asked.union(queries)).applyInArrow(query, schema))
     links = links.where("b is not null").select("a", "b").distinct()
     side = lambda name: first.select(F.col("member").alias(name), F.col("doc_id").alias(f"{name}_doc"))
