@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import byte_bpe, mixing, ngram_join, pivot_index, quality_classifier, quality_rules, token_files, warc
+from pricepanel.llm import (
+    byte_bpe,
+    line_dedup,
+    mixing,
+    ngram_join,
+    pivot_index,
+    quality_classifier,
+    quality_rules,
+    repeat_index,
+    token_files,
+    warc,
+)
 from pricepanel.session import fresh_work_dir
 
 
@@ -68,3 +79,13 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 85% of their four-word shingles."""
     return ngram_join.near_copies(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier one already has."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeat_index.remove_repeats(_table(spark, folder, "documents"), with_text=False)
