@@ -160,20 +160,30 @@ class _Group:
         right = [i for i, s in enumerate(sets) if len(s) and set_id(s) == ids[i]]
         self.ids, self.sets, self.percent = ids[right], [sets[i] for i in right], percent
         self.query = table["query"].to_numpy(zero_copy_only=False)[right]
+        self.labels = table["label"].to_numpy()[right]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
-        self.all = np.concatenate([*self.sets, np.zeros(0, np.uint64)])
-        self.first = np.cumsum(self.sizes) - self.sizes
-
-    def similar(self, found: np.ndarray) -> np.ndarray:
-        """Which members meet the threshold with the set ``found``."""
-        at = np.minimum(np.searchsorted(found, self.all), len(found) - 1)
-        shared = np.add.reduceat((found[at] == self.all).astype(np.int64), self.first)
-        return 100 * shared >= self.percent * (self.sizes + len(found) - shared)
-
-    def connect(self, found: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """One member of every component (by ``labels``) that has a member similar to ``found``."""
-        similar = np.flatnonzero(self.similar(found))
-        return similar[np.unique(labels[similar], return_index=True)[1]]
+        self.rows = np.arange(len(self.sets))
+
+    def similar(self, found: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` whose sets meet the threshold with the set ``found``."""
+        if not len(rows):
+            return rows
+        sizes = self.sizes[rows]
+        shingle = np.concatenate([self.sets[i] for i in rows])
+        at = np.minimum(np.searchsorted(found, shingle), len(found) - 1)
+        shared = np.add.reduceat((found[at] == shingle).astype(np.int64), np.cumsum(sizes) - sizes)
+        return rows[100 * shared >= self.percent * (sizes + len(found) - shared)]
+
+    def connect(self, row: int, rows: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]]:
+        """Links from ``row`` to the components among ``rows`` that have a similar set.
+
+        ``labels`` names every row's component and is brought up to date. Rows of
+        the same component as ``row`` aren't compared again.
+        """
+        similar = self.similar(self.sets[row], rows[labels[rows] != labels[row]])
+        found, first = np.unique(labels[similar], return_index=True)
+        labels[np.isin(labels, found)] = labels[row]
+        return [(int(self.ids[row]), int(self.ids[i])) for i in similar[first]]
 
     def may_hold(self, found: np.ndarray, union: np.ndarray) -> bool:
         """Whether any member can be similar, judged by the union of their shingles."""
@@ -197,9 +207,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     parts = stars.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
-    members = stars.join(parts, "centre").select("centre", "member", own.alias("part"), "parts", F.lit(False).alias("query"))
+    members = stars.join(parts, "centre").select("centre", "member", own.alias("part"), "parts", F.lit(False).alias("query"), F.col("member").alias("label"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    centres = parts.select("centre", F.col("centre").alias("member"), every_part, "parts", F.lit(True).alias("query"))
+    centres = parts.select("centre", F.col("centre").alias("member"), every_part, "parts", F.lit(True).alias("query"), F.col("centre").alias("label"))
     first = sets.where("set_id is not null").groupBy(F.col("set_id").alias("member")).agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text")
 
@@ -207,7 +217,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         rows = stored(rows.join(first, "member"), "group-members")
         wanted = broadcast_if_small(rows.select("doc_id").distinct())  # if so, other texts aren't shuffled
         with_text = texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
-        with_text = with_text.select("centre", "part", "parts", "member", "query", "text")
+        with_text = with_text.select("centre", "part", "parts", "member", "query", "label", "text")
         return with_text.groupBy("centre", "part")
 
     # ``open`` rows are members of a divided group that still have to query its other parts.
@@ -225,41 +235,44 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         at = np.flatnonzero(group.ids == centre)
         if not len(at):
             return link_rows([], [])
-        linked = group.similar(group.sets[at[0]])
+        linked = group.similar(group.sets[at[0]], group.rows)
         pairs = [(centre, int(m)) for m in group.ids[linked]]
-        labels = np.where(linked, at[0], np.arange(len(linked)))
-        rest = np.flatnonzero(~linked)
+        labels = group.rows.copy()
+        labels[linked] = at[0]
+        rest = np.setdiff1d(group.rows, linked)
         # Of the union, a query's own shingles count only if another member has them too.
-        union, held = np.unique(group.all, return_counts=True)
+        union, held = np.unique(np.concatenate(group.sets), return_counts=True)
         union = union[held > 1]
         for i in rest:
             if group.may_hold(group.sets[i], union):
-                joined = group.connect(group.sets[i], labels)
-                pairs += [(int(group.ids[i]), int(group.ids[m])) for m in joined if m != i]
-                labels[np.isin(labels, labels[joined])] = labels[i]
+                pairs += group.connect(i, group.rows, labels)
         return link_rows(pairs, [(int(group.ids[i]), centre, part, parts) for i in rest] if parts > 1 else [])
 
     def query(table: pa.Table) -> pa.Table:
         group = _Group(table, size, percent)
-        members = _Group(table.filter(pa.array(~table["query"].to_numpy(zero_copy_only=False))), size, percent)
-        at = np.flatnonzero(group.ids == table["centre"][0].as_py())
-        if not len(at) or not len(members.ids):
+        members = group.rows[~group.query]
+        if not len(members):
             return link_rows([], [])
-        union, pairs = np.unique(members.all), []
-        labels = np.where(members.similar(group.sets[at[0]]), -1, np.arange(len(members.ids)))
+        union, pairs, labels = np.unique(np.concatenate([group.sets[i] for i in members])), [], group.labels.copy()
         for i in np.flatnonzero(group.query):
-            if i != at[0] and members.may_hold(group.sets[i], union):
-                pairs += [(int(group.ids[i]), int(members.ids[m])) for m in members.connect(group.sets[i], labels)]
+            if group.may_hold(group.sets[i], union):
+                pairs += group.connect(i, members, labels)
         return link_rows(pairs, [])
 
     links = stored(grouped(members.union(centres.select(members.columns))).applyInArrow(compare, schema), "shingle-links")
     open_rows = links.where("b is null")
     if not open_rows.isEmpty():
+        # Queries need to be compared only with members that aren't connected with them yet.
+        known = connected_components(links.where("b is not null").select("a", "b"))
         others = F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part"))
         queries = open_rows.select("centre", F.col("a").alias("member"), F.explode(others).alias("part"), "parts", F.lit(True).alias("query"))
-        asked = members.union(centres.select(members.columns))
-        asked = asked.join(open_rows.select("centre").distinct(), "centre", "left_semi").select(members.columns)
-        links = links.union(grouped(asked.union(queries)).applyInArrow(query, schema))
+        asked = members.drop("label").join(open_rows.select("centre").distinct(), "centre", "left_semi").select(queries.columns)
+        rows = asked.union(queries).join(known, F.col("member") == F.col("node"), "left")
+        rows = rows.select(*queries.columns, F.coalesce("component", "member").alias("label"))
+        # A part whose rows are all connected has nothing to add.
+        spread = rows.groupBy("centre", "part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+        rows = rows.join(spread.select("centre", "part"), ["centre", "part"], "left_semi").select(members.columns)
+        links = links.union(grouped(rows).applyInArrow(query, schema))
     links = links.where("b is not null").select("a", "b").distinct()
     side = lambda name: first.select(F.col("member").alias(name), F.col("doc_id").alias(f"{name}_doc"))
     named = links.join(side("a"), "a").join(side("b"), "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
