@@ -68,9 +68,11 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
 
     Sizes are banded so that similar sets are in the same or in neighbouring
     bands; a set takes part in the schemes of its own band and the one below.
-    Two sets of a scheme differ in at most ``most`` shingles. With ``spare`` parts
-    more than that, an equal part is found that isn't empty, unless both sets
-    leave more than ``spare`` parts empty; then the empty parts count too.
+    Two sets of a scheme differ in at most ``most`` shingles, so more than ``spare``
+    parts are equal. Parts with fewer than two shingles say little about a set: one
+    common phrase would bring thousands together. They count only for a set that has
+    more than ``spare`` of them, and empty parts only if more than ``spare`` are empty;
+    otherwise an equal part with more shingles exists anyway.
     """
     ratio, out = 100 / percent, []
     band = int(math.log(len(found)) / math.log(ratio) + 1e-9)
@@ -78,14 +80,17 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         if scheme < 0:
             continue
         most = (100 - percent) / (100 + percent) * (ratio ** (scheme + 1) + ratio ** (scheme + 2))
-        spare = 3 + int(most) // 32
+        spare = 3 + int(most) // 5
         parts = int(most + 1e-6) + 1 + spare
         at = ((found >> _32) * np.uint64(parts)) >> _32
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        sums, at = np.add.reduceat(found, first), at[first]
-        if parts - len(at) > spare:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), at)
-            sums, at = np.concatenate([sums, np.zeros(len(empty), np.uint64)]), np.concatenate([at, empty])
+        sums, single, at = np.add.reduceat(found, first), np.diff(np.append(first, len(found))) == 1, at[first]
+        empty = parts - len(at)
+        if empty > spare:
+            others = np.setdiff1d(np.arange(parts, dtype=np.uint64), at)
+            sums, at = np.concatenate([sums, np.zeros(empty, np.uint64)]), np.concatenate([at, others])
+        elif empty + single.sum() <= spare:
+            sums, at = sums[~single], at[~single]
         out.append(_mixed(sums + _mixed((at + np.uint64(scheme << 32)) * _ODD)))
     return np.concatenate(out)
 
