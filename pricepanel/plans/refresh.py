@@ -64,7 +64,7 @@ def ingest(store: TableStore, landing: DataFrame) -> list[datetime]:
     """The ingestion job: land new files, then record them as consumed. A run
     stopped before the record is simply run again; its writes are idempotent."""
     stamps, fresh = land(store, landing)
-    store.log_landing(fresh)
+    store.log_landing(fresh.where("snapshot_at is not null"))
     return stamps
 
 
@@ -142,7 +142,7 @@ def refresh_cycle(
     if stamps:
         update_daily(store, stamps, lookback, keep)
         rebuild_summary(store)
-    store.log_landing(fresh)
+    store.log_landing(fresh.where("snapshot_at is not null"))
     return stamps
 
 

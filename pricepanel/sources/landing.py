@@ -14,9 +14,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricepanel.functions.expressions import minutes_between, stamp_from_path
-from pricepanel.schemas import DECLARED_NON_NULL, ENVELOPE, QUOTE_COLUMNS
+from pricepanel.schemas import DECLARED_NON_NULL, MARKET, QUOTE_COLUMNS
 
 # Parse options: quoted "NaN"/"Infinity" are not numbers here.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
@@ -41,6 +42,34 @@ def has_trailing_content(body: Column) -> Column:
     return first_document_complete(body) & (as_element.isNull() | as_value.isNull())
 
 
+def _is_text(value: Column, path: str) -> Column:
+    """The JSON value at ``path`` of a variant is a string."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+
+
+def _market(element: Column) -> Column:
+    """An array element with the declared types.
+
+    JSON null stays null. Fields of another JSON type are null, and an element
+    that is no object is a market without any field, so it still counts as a row.
+    """
+    typed = F.from_json(F.to_json(element), MARKET, JSON_OPTIONS)
+    # The reader would turn numbers into text and text fields' numbers into dates.
+    fields = [
+        (typed[f.name] if isinstance(f.dataType, T.FloatType) else F.when(_is_text(element, f"$.{f.name}"), typed[f.name]))
+        .alias(f.name)
+        for f in MARKET.fields
+    ]
+    return F.when(element.isNotNull() & (F.schema_of_variant(element) != "VOID"), F.struct(*fields))
+
+
+def envelope_of(body: Column) -> Column:
+    """The envelope that a body's first document holds, with the declared types."""
+    raw = F.from_json(body, "markets array<variant>, next variant", JSON_OPTIONS)
+    cursor = F.when(_is_text(raw["next"], "$"), F.try_variant_get(raw["next"], "$", "string"))
+    return F.struct(F.transform(raw["markets"], _market).alias("markets"), cursor.alias("next"))
+
+
 def parse_bodies(landing: DataFrame, body: str = "body", path: str = "file_path") -> DataFrame:
     """Landing rows with ``snapshot_at``, ``parsed`` and the parsed ``envelope``.
 
@@ -52,7 +81,7 @@ def parse_bodies(landing: DataFrame, body: str = "body", path: str = "file_path"
         "*",
         stamp_from_path(F.col(path)).alias("snapshot_at"),
         parsed.alias("parsed"),
-        F.when(parsed, F.from_json(b, ENVELOPE, JSON_OPTIONS)).alias("envelope"),
+        F.when(parsed, envelope_of(b)).alias("envelope"),
     )
 
 
@@ -130,6 +159,12 @@ def validate_declared_fields(landing: DataFrame) -> DataFrame:
     )
 
 
+def unstamped_files(landing: DataFrame) -> DataFrame:
+    """Files whose path names no valid snapshot time. They can't be placed in
+    history and are never recorded as consumed; rename them to land them."""
+    return landing.where(stamp_from_path(F.col("file_path")).isNull()).select("file_path", "landed_at")
+
+
 def late_files(landing: DataFrame, allowed: timedelta = REFRESH_INTERVAL) -> DataFrame:
     """Files that landed more than ``allowed`` after their snapshot stamp."""
     stamp = stamp_from_path(F.col("file_path"))

@@ -71,6 +71,8 @@ def landing_stream(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
+        # By default files a week older than the newest one would be skipped.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

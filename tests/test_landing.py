@@ -103,7 +103,7 @@ def test_parse_envelopes(spark, folder):
             assert g.n_markets == len(markets)
             assert g.n_null_markets == sum(1 for m in markets if m is None)
             nxt = doc.get("next")
-            assert g.next_cursor == (nxt if isinstance(nxt, str) or nxt is None else g.next_cursor)
+            assert g.next_cursor == (nxt if isinstance(nxt, str) else None)
 
 
 def test_quarantine(spark, folder):
@@ -151,3 +151,26 @@ def test_late_files_brute_force(spark, folder, minutes):
             want[r["file_path"]] = late
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_wrong_types_keep_their_rows(spark):
+    # Made-up pages: every odd value below is deliberate.
+    market = {"exchange_id": 5, "symbol": True, "base_asset": "B", "price": 1.5, "change_24h": "2", "updated_at": 1700000000,
+              "status": {"symbol": "x"}, "quote_asset": "USD"}
+    page = json.dumps({"markets": [market, 5, None, [1], {"price": 0.1, "updated_at": "2026-03-02T00:00:00"}], "next": 7})
+    files = [
+        ("raw/at=20260302T000000.000000Z/a.json", page + " {}"),
+        ("raw/at=20260302T000000.000000Z/b.json", '{"markets": 3, "next": "c"}'),
+        ("raw/elsewhere/c.json", '{"markets": []}'),
+    ]
+    landed = spark.createDataFrame(files, "file_path string, body string").selectExpr("*", "timestamp '2026-03-02' as landed_at")
+    pages = {r.file_path[-6]: r for r in landing.parse_envelopes(landed).collect()}
+    assert (pages["a"].n_markets, pages["a"].n_null_markets, pages["a"].next_cursor, pages["a"].trailing_content) == (5, 1, None, True)
+    assert (pages["b"].n_markets, pages["b"].next_cursor) == (0, "c")
+    rows = landing.flatten_snapshot_quotes(landed).collect()
+    assert len(rows) == 5
+    assert [(r.exchange_id, r.symbol, r.base_asset, r.quote_asset, r.price, r.change_24h, r.status, r.updated_at) for r in rows][:4] == [
+        (None, None, "B", "USD", 1.5, None, None, None), *[(None,) * 8] * 3
+    ]
+    assert rows[4].price == float(np.float32(0.1)) and rows[4].updated_at is not None
+    assert [r.file_path for r in landing.unstamped_files(landed).collect()] == ["raw/elsewhere/c.json"]
