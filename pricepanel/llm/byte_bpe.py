@@ -29,6 +29,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Texts up to this many characters are encoded in one call; the library's
 # regex engine can run out of stack on far longer runs of white space.
 PIECE_CHARS = 20_000
+ENCODED_BYTES = 1 << 20  # of text at a time whose ids are returned; a list of ids is far larger
 _SAFE_CUT = re.compile(r"\S(?=[ \n])")
 
 
@@ -101,7 +102,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, pattern)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", ENCODED_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = [codec.encode(t) for t in texts]
             good = [codec.decode(i) == t.encode() for i, t in zip(ids, texts)]

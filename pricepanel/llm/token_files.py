@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from pricepanel.llm.id_coder import decode_blocks, encode_blocks
 from pricepanel.llm.texts import text_slices
+from pricepanel.session import broadcast_if_small
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -52,12 +53,25 @@ class PieceEncoder:
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._break = self._tokenizer.encode("\r", add_special_tokens=False).ids[0]
         self._memo: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that start with a space, end without white space and hold no
+        carriage return. Joined by that character, which keeps a token of its own between
+        them, thousands are encoded in one call."""
+        groups = [pieces[i : i + 2000] for i in range(0, len(pieces), 2000)]
+        out: list[bytes] = []
+        for found in self._tokenizer.encode_batch_fast(["\r".join(g) + "\r" for g in groups], add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
+            code, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._break)).tolist()
+            out += [code[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         pieces = [t.split(" ") for t in texts]
@@ -65,9 +79,9 @@ class PieceEncoder:
             self._memo.clear()
         memo = self._memo
         new = list(set().union(*(p[1:-1] for p in pieces)) - memo.keys())
-        safe = [p for p in new if p and not p[-1].isspace()]
+        safe = [p for p in new if p and not p[-1].isspace() and "\r" not in p]
         memo.update(dict.fromkeys(new))
-        memo.update(zip(safe, self._ids([" " + p for p in safe])))
+        memo.update(zip(safe, self._piece_ids([" " + p for p in safe]), strict=True))
         out: list[bytes | None] = []
         ends: list[str] = []
         for text, parts in zip(texts, pieces):
@@ -150,7 +164,8 @@ def _segments_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     files = segments.groupBy("file").agg(F.sum("n_ids").alias("ids"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return segments.join(offsets, "file").withColumn("start", F.col("start") + F.col("file_start"))
+    # One small row per file; without a broadcast the segments themselves would be shuffled.
+    return segments.join(broadcast_if_small(offsets), "file").withColumn("start", F.col("start") + F.col("file_start"))
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
