@@ -3,11 +3,13 @@ exporting stored history back as one envelope document per snapshot."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepanel.schemas import ENVELOPE, MARKET
-from pricepanel.sources.landing import JSON_OPTIONS
+from pricepanel.schemas import MARKET
+from pricepanel.sources.landing import parse_bodies
 
 # Text format of times inside exported documents: ISO, microseconds, no zone (UTC).
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -41,23 +43,31 @@ def landing_rows(raw: DataFrame, root: str) -> DataFrame:
     )
 
 
-def scan_snapshot_json(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Multi-line JSON envelopes read with the declared schema, one row per
-    file (only its first document counts), with the file's path."""
-    options = dict(JSON_OPTIONS, mode=mode)
-    return (
-        spark.read.schema(ENVELOPE)
-        .options(**options)
-        .option("multiLine", "true")
-        .option("recursiveFileLookup", "true")
-        .json(path)
-        .select("markets", "next", F.col("_metadata.file_path").alias("file_path"))
-    )
+def scan_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
+    """The envelopes of a folder of JSON files: ``markets`` and ``next`` with the
+    declared types, one row per file (only its first document counts), and the
+    file's path below the folder. A broken file gives nulls."""
+    parsed = parse_bodies(read_landing_folder(spark, path))
+    return parsed.select("envelope.markets", "envelope.next", "file_path")
+
+
+def name_after_stamps(spark: SparkSession, path: str) -> None:
+    """Rename the files just written below ``path/at=<stamp>/`` to
+    ``markets-<stamp>-<n>.json``, through the file system that holds them."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "at=*")) or []:
+        stamp = unquote(folder.getPath().getName().removeprefix("at="))
+        parts = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder.getPath(), "part-*"))
+        for n, part in enumerate(parts):
+            name = spark._jvm.org.apache.hadoop.fs.Path(folder.getPath(), f"markets-{stamp}-{n}.json")
+            if not files.rename(part.getPath(), name):
+                raise OSError(f"could not rename {part.getPath()} to {name}")
 
 
 def write_snapshot_json(history: DataFrame, path: str) -> DataFrame:
-    """Write one file per snapshot holding one envelope document; returns the
-    snapshot stamps with their market counts.
+    """Write one file per snapshot holding one envelope document, named after
+    its stamp; returns the snapshot stamps with their market counts.
 
     Rows are streamed into the document line by line: the first market opens
     the array, later ones follow a comma, and a closing line ends it. All
@@ -84,7 +94,9 @@ def write_snapshot_json(history: DataFrame, path: str) -> DataFrame:
         .select("at", "value")
         .write.mode("errorifexists")
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", 0)  # a session default would cut a document in two
         .partitionBy("at")
         .text(path)
     )
+    name_after_stamps(history.sparkSession, path)
     return history.groupBy(F.col("ingested_at").alias("snapshot_at")).agg(F.count(F.lit(1)).alias("n_markets"))

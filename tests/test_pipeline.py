@@ -109,8 +109,10 @@ def test_snapshot_json_round_trip(spark, sf001, tmp_path):
     history = jobs.FeedTables(spark, sf001).history()
     out = str(tmp_path / "export")
     counts = {r.snapshot_at: r.n_markets for r in json_io.write_snapshot_json(history, out).collect()}
-    files = json_io.read_landing_folder(spark, out, pattern="*.txt")
-    assert files.count() == len(counts)
+    files = json_io.read_landing_folder(spark, out)
+    names = [r.file_path.split("/") for r in files.collect()]
+    assert len({name for _, name in names}) == len(names) == len(counts)
+    assert all(folder.removeprefix("at=") in name for folder, name in names)
     assert landing.quarantine_bad_documents(files).count() == 0
     back = landing.flatten_snapshot_quotes(files)
     assert _c(tuple(r) for r in back.collect()) == _c(tuple(r) for r in history.collect())
