@@ -29,6 +29,15 @@ def elapsed(ts: datetime, delta: timedelta) -> datetime:
     return moved.astimezone().replace(tzinfo=None)
 
 
+def instant(ts: datetime) -> Column:
+    """The literal of a time collected from Spark.
+
+    A naive local time is ambiguous in the hour that repeats when summer time
+    ends; turned into UTC first, it stays the instant it was.
+    """
+    return F.lit(ts.astimezone(timezone.utc))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, elapsed
+from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, elapsed, instant
 from pricepanel.operators import monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
 from pricepanel.plans import dashboards as dashboards_plan
@@ -96,7 +96,7 @@ def hourly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "hourly")
     store.write_daily(series.hourly_change(history, at=newest))
     daily = store.read_daily()
-    return daily.where(F.col("price_time") == F.lit(newest)) if newest is not None else daily
+    return daily.where(F.col("price_time") == instant(newest)) if newest is not None else daily
 
 
 def bootstrap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +418,9 @@ def listing_changes(spark, data_dir):
 def replay_consistency(spark, data_dir):
     """Whether redelivered snapshots match what history holds."""
     t = FeedTables(spark, data_dir)
-    return monitoring.replay_consistency(t.history(), landing.flatten_snapshot_quotes(t.landing()))
+    return monitoring.replay_consistency(
+        t.history(), landing.flatten_snapshot_quotes(t.landing()), landing.landed_snapshots(t.landing())
+    )
 
 
 def summary_asof(spark, data_dir, at=None):
@@ -428,11 +430,15 @@ def summary_asof(spark, data_dir, at=None):
     if at is None:
         first = history.agg(F.min("ingested_at")).first()[0]
         at = (
-            history.where(F.col("ingested_at") >= F.lit(elapsed(first, timedelta(hours=24))))
+            history.where(F.col("ingested_at") >= instant(elapsed(first, timedelta(hours=24))))
             .agg(F.min("ingested_at"))
             .first()[0]
         )
-    return summary.daily_summary(series.backfill_daily(history.where(F.col("ingested_at") <= F.lit(at))))
+    if at is None:  # history spans less than 24 hours
+        return summary.daily_summary(series.backfill_daily(history.limit(0)))
+    checkpoint_root(spark)
+    daily = series.backfill_daily(history.where(F.col("ingested_at") <= instant(at))).checkpoint()
+    return summary.daily_summary(daily)
 
 
 # ------------------------------------------------------------ stored tables

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import keys_present, micros, minutes_between
 from pricepanel.schemas import KEY, QUOTE_COLUMNS
-from pricepanel.session import broadcast_if_small
+from pricepanel.session import broadcast_if_small, checkpoint_root
 
 
 def _previous_times(quotes: DataFrame) -> DataFrame:
@@ -75,28 +75,35 @@ def duplicate_instrument_keys(quotes: DataFrame) -> DataFrame:
 def listing_changes(quotes: DataFrame) -> DataFrame:
     """Instruments that appear in ('listed') or disappear from ('unlisted') the
     feed between consecutive snapshots."""
-    present = quotes.where(keys_present()).select(F.col("ingested_at").alias("at"), *KEY).distinct()
-    steps = _previous_times(quotes).where(F.col("previous_at").isNotNull())
-    now = present.join(steps, present["at"] == steps["snapshot_at"]).select("snapshot_at", "previous_at", *KEY)
-    before = present.join(steps, present["at"] == steps["previous_at"]).select("snapshot_at", "previous_at", *KEY)
-    cols = ["snapshot_at", *KEY]
-    listed = now.join(before, cols, "left_anti").select(*cols, F.lit("listed").alias("change"))
-    unlisted = before.join(now, cols, "left_anti").select(*cols, F.lit("unlisted").alias("change"))
-    return listed.unionByName(unlisted)
+    checkpoint_root(quotes.sparkSession)
+    steps = _previous_times(quotes).checkpoint()  # one row per snapshot
+    following = steps.where("previous_at is not null").select(F.col("previous_at").alias("at"), F.col("snapshot_at").alias("next_at"))
+    times = steps.select(F.col("snapshot_at").alias("at"), "previous_at").join(following, "at", "left")
+    # Every row speaks for its own snapshot and for the next one, so one grouping finds both kinds of change.
+    roles = F.array(
+        F.struct(F.when(F.col("previous_at").isNotNull(), F.col("at")).alias("snapshot_at"), F.lit(True).alias("now")),
+        F.struct(F.col("next_at").alias("snapshot_at"), F.lit(False).alias("now")),
+    )
+    rows = quotes.where(keys_present()).select(F.col("ingested_at").alias("at"), *KEY).join(broadcast_if_small(times), "at")
+    rows = rows.select(*KEY, F.inline(roles)).where("snapshot_at is not null")
+    seen = rows.groupBy("snapshot_at", *KEY).agg(F.bool_or("now").alias("now"), F.bool_and("now").alias("only_now"))
+    change = F.when(F.col("only_now"), "listed").otherwise("unlisted")
+    return seen.where("only_now or not now").select("snapshot_at", *KEY, change.alias("change"))
 
 
-def replay_consistency(history: DataFrame, landed: DataFrame) -> DataFrame:
+def replay_consistency(history: DataFrame, landed: DataFrame, stamps: DataFrame | None = None) -> DataFrame:
     """For every snapshot both in history and in the landed rows: row counts on
     each side and whether the two multisets of rows are equal.
 
     Rows are counted per distinct row value on each side (NULLs equal) and the
     counts compared with a full outer join, so no snapshot is gathered into
-    one task.
+    one task. ``stamps`` may name the landed snapshots (``ingested_at``) if they
+    are known without parsing the landed rows.
     """
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.select(*QUOTE_COLUMNS).groupBy(*QUOTE_COLUMNS).agg(F.count(F.lit(1)).alias(name))
 
-    stamps = broadcast_if_small(landed.select("ingested_at").distinct())
+    stamps = broadcast_if_small(landed.select("ingested_at").distinct() if stamps is None else stamps)
     h = counted(history.join(stamps, "ingested_at", "left_semi"), "h")
     l_ = counted(landed, "l").select(*[F.col(c).alias(f"l_{c}") for c in QUOTE_COLUMNS], "l")
     cond = F.lit(True)

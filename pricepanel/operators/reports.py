@@ -246,16 +246,21 @@ def mover_series_by(gs: GroupedScope, daily: DataFrame, highest: bool) -> DataFr
 def value_series_by(gs: GroupedScope, daily: DataFrame) -> DataFrame:
     """Per group and snapshot, the unweighted sum of scoped prices.
 
-    Daily rows are first summed per instrument and snapshot, so the join to
-    the scopes carries one row per instrument and time, however many rows
-    repeat, and the hot exchange is combined map-side.
+    An exchange is summed once per snapshot, however many groups cover it; only
+    the sums are handed to its groups.
     """
-    per_key = daily.groupBy(*KEY, "price_time").agg(F.sum(F.col("price").cast("double")).alias("_sum"))
-    return (
-        gs.daily_for(per_key)
-        .groupBy(*gs.group, "price_time")
-        .agg(F.sum("_sum").alias("total_price"))
-    )
+    priced = daily.select(*KEY, "price_time", F.col("price").cast("double").alias("_sum"))
+    parts = []
+    if gs.exchanges is not None:
+        totals = priced.groupBy("exchange_id", "price_time").agg(F.sum("_sum").alias("_sum"))
+        parts.append(gs.exchanges.join(totals, "exchange_id"))
+    if gs.pairs is not None:
+        parts.append(gs.pairs.join(priced, KEY))
+    columns = [*gs.group, "price_time", "_sum"]
+    scoped = parts[0].select(*columns)
+    for part in parts[1:]:
+        scoped = scoped.unionByName(part.select(*columns))
+    return scoped.groupBy(*gs.group, "price_time").agg(F.sum("_sum").alias("total_price"))
 
 
 def asset_lookup_by(gs: GroupedScope, asset: Column) -> DataFrame:

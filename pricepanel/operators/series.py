@@ -21,6 +21,7 @@ from pricepanel.functions.expressions import (
     DAILY_RETENTION,
     HOURLY_LOOKBACK,
     elapsed,
+    instant,
     interval_micros,
     keys_present,
     micros,
@@ -82,9 +83,9 @@ def baseline_times(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) ->
 
 def _between(df: DataFrame, col: str, since: datetime | None, until: datetime | None) -> DataFrame:
     if since is not None:
-        df = df.where(F.col(col) >= F.lit(since))
+        df = df.where(F.col(col) >= instant(since))
     if until is not None:
-        df = df.where(F.col(col) <= F.lit(until))
+        df = df.where(F.col(col) <= instant(until))
     return df
 
 
@@ -112,9 +113,9 @@ def daily_pairs(
     bmap = _between(bmap, "snapshot_at", since, until)
     bmap = bmap.select("snapshot_at", "baseline_at")
     if times is not None and len(times) <= BROADCAST_ROW_LIMIT:
-        bmap = F.broadcast(bmap.where(F.col("snapshot_at").isin(list(times))))
+        bmap = F.broadcast(bmap.where(F.col("snapshot_at").isin([instant(t) for t in times])))
     elif times is not None:
-        bmap = bmap.where(F.col("snapshot_at").isin(list(times)))
+        bmap = bmap.where(F.col("snapshot_at").isin([instant(t) for t in times]))
     elif baselines is not None:
         bmap = broadcast_if_small(bmap)
     else:

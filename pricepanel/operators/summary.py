@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import keys_present
+from pricepanel.functions.expressions import instant, keys_present
 from pricepanel.schemas import KEY, SUMMARY_COLUMNS
 
 
@@ -46,7 +46,7 @@ def daily_summary(daily: DataFrame, newest=None) -> DataFrame:
     if newest is None:
         newest = daily.agg(F.max("price_time")).scalar()
     elif not isinstance(newest, Column):
-        newest = F.lit(newest)
+        newest = instant(newest)
     current = daily.where(F.col("price_time") == newest).select(
         *KEY,
         F.col("price").alias("current_price"),

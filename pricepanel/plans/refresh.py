@@ -11,7 +11,7 @@ snapshots in one run are therefore placed as if they had arrived in order.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pricepanel.functions.expressions import (
     DAILY_RETENTION,
     HOURLY_LOOKBACK,
     elapsed,
+    instant,
     interval_micros,
     micros,
     stamp_from_path,
@@ -80,14 +81,14 @@ def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedel
     hi = elapsed(stamps[-1], lookback)
     width = interval_micros(lookback)
     times = (
-        history.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") <= F.lit(hi)))
+        history.where((F.col("ingested_at") >= instant(lo)) & (F.col("ingested_at") <= instant(hi)))
         .select(F.col("ingested_at").alias("snapshot_at"))
         .distinct()
         .withColumn("_us", micros("snapshot_at"))
         .withColumn("_bucket", F.floor(F.col("_us") / width))
     )
     spark = history.sparkSession
-    anchors = spark.createDataFrame([(s,) for s in stamps], "stamp timestamp").select(
+    anchors = spark.createDataFrame([(s.astimezone(timezone.utc),) for s in stamps], "stamp timestamp").select(
         micros("stamp").alias("_s"),
         F.explode(F.array(F.floor(micros("stamp") / width), F.floor(micros("stamp") / width) + 1)).alias("_bucket"),
     )
@@ -95,7 +96,7 @@ def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedel
     near = (F.col("_us") >= F.col("_s")) & (F.col("_us") <= F.col("_s") + F.lit(width))
     return (
         times.join(anchors, "_bucket")
-        .where(near & (F.col("snapshot_at") >= F.lit(cutoff)))
+        .where(near & (F.col("snapshot_at") >= instant(cutoff)))
         .select("snapshot_at")
         .distinct()
     )

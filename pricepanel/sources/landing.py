@@ -159,6 +159,12 @@ def validate_declared_fields(landing: DataFrame) -> DataFrame:
     )
 
 
+def landed_snapshots(landing: DataFrame) -> DataFrame:
+    """The distinct snapshot times of the files, from their paths alone."""
+    stamps = landing.select(stamp_from_path(F.col("file_path")).alias("ingested_at"))
+    return stamps.where("ingested_at is not null").distinct()
+
+
 def unstamped_files(landing: DataFrame) -> DataFrame:
     """Files whose path names no valid snapshot time. They can't be placed in
     history and are never recorded as consumed; rename them to land them."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.schemas import DAILY, DAILY_COLUMNS, QUOTE_COLUMNS, QUOTES, SUMMARY, SUMMARY_COLUMNS, ddl
+from pricepanel.functions.expressions import instant
 from pricepanel.session import ensure_utc
 
 LANDING_LOG_DDL = "file_path string, snapshot_at timestamp, landed_at timestamp"
@@ -152,7 +153,7 @@ class TableStore:
         prunes to that one partition."""
         history = self.read_history()
         newest = self.newest_snapshot()
-        rows = history.where(F.col("ingested_at") == F.lit(newest)) if newest is not None else history.limit(0)
+        rows = history.where(F.col("ingested_at") == instant(newest)) if newest is not None else history.limit(0)
         rows.write.insertInto(self.latest, overwrite=True)
 
     def log_landing(self, files: DataFrame) -> None:
@@ -168,7 +169,8 @@ class TableStore:
         consumed only after this returns, so an interrupted write is redone.
         """
         if times:
-            self.drop_daily([t for t in times if t in set(self.partitions(self.daily))])
+            held = set(self.partitions(self.daily))
+            self.drop_daily([t for t in times if t in held])
         out = rows.select(*self._table_columns(self.daily)).hint("rebalance", "price_time")
         with dynamic_partition_overwrite(out.sparkSession):
             out.write.insertInto(self.daily, overwrite=True)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK
+from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, instant
 from pricepanel.plans import refresh
 from pricepanel.schemas import QUOTE_COLUMNS, QUOTES, ddl
 from pricepanel.sources import json_io
@@ -103,7 +103,7 @@ def rebuild_history(store: TableStore, stamps: list) -> None:
     """Replace each touched snapshot in history by all of its staged rows."""
     if not stamps:
         return
-    staged = store.spark.table(staged_table(store)).where(F.col("ingested_at").isin(stamps))
+    staged = store.spark.table(staged_table(store)).where(F.col("ingested_at").isin([instant(s) for s in stamps]))
     store.write_history(staged.select(*QUOTE_COLUMNS))
     store.overwrite_latest()
 
