@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, elapsed, instant
-from pricepanel.operators import monitoring, reports, scopes, series, summary
+from pricepanel.operators import markets, monitoring, reports, scopes, series, summary
 from pricepanel.schemas import SUMMARY_COLUMNS
 from pricepanel.plans import dashboards as dashboards_plan
 from pricepanel.plans import refresh
@@ -441,6 +441,34 @@ def summary_asof(spark, data_dir, at=None):
     return summary.daily_summary(daily)
 
 
+# ------------------------------------------------------------ markets and holdings
+
+
+def price_candles(spark, data_dir, width="1 hour"):
+    """Open, high, low and close per instrument and hour, stored as a table."""
+    store = new_store(spark, "candles")
+    candles = markets.price_candles(FeedTables(spark, data_dir).history(), width)
+    candles.write.saveAsTable(f"{store.presentation}.price_candles")
+    return spark.table(f"{store.presentation}.price_candles")
+
+
+def cross_exchange_gaps(spark, data_dir):
+    """Where each asset is cheapest and dearest in every snapshot."""
+    return markets.cross_exchange_gaps(FeedTables(spark, data_dir).history())
+
+
+def portfolio_valuation(spark, data_dir):
+    """The value of every portfolio's holdings in every snapshot."""
+    t = FeedTables(spark, data_dir)
+    return markets.portfolio_valuation(t.history(), t.table("holdings"))
+
+
+def portfolio_allocation(spark, data_dir):
+    """What each position is worth now and its share of the portfolio."""
+    t = FeedTables(spark, data_dir)
+    return markets.portfolio_allocation(t.history(), t.table("holdings"))
+
+
 # ------------------------------------------------------------ stored tables
 
 

@@ -63,6 +63,10 @@ QUERIES: dict[str, tuple[list, str]] = {
     "late_files": ([], "late_files"),
     "stale_quotes": ([], "stale_quotes"),
     "dual_quote_instruments": ([], "dual_quote_instruments"),
+    "price_candles": ([], "price_candles"),
+    "cross_exchange_gaps": ([], "cross_exchange_gaps"),
+    "portfolio_valuation": ([], "portfolio_valuation"),
+    "portfolio_allocation": ([], "portfolio_allocation"),
 }
 for _r in _REPORTS:
     QUERIES[f"{_r}_portfolio"] = (_PORTFOLIO, _r)

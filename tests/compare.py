@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import duckdb
 import numpy as np
 
-TABLES = ["quote_history", "landing_files", "watchlist_entries", "dashboards"]
+TABLES = ["quote_history", "landing_files", "watchlist_entries", "dashboards", "holdings"]
 
 
 def duck(data_dir: str, sql: str):
