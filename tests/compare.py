@@ -35,7 +35,10 @@ def _norm(v, float_text: bool):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(np.float32(v)) if float_text else round(v, 6)
+        if float_text:
+            return float(np.float32(v))
+        # Sums in another order differ in the last digits: six decimals, or ten digits of large values.
+        return round(v, 6) if abs(v) < 1000 else float(f"{v:.10g}")
     if isinstance(v, str) and float_text and v != "-":
         try:
             return float(np.float32(float(v)))
