@@ -68,6 +68,8 @@ class SuffixLevels:
 
     def add(self, windows: np.ndarray) -> None:
         """Take in sorted windows; merge levels until each is over twice the next."""
+        if not len(windows):
+            return
         self.levels.append(windows)
         while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
             merged = np.concatenate([self.levels.pop(), self.levels.pop()])
@@ -151,7 +153,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", BUCKET_BYTES):  # larger packs compress better
             keys, ids, starts, counts, texts = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 raw = (text or "").encode()

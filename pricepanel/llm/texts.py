@@ -17,7 +17,7 @@ from pricepanel.session import fresh_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(
