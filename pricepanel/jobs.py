@@ -143,6 +143,11 @@ def drop_alert_history(spark: SparkSession, data_dir: str, threshold: float = DE
     )
 
 
+def drop_alert_episodes(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_DROP_THRESHOLD) -> DataFrame:
+    """Drop alerts that repeat cycle after cycle, joined into one row per drop."""
+    return series.alert_episodes(series.daily_pairs(FeedTables(spark, data_dir).history()), threshold)
+
+
 # ------------------------------------------------------------ scopes
 
 
@@ -415,6 +420,23 @@ def listing_changes(spark, data_dir):
     return monitoring.listing_changes(FeedTables(spark, data_dir).history())
 
 
+def exchange_coverage(spark, data_dir):
+    """The share of its usual instruments each exchange has in every snapshot."""
+    return monitoring.exchange_coverage(FeedTables(spark, data_dir).history())
+
+
+def feed_change_check(spark, data_dir):
+    """How far each exchange's supplied 24-hour changes are from stored prices."""
+    return monitoring.feed_change_check(FeedTables(spark, data_dir).history())
+
+
+def repair_reruns(spark, data_dir):
+    """History without the copies that repeated runs appended, written as a table."""
+    store = new_store(spark, "repaired")
+    store.write_history(monitoring.repair_reruns(FeedTables(spark, data_dir).history()))
+    return store.read_history()
+
+
 def replay_consistency(spark, data_dir):
     """Whether redelivered snapshots match what history holds."""
     t = FeedTables(spark, data_dir)
@@ -469,6 +491,12 @@ def portfolio_allocation(spark, data_dir):
     return markets.portfolio_allocation(t.history(), t.table("holdings"))
 
 
+def watchlist_correlations(spark, data_dir):
+    """How closely the instruments of each watchlist move together."""
+    t = FeedTables(spark, data_dir)
+    return markets.watchlist_correlations(t.daily(), scopes.watchlist_scopes(t.summary(), t.entries()).pairs)
+
+
 # ------------------------------------------------------------ stored tables
 
 
@@ -532,6 +560,15 @@ def refresh_replay(spark, data_dir):
     return refresh.refresh_replay(store, t.landing())
 
 
+def stored_dashboards(spark, data_dir):
+    """Every dashboard's headline figures, read from the tables a refresh maintains."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "dashboards")
+    refresh.initial_load(store, t.history())
+    refresh.refresh_cycle(store, t.landing())
+    return dashboards_plan.dashboard_figures(store.read_summary(), store.read_daily(), t.entries(), t.dashboards())
+
+
 def write_snapshot_json(spark, data_dir):
     """Export stored history as one envelope document per snapshot."""
     out = fresh_work_dir(spark, "export")

@@ -1,4 +1,4 @@
-"""Reports over all stored history: candles, price gaps and portfolio values."""
+"""Market reports: candles, price gaps, portfolio values and how instruments move together."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import keys_present
 from pricepanel.schemas import KEY
-from pricepanel.session import broadcast_if_small
+from pricepanel.session import broadcast_if_small, checkpoint_root
 
 
 def price_candles(quotes: DataFrame, width: str = "1 hour") -> DataFrame:
@@ -73,3 +73,30 @@ def portfolio_allocation(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
     return positions.join(totals, "watchlist_id").select(
         "watchlist_id", *KEY, "quantity", "price", "value", share.alias("share_pct")
     )
+
+
+def watchlist_correlations(daily: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Correlation of the hourly changes of every two instruments of a watchlist.
+
+    ``pairs`` holds the distinct instruments of every watchlist. Two instruments
+    are correlated once, however many watchlists hold both. The coefficient is
+    NULL where one of them never changes or they share one time only.
+    """
+    checkpoint_root(daily.sparkSession)
+    one, other = F.struct(*KEY).alias("a"), F.struct(*KEY).alias("b")
+    both = pairs.select("watchlist_id", one).join(pairs.select("watchlist_id", other), "watchlist_id").where("a < b").checkpoint()
+    held = daily.where("change_1h is not null").join(pairs.select(*KEY).distinct(), KEY, "left_semi")
+    changes = held.groupBy(F.struct(*KEY).alias("key"), "price_time").agg(F.min("change_1h").cast("double").alias("change"))
+
+    def side(name: str) -> DataFrame:
+        return changes.select(F.col("key").alias(name), "price_time", F.col("change").alias(f"change_{name}"))
+
+    x, y = F.col("change_a"), F.col("change_b")
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    found = both.select("a", "b").distinct().join(side("a"), "a").join(side("b"), ["b", "price_time"]).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n_times"), F.when(varies, F.corr(x, y)).alias("correlation")
+    )
+    return both.join(found, ["a", "b"]).select(
+        "watchlist_id", F.col("a.exchange_id").alias("exchange_a"), F.col("a.base_asset").alias("asset_a"),
+        F.col("b.exchange_id").alias("exchange_b"), F.col("b.base_asset").alias("asset_b"), "n_times", "correlation",
+    )

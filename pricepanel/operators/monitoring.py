@@ -1,12 +1,22 @@
 """Operational checks over the stored history: snapshot inventory, duplicate
-instrument keys, listing changes and replay consistency."""
+instrument keys, listing changes, coverage, supplied changes, repeated runs and
+replay consistency."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import keys_present, micros, minutes_between
+from pricepanel.functions.expressions import (
+    HOURLY_LOOKBACK,
+    keys_present,
+    micros,
+    minutes_between,
+    percent_change,
+)
+from pricepanel.operators.series import earlier_times
 from pricepanel.schemas import KEY, QUOTE_COLUMNS
 from pricepanel.session import broadcast_if_small, checkpoint_root
 
@@ -126,6 +136,81 @@ def replay_consistency(history: DataFrame, landed: DataFrame, stamps: DataFrame
     )
 
 
+def exchange_coverage(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> DataFrame:
+    """Per exchange and snapshot, how many of its usual instruments are present.
+
+    Usual are those in at least half of the snapshots of the ``lookback`` before.
+    Of the absent ones, ``n_returning`` appear again later: they point to missing
+    pages, the others to delistings. Snapshots with none before them in reach
+    have no rows.
+    """
+    checkpoint_root(quotes.sparkSession)
+    steps = earlier_times(quotes, timedelta(microseconds=1), lookback).checkpoint()  # a few rows per snapshot
+    spans = steps.groupBy("snapshot_at").agg(F.count(F.lit(1)).alias("n_before"))
+    followers = steps.groupBy(F.col("baseline_at").alias("at")).agg(F.collect_list("snapshot_at").alias("later"))
+
+    seen = quotes.where(keys_present()).select(*KEY, F.col("ingested_at").alias("at")).distinct()
+    # Every presence speaks for its own snapshot and for those that look back on it.
+    now = F.array(F.struct(F.col("at").alias("snapshot_at"), F.lit(0).alias("before")))
+    before = F.transform(F.coalesce("later", F.array()), lambda t: F.struct(t.alias("snapshot_at"), F.lit(1).alias("before")))
+    votes = seen.join(broadcast_if_small(followers), "at", "left").select(*KEY, F.inline(F.concat(now, before)))
+    counted = votes.groupBy(*KEY, "snapshot_at").agg(F.sum("before").alias("n"), F.min("before").alias("absent"))
+    usual = counted.join(broadcast_if_small(spans), "snapshot_at").where("n > 0 and 2 * n >= n_before")
+    last = seen.groupBy(*KEY).agg(F.max("at").alias("last_at"))
+    returning = (F.col("absent") == 1) & (F.col("last_at") > F.col("snapshot_at"))
+    present = F.count_if(F.col("absent") == 0)
+    return usual.join(last, KEY).groupBy("exchange_id", "snapshot_at").agg(
+        F.count(F.lit(1)).alias("n_usual"),
+        present.alias("n_present"),
+        (present / F.count(F.lit(1))).alias("share"),
+        F.count_if(returning).alias("n_returning"),
+    )
+
+
+def feed_change_check(quotes: DataFrame, tolerance: timedelta = timedelta(minutes=2)) -> DataFrame:
+    """Per exchange, how far the supplied 24-hour changes are from stored prices.
+
+    The price a day earlier comes from the earliest snapshot within ``tolerance``
+    of 24 hours before. Instruments with several prices or changes in a snapshot,
+    or with a price of 0, aren't compared.
+    """
+    day = timedelta(hours=24)
+    steps = earlier_times(quotes, day - tolerance, day + tolerance)
+    steps = steps.groupBy("snapshot_at").agg(F.min("baseline_at").alias("baseline_at"))
+
+    def single(name: str):
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    rows = quotes.where(keys_present()).groupBy(*KEY, F.col("ingested_at").alias("snapshot_at"))
+    rows = rows.agg(single("price"), single("change_24h")).where("price != 0")
+    day_before = rows.select(*KEY, F.col("snapshot_at").alias("baseline_at"), F.col("price").alias("old_price"))
+    pairs = rows.where("change_24h is not null").join(broadcast_if_small(steps), "snapshot_at").join(day_before, [*KEY, "baseline_at"])
+    gap = F.abs(F.col("change_24h").cast("double") - percent_change("price", "old_price"))
+    return pairs.select("exchange_id", gap.alias("gap")).groupBy("exchange_id").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap")
+    )
+
+
+def repair_reruns(quotes: DataFrame) -> DataFrame:
+    """History with one copy of each snapshot that repeated runs appended again.
+
+    A snapshot counts as appended k times if at least half of its distinct rows
+    occur k times or more; each row then keeps a k-th of its copies, rounded up.
+    No distinct row disappears, and repairing the result changes nothing.
+    """
+    checkpoint_root(quotes.sparkSession)
+    counted = quotes.groupBy(*QUOTE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    # Per snapshot, how many distinct rows have each count: few rows, whatever its size.
+    counts = counted.groupBy("ingested_at", "_n").agg(F.count(F.lit(1)).alias("_rows"))
+    snapshot = Window.partitionBy("ingested_at")
+    at_least = F.sum("_rows").over(snapshot.orderBy(F.desc("_n")))
+    runs = counts.select("ingested_at", "_n", at_least.alias("_at_least"), F.sum("_rows").over(snapshot).alias("_all"))
+    runs = runs.where("2 * _at_least >= _all").groupBy("ingested_at").agg(F.max("_n").alias("_runs"))
+    copies = F.ceil(F.col("_n") / F.col("_runs")).cast("int")
+    rows = counted.join(broadcast_if_small(runs), "ingested_at")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*QUOTE_COLUMNS)
+
+
 def stale_quotes(quotes: DataFrame, tolerance_minutes: float = 60.0) -> DataFrame:
     """Quotes whose venue update time lags their snapshot stamp by more than
     the tolerance: frozen markets whose price would pass for current. Quotes

@@ -67,6 +67,11 @@ QUERIES: dict[str, tuple[list, str]] = {
     "cross_exchange_gaps": ([], "cross_exchange_gaps"),
     "portfolio_valuation": ([], "portfolio_valuation"),
     "portfolio_allocation": ([], "portfolio_allocation"),
+    "drop_alert_episodes": (["daily_all", "alert_times"], "drop_alert_episodes"),
+    "exchange_coverage": ([], "exchange_coverage"),
+    "feed_change_check": ([], "feed_change_check"),
+    "repair_reruns": ([], "repair_reruns"),
+    "watchlist_correlations": (_BASE + ["watchlist_summary"], "watchlist_correlations"),
 }
 for _r in _REPORTS:
     QUERIES[f"{_r}_portfolio"] = (_PORTFOLIO, _r)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import (
@@ -46,31 +46,33 @@ def snapshot_times(quotes: DataFrame) -> DataFrame:
     )
 
 
-def baseline_times(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> DataFrame:
-    """For every snapshot time, the earlier snapshot its hourly change is
-    measured against: the earliest one within ``lookback``, inclusive.
+def earlier_times(quotes: DataFrame, least: timedelta, most: timedelta) -> DataFrame:
+    """Every snapshot time with each one that lies ``least`` to ``most`` before it,
+    both included, as ``snapshot_at`` and ``baseline_at``.
 
-    Times are cut into buckets one look-back wide; a candidate baseline lies
-    in its snapshot's bucket or the one before. The candidates are found by an
-    equi-join on bucket and reduced with a grouped minimum, so the work is
-    spread over the cluster however long the feed runs.
+    Times are cut into buckets as wide as that span, so the earlier times lie in
+    two neighbouring buckets. They are found by an equi-join on bucket, which
+    spreads over the cluster however long the feed runs.
     """
-    width = interval_micros(lookback)
+    near, far = interval_micros(least), interval_micros(most)
+    width = far - near
     times = snapshot_times(quotes).withColumn("_us", micros("snapshot_at"))
-    probes = times.select(
-        "snapshot_at",
-        "_us",
-        F.explode(F.array(F.floor(F.col("_us") / width), F.floor(F.col("_us") / width) - 1)).alias("_bucket"),
-    )
+    first = F.floor((F.col("_us") - far) / width)
+    probes = times.select("snapshot_at", "_us", F.explode(F.array(first, first + 1)).alias("_bucket"))
     candidates = times.select(
         F.col("snapshot_at").alias("baseline_at"),
         F.col("_us").alias("_b_us"),
         F.floor(F.col("_us") / width).alias("_bucket"),
     )
-    in_reach = (F.col("_b_us") >= F.col("_us") - F.lit(width)) & (F.col("_b_us") <= F.col("_us"))
+    in_reach = F.col("_b_us").between(F.col("_us") - far, F.col("_us") - near)
+    return probes.join(candidates, "_bucket").where(in_reach).select("snapshot_at", "baseline_at")
+
+
+def baseline_times(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> DataFrame:
+    """For every snapshot time, the earlier snapshot its hourly change is
+    measured against: the earliest one within ``lookback``, inclusive."""
     return (
-        probes.join(candidates, "_bucket")
-        .where(in_reach)
+        earlier_times(quotes, timedelta(0), lookback)
         .groupBy("snapshot_at")
         .agg(F.min("baseline_at").alias("baseline_at"))
         .select(
@@ -232,14 +234,41 @@ def alert_pairs(daily: DataFrame, threshold: float) -> DataFrame:
     return daily.where(hit)
 
 
+def alert_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Unbroken runs of an instrument's drop alerts, one row per run.
+
+    ``pairs`` are daily rows of all stored times. They are first reduced to one
+    row per instrument and time, so repeated rows change nothing. Times without a
+    row of the instrument neither end nor extend a run.
+    """
+    t = F.lit(float(threshold))
+    times = pairs.groupBy(*KEY, "price_time").agg(
+        F.min("change_1h").alias("change_1h"), F.min("change_24h").alias("change_24h"), F.min("price").alias("price")
+    )
+    alerts = F.coalesce(F.least("change_1h", "change_24h") <= t, F.lit(False))
+    # Calm times so far number the runs: the count stands still within one.
+    calm = F.sum(F.when(alerts, 0).otherwise(1)).over(Window.partitionBy(*KEY).orderBy("price_time"))
+    runs = times.select("*", calm.alias("_run"), alerts.alias("_alerts")).where("_alerts").groupBy(*KEY, "_run")
+    return runs.agg(
+        F.min("price_time").alias("started_at"),
+        F.max("price_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.min("change_1h").alias("worst_change_1h"),
+        F.min("change_24h").alias("worst_change_24h"),
+        F.min("price").alias("low_price"),
+    ).drop("_run")
+
+
 __all__ = [
     "DAILY_COLUMNS",
+    "alert_episodes",
     "alert_pairs",
     "backfill_daily",
     "baseline_times",
     "bootstrap_daily",
     "bootstrap_summary",
     "daily_pairs",
+    "earlier_times",
     "hourly_change",
     "latest_snapshot",
     "newest_time",

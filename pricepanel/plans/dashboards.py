@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import ALL_ASSETS
+from pricepanel.functions.expressions import ALL_ASSETS, crossed, swing_ratio
 from pricepanel.operators import reports, scopes
 
 # Times inside report rows: ISO, microseconds, UTC.
@@ -70,3 +70,26 @@ def dashboard_reports(summary: DataFrame, daily: DataFrame, entries: DataFrame,
         part = _long(out[name], name)
         result = part if result is None else result.unionByName(part)
     return result
+
+
+def dashboard_figures(summary: DataFrame, daily: DataFrame, entries: DataFrame, dashboards: DataFrame) -> DataFrame:
+    """The headline figures of every dashboard, one row each.
+
+    A dashboard without any instrument in scope has counts of 0 and no figures.
+    """
+    gs = scopes.dashboard_scopes(summary, entries, dashboards)
+    alerts = crossed("change_1h", F.col("drop_threshold")) | crossed("change_24h", F.col("drop_threshold"))
+    figures = gs.summary.groupBy("dashboard_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(alerts).alias("n_alerts"),
+        F.count_if(F.col("current_price") > F.col("price_target")).alias("n_targets"),
+        F.min("change_24h").alias("worst_change_24h"),
+        F.max("change_24h").alias("best_change_24h"),
+        F.max(swing_ratio("min_price", "max_price") * 100).alias("max_swing_pct"),
+    )
+    at_worst = reports.avg_change_at_worst_by(gs, daily)  # has every dashboard
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_alerts", "n_targets")]
+    return at_worst.join(figures, "dashboard_id", "left").select(
+        "dashboard_id", *counts, "worst_change_24h", "best_change_24h",
+        F.col("avg_change_1h").alias("avg_change_at_worst"), "max_swing_pct",
+    )
