@@ -29,7 +29,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 2048
 SEGMENT_IDS = 4 << 20  # a segment ends with the document that reaches this many ids
-MEMO_PIECES = 400_000
+MEMO_PIECES = 250_000  # twice as many may be held
+GROUP_PIECES = 200
 
 SEGMENTS = (
     "file int, segment int, file_start long, n_ids long, first_doc long, doc_ids array<long>, "
@@ -55,6 +56,7 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._break = self._tokenizer.encode("\r", add_special_tokens=False).ids[0]
         self._memo: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}  # what was held before the memo last filled up
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -63,8 +65,8 @@ class PieceEncoder:
     def _piece_ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of pieces that start with a space, end without white space and hold no
         carriage return. Joined by that character, which keeps a token of its own between
-        them, thousands are encoded in one call."""
-        groups = [pieces[i : i + 2000] for i in range(0, len(pieces), 2000)]
+        them, many are encoded in one call."""
+        groups = [pieces[i : i + GROUP_PIECES] for i in range(0, len(pieces), GROUP_PIECES)]
         out: list[bytes] = []
         for found in self._tokenizer.encode_batch_fast(["\r".join(g) + "\r" for g in groups], add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
@@ -76,9 +78,11 @@ class PieceEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         pieces = [t.split(" ") for t in texts]
         if len(self._memo) > MEMO_PIECES:
-            self._memo.clear()
-        memo = self._memo
-        new = list(set().union(*(p[1:-1] for p in pieces)) - memo.keys())
+            self._older, self._memo = self._memo, {}
+        memo, older = self._memo, self._older
+        new = set().union(*(p[1:-1] for p in pieces)) - memo.keys()
+        memo.update({p: older[p] for p in new & older.keys()})  # pieces in use stay
+        new = list(new - older.keys())
         safe = [p for p in new if p and not p[-1].isspace() and "\r" not in p]
         memo.update(dict.fromkeys(new))
         memo.update(zip(safe, self._piece_ids([" " + p for p in safe]), strict=True))
