@@ -3,6 +3,8 @@
     python -m pricepanel daily_summary /path/to/tables --show 20
     python -m pricepanel dashboard_reports /path/to/tables --out /path/to/result
 
+    python -m pricepanel drop_alerts_exchange /path/to/tables --exchange HALCYON --threshold -8
+
 Without ``--out`` the first rows are shown; with it the result is written as
 Parquet. ``--list`` prints the available jobs.
 """
@@ -16,6 +18,10 @@ import sys
 from pricepanel import jobs
 
 
+# What reports can be asked for; a job takes those among its own parameters.
+PARAMETERS = {"watchlist_id": int, "exchange": str, "threshold": float, "target": float, "asset": str}
+
+
 def available() -> dict:
     skip = {"new_store"}
     out = {}
@@ -35,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    for name, kind in PARAMETERS.items():
+        parser.add_argument("--" + name.replace("_", "-"), type=kind, help="for jobs that take it")
     args = parser.parse_args(argv)
     registry = available()
     if args.list or not args.job:
@@ -42,10 +50,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables:
         parser.error(f"unknown job or missing folder; choose from: {', '.join(sorted(registry))}")
+    given = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
+    unknown = given.keys() - inspect.signature(registry[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} doesn't take: {', '.join(sorted(unknown))}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"pricepanel-{args.job}").getOrCreate()
-    df = registry[args.job](spark, args.tables)
+    df = registry[args.job](spark, args.tables, **given)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

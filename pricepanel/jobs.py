@@ -2,10 +2,10 @@
 
 Each job takes a Spark session and the folder holding the Parquet tables
 (``quote_history``, ``landing_files``, ``watchlist_entries``, ``dashboards``)
-and returns a DataFrame. Report jobs first build the rolling daily table from
-the stored history and write it to the shared checkpoint folder, so the
-summary and every report read one materialised copy instead of repeating the
-history join.
+and returns a DataFrame. Report jobs first build the rolling daily table of the
+instruments they cover from the stored history and write it to the shared
+checkpoint folder, so the summary and the report read one materialised copy
+instead of repeating the history join.
 """
 
 from __future__ import annotations
@@ -16,25 +16,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, elapsed, instant
+from pricepanel.functions.expressions import DEFAULT_DROP_THRESHOLD, DEFAULT_PRICE_TARGET, elapsed, instant
 from pricepanel.operators import markets, monitoring, reports, scopes, series, summary
-from pricepanel.schemas import SUMMARY_COLUMNS
+from pricepanel.schemas import KEY, SUMMARY_COLUMNS
 from pricepanel.plans import dashboards as dashboards_plan
 from pricepanel.plans import refresh
-from pricepanel.session import checkpoint_root, ensure_utc, fresh_work_dir
+from pricepanel.session import broadcast_if_small, checkpoint_root, ensure_utc, fresh_work_dir
 from pricepanel.sources import json_io, landing
 from pricepanel.sources.tables import TableStore
 
 
 class FeedTables:
-    """The feed's tables in one folder, plus the derived daily and summary."""
+    """The feed's tables in one folder, plus the derived daily and summary.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With a ``store``, daily and summary are those that its refreshes maintain;
+    nothing is rebuilt from history.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self._daily: DataFrame | None = None
-        self._summary: DataFrame | None = None
+        self._stored = store is not None
+        self._daily: DataFrame | None = store.read_daily() if store else None
+        self._summary: DataFrame | None = store.read_summary() if store else None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.data_dir, f"{name}.parquet"))
@@ -64,12 +69,24 @@ class FeedTables:
             self._summary = summary.daily_summary(self.daily()).checkpoint()
         return self._summary
 
-    def portfolio(self, watchlist_id=None) -> scopes.Scope:
+    def _of(self, part: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Summary and daily rows of the instruments whose quotes are ``part``."""
+        if self._stored:
+            return self.summary(), self.daily()
+        checkpoint_root(self.spark)
+        daily = series.backfill_daily(self.history(), part=part).checkpoint()
+        return summary.daily_summary(daily, series.newest_price_time(self.history())), daily
+
+    def portfolio(self, watchlist_id: int | None = None) -> scopes.Scope:
+        """The instruments of a watchlist (default: that of the first portfolio dashboard)."""
         w = scopes.default_watchlist(self.dashboards()) if watchlist_id is None else watchlist_id
-        return scopes.portfolio_scope(self.summary(), self.daily(), self.entries(), w)
+        pairs = broadcast_if_small(scopes.watchlist_pairs(self.entries(), w))
+        snap, daily = self._of(self.history().join(pairs, KEY, "left_semi"))
+        return scopes.portfolio_scope(snap, daily, self.entries(), w)
 
     def exchange(self, exchange: str = scopes.DEFAULT_EXCHANGE) -> scopes.Scope:
-        return scopes.exchange_scope(self.summary(), self.daily(), exchange)
+        snap, daily = self._of(self.history().where(F.col("exchange_id") == exchange))
+        return scopes.exchange_scope(snap, daily, exchange)
 
 
 # ------------------------------------------------------------ daily and summary
@@ -165,122 +182,122 @@ def exchange_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ portfolio reports
 
 
-def drop_alerts_portfolio(spark, data_dir):
-    """Drop alerts (hourly or daily change at or below -5%) of the first portfolio dashboard's watchlist."""
-    return reports.drop_alerts(FeedTables(spark, data_dir).portfolio())
+def drop_alerts_portfolio(spark, data_dir, watchlist_id: int | None = None, threshold: float = DEFAULT_DROP_THRESHOLD):
+    """Drop alerts (hourly or daily change at or below the threshold) of a watchlist."""
+    return reports.drop_alerts(FeedTables(spark, data_dir).portfolio(watchlist_id), threshold)
 
 
-def above_target_portfolio(spark, data_dir):
-    """Instruments priced above the 30000 target, highest first of the first portfolio dashboard's watchlist."""
-    return reports.above_target(FeedTables(spark, data_dir).portfolio())
+def above_target_portfolio(spark, data_dir, watchlist_id: int | None = None, target: float = DEFAULT_PRICE_TARGET):
+    """Instruments priced above the target, highest first of a watchlist."""
+    return reports.above_target(FeedTables(spark, data_dir).portfolio(watchlist_id), target)
 
 
-def worst_loss_moment_portfolio(spark, data_dir):
-    """The worst daily loser(s) with the time of their low of the first portfolio dashboard's watchlist."""
-    return reports.worst_loss_moment(FeedTables(spark, data_dir).portfolio())
+def worst_loss_moment_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """The worst daily loser(s) with the time of their low of a watchlist."""
+    return reports.worst_loss_moment(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def avg_change_at_worst_portfolio(spark, data_dir):
-    """Mean hourly change at the worst loser's low of the first portfolio dashboard's watchlist."""
-    return reports.avg_change_at_worst(FeedTables(spark, data_dir).portfolio())
+def avg_change_at_worst_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """Mean hourly change at the worst loser's low of a watchlist."""
+    return reports.avg_change_at_worst(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def most_volatile_portfolio(spark, data_dir):
-    """The largest low-to-high swing(s) of the first portfolio dashboard's watchlist."""
-    return reports.most_volatile(FeedTables(spark, data_dir).portfolio())
+def most_volatile_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """The largest low-to-high swing(s) of a watchlist."""
+    return reports.most_volatile(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def current_values_portfolio(spark, data_dir):
-    """Label and current price of every instrument, highest first of the first portfolio dashboard's watchlist."""
-    return reports.current_values(FeedTables(spark, data_dir).portfolio())
+def current_values_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """Label and current price of every instrument, highest first of a watchlist."""
+    return reports.current_values(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def top_gainer_portfolio(spark, data_dir):
-    """The highest daily change(s) of the first portfolio dashboard's watchlist."""
-    return reports.top_gainer(FeedTables(spark, data_dir).portfolio())
+def top_gainer_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """The highest daily change(s) of a watchlist."""
+    return reports.top_gainer(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def top_gainer_series_portfolio(spark, data_dir):
-    """Retained price series of the top gainer(s) of the first portfolio dashboard's watchlist."""
-    return reports.top_gainer_series(FeedTables(spark, data_dir).portfolio())
+def top_gainer_series_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """Retained price series of the top gainer(s) of a watchlist."""
+    return reports.top_gainer_series(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def top_loser_portfolio(spark, data_dir):
-    """The lowest daily change(s) of the first portfolio dashboard's watchlist."""
-    return reports.top_loser(FeedTables(spark, data_dir).portfolio())
+def top_loser_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """The lowest daily change(s) of a watchlist."""
+    return reports.top_loser(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def top_loser_series_portfolio(spark, data_dir):
-    """Retained price series of the top loser(s) of the first portfolio dashboard's watchlist."""
-    return reports.top_loser_series(FeedTables(spark, data_dir).portfolio())
+def top_loser_series_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """Retained price series of the top loser(s) of a watchlist."""
+    return reports.top_loser_series(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
-def total_value_series_portfolio(spark, data_dir):
-    """Unweighted sum of prices per snapshot of the first portfolio dashboard's watchlist."""
-    return reports.total_value_series(FeedTables(spark, data_dir).portfolio())
+def total_value_series_portfolio(spark, data_dir, watchlist_id: int | None = None):
+    """Unweighted sum of prices per snapshot of a watchlist."""
+    return reports.total_value_series(FeedTables(spark, data_dir).portfolio(watchlist_id))
 
 
 # ------------------------------------------------------------ exchange reports
 
 
-def drop_alerts_exchange(spark, data_dir):
-    """Drop alerts (hourly or daily change at or below -5%) on the KESTREL exchange."""
-    return reports.drop_alerts(FeedTables(spark, data_dir).exchange())
+def drop_alerts_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE, threshold: float = DEFAULT_DROP_THRESHOLD):
+    """Drop alerts (hourly or daily change at or below the threshold) on an exchange."""
+    return reports.drop_alerts(FeedTables(spark, data_dir).exchange(exchange), threshold)
 
 
-def above_target_exchange(spark, data_dir):
-    """Instruments priced above the 30000 target, highest first on the KESTREL exchange."""
-    return reports.above_target(FeedTables(spark, data_dir).exchange())
+def above_target_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE, target: float = DEFAULT_PRICE_TARGET):
+    """Instruments priced above the target, highest first on an exchange."""
+    return reports.above_target(FeedTables(spark, data_dir).exchange(exchange), target)
 
 
-def worst_loss_moment_exchange(spark, data_dir):
-    """The worst daily loser(s) with the time of their low on the KESTREL exchange."""
-    return reports.worst_loss_moment(FeedTables(spark, data_dir).exchange())
+def worst_loss_moment_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """The worst daily loser(s) with the time of their low on an exchange."""
+    return reports.worst_loss_moment(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def avg_change_at_worst_exchange(spark, data_dir):
-    """Mean hourly change at the worst loser's low on the KESTREL exchange."""
-    return reports.avg_change_at_worst(FeedTables(spark, data_dir).exchange())
+def avg_change_at_worst_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """Mean hourly change at the worst loser's low on an exchange."""
+    return reports.avg_change_at_worst(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def most_volatile_exchange(spark, data_dir):
-    """The largest low-to-high swing(s) on the KESTREL exchange."""
-    return reports.most_volatile(FeedTables(spark, data_dir).exchange())
+def most_volatile_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """The largest low-to-high swing(s) on an exchange."""
+    return reports.most_volatile(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def current_values_exchange(spark, data_dir):
-    """Label and current price of every instrument, highest first on the KESTREL exchange."""
-    return reports.current_values(FeedTables(spark, data_dir).exchange())
+def current_values_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """Label and current price of every instrument, highest first on an exchange."""
+    return reports.current_values(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def top_gainer_exchange(spark, data_dir):
-    """The highest daily change(s) on the KESTREL exchange."""
-    return reports.top_gainer(FeedTables(spark, data_dir).exchange())
+def top_gainer_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """The highest daily change(s) on an exchange."""
+    return reports.top_gainer(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def top_gainer_series_exchange(spark, data_dir):
-    """Retained price series of the top gainer(s) on the KESTREL exchange."""
-    return reports.top_gainer_series(FeedTables(spark, data_dir).exchange())
+def top_gainer_series_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """Retained price series of the top gainer(s) on an exchange."""
+    return reports.top_gainer_series(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def top_loser_exchange(spark, data_dir):
-    """The lowest daily change(s) on the KESTREL exchange."""
-    return reports.top_loser(FeedTables(spark, data_dir).exchange())
+def top_loser_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """The lowest daily change(s) on an exchange."""
+    return reports.top_loser(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def top_loser_series_exchange(spark, data_dir):
-    """Retained price series of the top loser(s) on the KESTREL exchange."""
-    return reports.top_loser_series(FeedTables(spark, data_dir).exchange())
+def top_loser_series_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """Retained price series of the top loser(s) on an exchange."""
+    return reports.top_loser_series(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def total_value_series_exchange(spark, data_dir):
-    """Unweighted sum of prices per snapshot on the KESTREL exchange."""
-    return reports.total_value_series(FeedTables(spark, data_dir).exchange())
+def total_value_series_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE):
+    """Unweighted sum of prices per snapshot on an exchange."""
+    return reports.total_value_series(FeedTables(spark, data_dir).exchange(exchange))
 
 
-def asset_lookup_exchange(spark, data_dir):
-    """Summary row(s) of the least asset code on the KESTREL exchange."""
-    return reports.asset_lookup(FeedTables(spark, data_dir).exchange())
+def asset_lookup_exchange(spark, data_dir, exchange: str = scopes.DEFAULT_EXCHANGE, asset: str | None = None):
+    """Summary row(s) of one asset (default: the least code) on an exchange."""
+    return reports.asset_lookup(FeedTables(spark, data_dir).exchange(exchange), asset)
 
 
 # ------------------------------------------------------------ fan-out reports
@@ -566,7 +583,8 @@ def stored_dashboards(spark, data_dir):
     store = new_store(spark, "dashboards")
     refresh.initial_load(store, t.history())
     refresh.refresh_cycle(store, t.landing())
-    return dashboards_plan.dashboard_figures(store.read_summary(), store.read_daily(), t.entries(), t.dashboards())
+    stored = FeedTables(spark, data_dir, store)
+    return dashboards_plan.dashboard_figures(stored.summary(), stored.daily(), stored.entries(), stored.dashboards())
 
 
 def write_snapshot_json(spark, data_dir):

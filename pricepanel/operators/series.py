@@ -156,6 +156,7 @@ def backfill_daily(
     lookback: timedelta = HOURLY_LOOKBACK,
     keep: timedelta = DAILY_RETENTION,
     newest: datetime | None = None,
+    part: DataFrame | None = None,
 ) -> DataFrame:
     """The rolling daily table from stored history in one pass.
 
@@ -163,15 +164,27 @@ def backfill_daily(
     before expiry, and only rows with ``price_time >= newest - keep`` remain.
     The baseline map of every snapshot time is resolved once and materialised
     (one row per snapshot); the newest stamp is read from that small copy, so
-    the history's time column is scanned once.
+    the history's time column is scanned once. ``part`` may hold the quotes of
+    some instruments: only their daily rows are built, against the baselines and
+    the newest stamp of the whole table.
     """
+    part = quotes if part is None else part
     checkpoint_root(quotes.sparkSession)
     bmap = baseline_times(quotes, lookback).select("snapshot_at", "baseline_at").checkpoint()
     if newest is None:
         newest = newest_time(bmap, "snapshot_at")
     if newest is None:
         return daily_pairs(quotes.limit(0), lookback)
-    return daily_pairs(quotes, lookback, since=retention_cutoff(newest, keep), until=newest, baselines=bmap)
+    return daily_pairs(part, lookback, since=retention_cutoff(newest, keep), until=newest, baselines=bmap)
+
+
+def newest_price_time(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> datetime | None:
+    """The newest price time of the daily table: the newest snapshot, unless none
+    of its instruments has a baseline. Normally two snapshots are read."""
+    newest = newest_time(quotes)
+    if newest is None or not hourly_change(quotes, lookback, newest).isEmpty():
+        return newest
+    return newest_time(backfill_daily(quotes, lookback, newest=newest), "price_time")
 
 
 def hourly_change(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK, at: datetime | None = None) -> DataFrame:
@@ -271,6 +284,7 @@ __all__ = [
     "earlier_times",
     "hourly_change",
     "latest_snapshot",
+    "newest_price_time",
     "newest_time",
     "retain_window",
     "retention_cutoff",

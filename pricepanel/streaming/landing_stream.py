@@ -118,15 +118,17 @@ def stream_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Continuously land arriving files into history (every 10 minutes by
-    default; ``{"availableNow": True}`` processes what is there and stops)."""
+    default; ``{"availableNow": True}`` processes what is there and stops).
+    With ``archive_dir``, stored files are moved there."""
     setup_stream_tables(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rebuild_history(store, stage_batch(store, batch, batch_id))
 
-    stream = landing_stream(store.spark, landing_root, max_files_per_trigger)
+    stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
@@ -138,6 +140,7 @@ def stream_refresh(
     max_files_per_trigger: int | None = None,
     lookback: timedelta = HOURLY_LOOKBACK,
     keep: timedelta = DAILY_RETENTION,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep history, latest, daily and summary current from the file stream.
     Late or several snapshots in one batch recompute exactly the daily
@@ -151,7 +154,7 @@ def stream_refresh(
             refresh.update_daily(store, stamps, lookback, keep)
             refresh.rebuild_summary(store)
 
-    stream = landing_stream(store.spark, landing_root, max_files_per_trigger)
+    stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
