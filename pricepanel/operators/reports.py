@@ -197,10 +197,25 @@ def worst_loss_moment_by(gs: GroupedScope) -> DataFrame:
 
 def avg_change_at_worst_by(gs: GroupedScope, daily: DataFrame) -> DataFrame:
     """One row per group: mean hourly change of the group's daily rows at the
-    earliest low time of its worst losers (NULL when there is none)."""
+    earliest low time of its worst losers (NULL when there is none).
+
+    An exchange's changes are summed once per snapshot, however many groups
+    cover it; only the sums are handed to its groups.
+    """
     moments = worst_loss_moment_by(gs).groupBy(*gs.group).agg(F.min("low_time").alias("at"))
-    at_moment = gs.daily_at(daily.select(*KEY, "price_time", "change_1h"), moments)
-    means = at_moment.groupBy(*gs.group).agg(F.avg(F.col("change_1h").cast("double")).alias("avg_change_1h"))
+    changes = daily.where("change_1h is not null").select(
+        *KEY, F.col("price_time").alias("at"), F.col("change_1h").cast("double").alias("_sum"), F.lit(1).alias("_n")
+    )
+    parts = []
+    if gs.exchanges is not None:
+        totals = changes.groupBy("exchange_id", "at").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        parts.append(gs.exchanges.join(moments, gs.group).join(totals, ["exchange_id", "at"]))
+    if gs.pairs is not None:
+        parts.append(gs.pairs.join(moments, gs.group).join(changes, [*KEY, "at"]))
+    scoped = parts[0].select(*gs.group, "_sum", "_n")
+    for part in parts[1:]:
+        scoped = scoped.unionByName(part.select(*gs.group, "_sum", "_n"))
+    means = scoped.groupBy(*gs.group).agg((F.sum("_sum") / F.sum("_n")).alias("avg_change_1h"))
     return gs.groups.join(means, gs.group, "left")
 
 

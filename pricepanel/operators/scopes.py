@@ -79,8 +79,8 @@ class GroupedScope:
 
     ``summary`` holds the scoped summary rows with the group columns (and any
     per-group settings). Daily rows are scoped through ``pairs`` (group plus
-    instrument) or ``exchanges`` (group plus exchange id), joined on demand so
-    that reports can pre-aggregate or pre-filter the daily table first.
+    instrument) or ``exchanges`` (group plus exchange id), joined by the reports
+    after they pre-aggregate the daily table.
     ``groups`` lists every group, including those with an empty scope.
     """
 
@@ -90,36 +90,6 @@ class GroupedScope:
     pairs: DataFrame | None = None
     exchanges: DataFrame | None = None
 
-    def daily_for(self, daily: DataFrame) -> DataFrame:
-        """Daily-shaped rows (any columns including the key) tagged with groups."""
-        parts = []
-        if self.pairs is not None:
-            parts.append(self.pairs.join(daily, KEY))
-        if self.exchanges is not None:
-            parts.append(self.exchanges.join(daily, "exchange_id"))
-        return _union(parts)
-
-    def daily_at(self, daily: DataFrame, moments: DataFrame) -> DataFrame:
-        """Scoped daily rows at one moment per group.
-
-        ``moments`` holds the group columns and ``at``. The join key includes
-        the moment, so only the matching snapshot's rows are touched.
-        """
-        timed = daily.withColumnRenamed("price_time", "at")
-        parts = []
-        if self.pairs is not None:
-            parts.append(self.pairs.join(moments, self.group).join(timed, KEY + ["at"]))
-        if self.exchanges is not None:
-            parts.append(self.exchanges.join(moments, self.group).join(timed, ["exchange_id", "at"]))
-        return _union(parts)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def watchlist_scopes(summary: DataFrame, entries: DataFrame) -> GroupedScope:
     """One portfolio scope per distinct watchlist of the entries table."""
