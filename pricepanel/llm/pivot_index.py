@@ -6,6 +6,10 @@ at least two of them. Every pivot has an inverted list of the vectors near it; a
 pair is compared in the list of the first pivot that both share, and linked if
 its exact cosine is high enough. Long lists are cut into blocks that are compared
 pair by pair of blocks, so no task holds a whole list.
+
+Pivots keep a distance from each other. Otherwise a large group of similar
+vectors would hold many pivots that are nearly the same, each member would see
+others of them first, and pairs within the group would share too few.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ SIMILARITY = 0.9
 NEAREST = 6  # pivots that describe a vector
 SHARED = 2  # of them, at least, that a candidate pair has in common
 MOST_PIVOTS = 4096
+CLOSEST_PIVOTS = 0.7  # cosine that two pivots stay below
 BLOCK_ROWS = 1_000
 
 
@@ -46,7 +51,8 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def choose_pivots(vectors: DataFrame, seed: int = 23) -> np.ndarray:
     """A sample of the vectors, one row each; about twice the root of their number, so that
-    lists and the search for the nearest pivots grow alike. At most ``MOST_PIVOTS``."""
+    lists and the search for the nearest pivots grow alike. At most ``MOST_PIVOTS``, without
+    those that are close to another one."""
     usable = vectors.where(F.size("embedding") > 0)
     widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if widths is None:
@@ -54,7 +60,17 @@ def choose_pivots(vectors: DataFrame, seed: int = 23) -> np.ndarray:
     n = min(MOST_PIVOTS, max(16, int(2 * widths["count"] ** 0.5)))
     sample = usable.where(F.size("embedding") == widths["width"]).orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(n)
     table = pa.table({"e": pa.array([r["embedding"] for r in sample.select("embedding").collect()], pa.list_(pa.float64()))})
-    return unit_vectors(table["e"].combine_chunks(), widths["width"])[1]
+    return _spread_out(unit_vectors(table["e"].combine_chunks(), widths["width"])[1])
+
+
+def _spread_out(units: np.ndarray) -> np.ndarray:
+    """The rows whose cosine with every row kept before them is below ``CLOSEST_PIVOTS``."""
+    kept, n = np.zeros_like(units), 0
+    for unit in units:
+        if (kept[:n] @ unit < CLOSEST_PIVOTS).all():
+            kept[n] = unit
+            n += 1
+    return kept[:n]
 
 
 def _labels(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -97,6 +113,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, nearest: in
     """
     pivots = choose_pivots(vectors)
     width = pivots.shape[1]
+    shared = min(shared, len(pivots))  # a single group may have a single pivot
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

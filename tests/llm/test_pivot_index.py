@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from pricepanel.llm import pivot_index
 from pricepanel.llm.components import connected_components
@@ -28,6 +29,20 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("cosine, others", [(0.95, 4000), (0.87, 4000), (0.95, 0)])
+def test_large_group(spark, cosine, others):
+    """Pairs within a large group of similar, not equal, vectors are found as well."""
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    noise = np.linalg.norm(centre) * ((1 / cosine - 1) / 64) ** 0.5
+    data = np.vstack([centre + rng.normal(scale=noise, size=(2000, 64)), rng.normal(size=(others, 64))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    units = data / np.linalg.norm(data, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum() - len(data)
+    links = pivot_index.near_vectors(vectors).agg({"n_links": "sum"}).first()[0]
+    assert 0.95 * expected <= links <= expected
+
+
 def test_links(spark, monkeypatch):
     monkeypatch.setattr(pivot_index, "BLOCK_ROWS", 60)  # long lists in many blocks
     rng = np.random.default_rng(8)
