@@ -1,12 +1,13 @@
 """Delete runs of lines that appeared before, found by winnowing over line hashes.
 
 A window is the shortest run of whole lines with ``RUN_WORDS`` words from some
-line on. Its fingerprint is the smallest hash among its lines; neighbouring
+line on, or up to some line. Its fingerprint is the smallest hash among its lines; neighbouring
 windows mostly agree on it, so a document has few. Any repeated run of that many
 words holds a whole window, and with it the window's fingerprint: no such run
 can be missed. Fingerprints found in one place only are dropped at once. Around
 the others, windows are matched with their first occurrence; matched windows
-that touch extend each other to the full repeated run.
+extend each other to the full repeated run: those that begin at its lines reach
+forward, and the one that ends with its last line covers what they leave.
 """
 
 from __future__ import annotations
@@ -29,17 +30,20 @@ def line_windows(text: str | None, run_words: int) -> Iterator[tuple[int, int, i
     lines = (text or "").encode().split(b"\n")
     words = [len(line.split()) for line in lines]
     hashes = [xxhash.xxh64_intdigest(line) >> 1 for line in lines]
-    last, held = -1, 0
-    for first in range(len(lines)):
-        while held < run_words and last + 1 < len(lines):
-            last += 1
-            held += words[last]
-        if held < run_words:
-            return
-        if words[first]:  # a window that begins with a blank line adds nothing to the next
-            least, line = min((h, -i) for i, h in enumerate(hashes[first : last + 1], first) if words[i])
-            yield least, -line, xxhash.xxh64_intdigest(b"\n".join(lines[first : last + 1])) >> 1, first, last
-        held -= words[first]
+    start, after = -1, 0  # the last line from which there are enough words, and the words after it
+    for last in range(len(lines)):
+        if not words[last]:  # a window that begins or ends with a blank line adds nothing to the others
+            continue
+        before = start
+        after += words[last]
+        while after >= run_words:
+            start += 1
+            after -= words[start]
+        # Lines passed just now have their shortest window end here; the last of them is also the shortest up to here.
+        for first in range(min(before + 1, start), start + 1) if start >= 0 else ():
+            if words[first]:
+                least, line = min((h, -i) for i, h in enumerate(hashes[first : last + 1], first) if words[i])
+                yield least, -line, xxhash.xxh64_intdigest(b"\n".join(lines[first : last + 1])) >> 1, first, last
 
 
 def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:

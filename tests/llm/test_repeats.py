@@ -79,6 +79,36 @@ def test_levels(parts, batch):
     assert found.tolist() == expected
 
 
+def repeated_lines(texts: list[str]) -> list[list[int]]:
+    """The lines of every text, but blank ones, in a run of 50 words or more that begins further up or in an earlier text."""
+    seen: set[tuple[str, ...]] = set()
+    out = []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone |= set(range(i, j))
+                    seen.add(run)
+        out.append([i for i in sorted(gone) if lines[i].strip()])
+    return out
+
+
+def test_lines_of_unequal_length(spark):
+    rng = random.Random(6)
+    pool = [prose(rng, n) for n in (60, 10, 1, 3, 25, 49, 50, 7, 2, 18, 33)] + ["", " "]
+    runs = [[rng.choice(pool) for _ in range(rng.randrange(2, 9))] for _ in range(12)]
+    texts = ["\n".join(pool[:2]), "\n".join([prose(rng, 5), *pool[:2], prose(rng, 5)]), "\n".join(pool[:2])]
+    texts += ["\n".join([prose(rng, 4), *rng.choice(runs), prose(rng, 30), *rng.choice(runs)]) for _ in range(60)]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    for i, (text, gone) in enumerate(zip(texts, repeated_lines(texts))):
+        kept = [line for n, line in enumerate(text.split("\n")) if n not in gone and line.strip()]
+        assert [line for line in left.get(i, "").split("\n") if line.strip()] == kept, i
+    assert 2 not in left
+
+
 def test_lines(spark):
     rng = random.Random(1)
     run = "\n".join(prose(rng, 20) for _ in range(4))
