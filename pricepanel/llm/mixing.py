@@ -64,13 +64,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
         sizes.withColumn("weight", weight)
         .withColumn("_limit", limit.cast("double"))
         .withColumn("_room", F.col("_limit") / F.col("weight"))
+        .withColumn("_place", F.row_number().over(by_room))
         .withColumn("_budget", F.sum("source_size").over(whole) * F.lit(float(share)))
         .withColumn("_held", F.sum("_limit").over(up_to) - F.col("_limit"))
         .withColumn("_open", F.sum("weight").over(whole) - F.sum("weight").over(up_to) + F.col("weight"))
         .withColumn("_level", (F.col("_budget") - F.col("_held")) / F.col("_open"))
     )
-    # The first source whose room reaches the level sets it for all that follow.
-    level = F.min(F.when(F.col("_room") >= F.col("_level"), F.struct("_room", "_level"))).over(whole)["_level"]
+    # The first source whose room reaches the level sets it for all that follow, also for those with equal room.
+    level = F.min(F.when(F.col("_room") >= F.col("_level"), F.struct("_place", "_level"))).over(whole)["_level"]
     return filled.withColumn("_final", level).select(
         "source", "source_size", "weight",
         F.least("_limit", F.coalesce(F.col("weight") * F.col("_final"), F.col("_limit"))).alias("target"),

@@ -57,6 +57,18 @@ def test_plan(spark):
     assert mixed.count() == sum(r["copies"] for r in rows)
 
 
+@pytest.mark.parametrize("sizes", [(900, 100, 900, 900), (500, 200), (300, 300, 300, 300, 300, 300), (50, 20, 10, 4000)])
+def test_equal_sources(spark, sizes):
+    """Sources with equal size for their weight get equal shares, and the mix is filled."""
+    named = {f"s{i}": n for i, n in enumerate(sizes)}
+    table = spark.createDataFrame(list(named.items()), "source string, source_size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(table, mixing.WEIGHTS, 1.0, 3).collect()}
+    assert found == pytest.approx(shared_targets(named))
+    docs = documents(spark, ["a b c d e f g h i j"] * (sum(sizes) // 10), [s for s, n in named.items() for _ in range(n // 10)])
+    taken = mixing.mix_plan(docs).agg({"taken": "sum"}).first()[0]
+    assert sum(sizes) - 10 <= taken <= sum(sizes)
+
+
 def test_nothing_to_mix(spark):
     docs = documents(spark, ["a b"])
     assert mixing.mix_plan(docs.limit(0)).count() == 0
