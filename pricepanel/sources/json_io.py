@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.schemas import MARKET
-from pricepanel.sources.landing import parse_bodies
+from pricepanel.sources.landing import parse_bodies, typed_markets
 
 # Text format of times inside exported documents: ISO, microseconds, no zone (UTC).
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -48,7 +48,7 @@ def scan_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
     declared types, one row per file (only its first document counts), and the
     file's path below the folder. A broken file gives nulls."""
     parsed = parse_bodies(read_landing_folder(spark, path))
-    return parsed.select("envelope.markets", "envelope.next", "file_path")
+    return parsed.select(typed_markets(F.col("markets")).alias("markets"), F.col("next_cursor").alias("next"), "file_path")
 
 
 def name_after_stamps(spark: SparkSession, path: str) -> None:

@@ -47,60 +47,64 @@ def _is_text(value: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
 
 
+def _with_fields(element: Column) -> Column:
+    """A market of any JSON type beside its fields, read with the declared types."""
+    return F.struct(element.alias("raw"), F.from_json(F.to_json(element), MARKET, JSON_OPTIONS).alias("typed"))
+
+
 def _market(element: Column) -> Column:
-    """An array element with the declared types.
+    """The market that ``_with_fields`` read.
 
     JSON null stays null. Fields of another JSON type are null, and an element
     that is no object is a market without any field, so it still counts as a row.
     """
-    typed = F.from_json(F.to_json(element), MARKET, JSON_OPTIONS)
+    raw, typed = element["raw"], element["typed"]
     # The reader would turn numbers into text and text fields' numbers into dates.
     fields = [
-        (typed[f.name] if isinstance(f.dataType, T.FloatType) else F.when(_is_text(element, f"$.{f.name}"), typed[f.name]))
+        (typed[f.name] if isinstance(f.dataType, T.FloatType) else F.when(_is_text(raw, f"$.{f.name}"), typed[f.name]))
         .alias(f.name)
         for f in MARKET.fields
     ]
-    return F.when(element.isNotNull() & (F.schema_of_variant(element) != "VOID"), F.struct(*fields))
+    return F.when(~_is_null(raw), F.struct(*fields))
+
+
+def _is_null(element: Column) -> Column:
+    return element.isNull() | (F.schema_of_variant(element) == "VOID")
 
 
-def envelope_of(body: Column) -> Column:
-    """The envelope that a body's first document holds, with the declared types."""
-    raw = F.from_json(body, "markets array<variant>, next variant", JSON_OPTIONS)
-    cursor = F.when(_is_text(raw["next"], "$"), F.try_variant_get(raw["next"], "$", "string"))
-    return F.struct(F.transform(raw["markets"], _market).alias("markets"), cursor.alias("next"))
+def typed_markets(markets: Column) -> Column:
+    """An array of markets with the declared types. To get rows, explode first:
+    ``flatten_bodies`` is several times faster."""
+    return F.transform(F.transform(markets, _with_fields), _market)
 
 
 def parse_bodies(landing: DataFrame, body: str = "body", path: str = "file_path") -> DataFrame:
-    """Landing rows with ``snapshot_at``, ``parsed`` and the parsed ``envelope``.
+    """Landing rows with ``snapshot_at``, ``parsed``, and the ``markets`` (of any
+    JSON type) and ``next_cursor`` of the first document.
 
-    A body whose first document is incomplete parses to no envelope.
+    A body whose first document is incomplete has neither.
     """
-    b = F.col(body)
-    parsed = first_document_complete(b)
-    return landing.select(
-        "*",
-        stamp_from_path(F.col(path)).alias("snapshot_at"),
-        parsed.alias("parsed"),
-        F.when(parsed, envelope_of(b)).alias("envelope"),
+    parsed = first_document_complete(F.col(body))
+    raw = F.from_json(F.when(parsed, F.col(body)), "markets array<variant>, next variant", JSON_OPTIONS)
+    rows = landing.select("*", stamp_from_path(F.col(path)).alias("snapshot_at"), parsed.alias("parsed"), raw.alias("_document"))
+    cursor = F.col("_document.next")
+    return rows.select(
+        *[c for c in rows.columns if c not in ("_document", "markets", "next_cursor")],
+        F.col("_document.markets").alias("markets"),
+        F.when(_is_text(cursor, "$"), F.try_variant_get(cursor, "$", "string")).alias("next_cursor"),
     )
 
 
 def parse_envelopes(landing: DataFrame) -> DataFrame:
     """One row per landing file: what its first document holds."""
-    p = parse_bodies(landing)
-    markets = F.col("envelope.markets")
-    counted = F.when(F.col("parsed"), F.when(markets.isNull(), F.lit(0)).otherwise(F.size(markets)))
-    nulls = F.when(
-        F.col("parsed"),
-        F.when(markets.isNull(), F.lit(0)).otherwise(F.size(F.filter(markets, lambda m: m.isNull()))),
-    )
-    return p.select(
+    markets = F.coalesce("markets", F.array().cast("array<variant>"))
+    return parse_bodies(landing).select(
         "file_path",
         "snapshot_at",
         "parsed",
-        counted.cast("bigint").alias("n_markets"),
-        nulls.cast("bigint").alias("n_null_markets"),
-        F.col("envelope.next").alias("next_cursor"),
+        F.when(F.col("parsed"), F.size(markets)).cast("bigint").alias("n_markets"),
+        F.when(F.col("parsed"), F.size(F.filter(markets, _is_null))).cast("bigint").alias("n_null_markets"),
+        "next_cursor",
         has_trailing_content(F.col("body")).alias("trailing_content"),
     )
 
@@ -115,34 +119,38 @@ def quarantine_bad_documents(landing: DataFrame) -> DataFrame:
     return landing.select("file_path", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def flatten_envelopes(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per market element of every parsed envelope, stamped with the
+def _quotes(markets: DataFrame, keep: list[str]) -> DataFrame:
+    """History rows of markets ``m`` at their ``snapshot_at``."""
+    fields = [F.col(f"m.{c}").alias(c) for c in QUOTE_COLUMNS if c != "ingested_at"]
+    return markets.select(*keep, *fields, F.col("snapshot_at").alias("ingested_at"))
+
+
+def flatten_bodies(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per market element of every parsed body, stamped with the
     snapshot time; a null element gives a row of NULL market fields."""
     keep = keep or []
-    exploded = parsed.select(*keep, "snapshot_at", F.explode(F.col("envelope.markets")).alias("m"))
-    fields = [c for c in QUOTE_COLUMNS if c != "ingested_at"]
-    return exploded.select(
-        *keep, *[F.col(f"m.{c}").alias(c) for c in fields], F.col("snapshot_at").alias("ingested_at")
-    )
+    # A plain explode would read each body twice more, to filter out empty arrays.
+    elements = parsed.select(*keep, "snapshot_at", F.posexplode_outer("markets").alias("_at", "m")).where("_at is not null")
+    # Each element is read once here, however many of its fields are used below.
+    elements = elements.select(*keep, "snapshot_at", _with_fields(F.col("m")).alias("m"))
+    return _quotes(elements.select(*keep, "snapshot_at", _market(F.col("m")).alias("m")), keep)
 
 
 def flatten_snapshot_quotes(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Quote rows of every landing file, in the history schema. No filtering,
     validation or deduplication: a page delivered twice gives its rows twice.
     ``keep`` carries landing columns (such as ``file_path``) along."""
-    return flatten_envelopes(parse_bodies(landing), keep)
+    return flatten_bodies(parse_bodies(landing), keep)
 
 
 def ingest_snapshot(envelopes: DataFrame, at=None) -> DataFrame:
-    """Quote rows of envelopes already parsed into ``markets`` (one snapshot),
-    every row stamped with the same time ``at`` (a datetime literal, so the
-    stamp does not change between actions). Without ``at`` the rows keep the
+    """Quote rows of envelopes whose ``markets`` have the declared types (one
+    snapshot), every row stamped with the same time ``at`` (a datetime literal, so
+    the stamp does not change between actions). Without ``at`` the rows keep the
     stamp of their landing path, which parsing put in ``snapshot_at``."""
     if at is not None:
         envelopes = envelopes.withColumn("snapshot_at", F.lit(at).cast("timestamp"))
-    if "envelope" not in envelopes.columns:
-        envelopes = envelopes.withColumn("envelope", F.struct("markets", "next"))
-    return flatten_envelopes(envelopes)
+    return _quotes(envelopes.select("snapshot_at", F.explode("markets").alias("m")), [])
 
 
 def violated_fields() -> Column:

@@ -84,7 +84,7 @@ def landing_stream(
 def stage_batch(store: TableStore, files: DataFrame, batch_id: int) -> list:
     """Stage one micro-batch idempotently; returns the snapshot stamps it touched."""
     parsed = landing_src.parse_bodies(files).checkpoint()
-    rows = landing_src.flatten_envelopes(parsed, keep=["file_path"])
+    rows = landing_src.flatten_bodies(parsed, keep=["file_path"])
     staged = rows.select("file_path", *QUOTE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
     counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
     ledger = (
