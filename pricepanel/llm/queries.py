@@ -6,20 +6,25 @@ Every job takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import (
     byte_bpe,
     line_dedup,
+    merkle_manifest,
     mixing,
     ngram_join,
     pivot_index,
+    projected_search,
     quality_classifier,
     quality_rules,
     repeat_index,
     token_files,
     warc,
+    whitening,
 )
 from pricepanel.session import fresh_work_dir
 
@@ -89,3 +94,33 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return repeat_index.remove_repeats(_table(spark, folder, "documents"), with_text=False)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return projected_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in terms of their main components, one row per component."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, after some texts were changed.
+
+    To show that changes come to light, the holders of a third of the documents
+    get their texts in lower case; where that makes a difference, the proof fails.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = docs.select(*fields, "text", merkle_manifest.field_digest(*fields, "text").alias("leaf"))
+    changed = merkle_manifest.field_digest(*fields, F.translate("text", ascii_uppercase, ascii_lowercase))
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    held = docs.withColumn("held", F.when(altered, changed).otherwise(F.col("leaf")))
+    return merkle_manifest.prove(held, tree="lang", key="doc_id", leaf="leaf", held="held", with_proof=False)
