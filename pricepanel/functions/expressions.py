@@ -38,6 +38,17 @@ def instant(ts: datetime) -> Column:
     return F.lit(ts.astimezone(timezone.utc))
 
 
+def to_epoch_micros(ts: datetime) -> int:
+    """Microseconds since 1970 of a time collected from Spark."""
+    return (ts.astimezone(timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def from_epoch_micros(micros: int) -> datetime:
+    """The time as PySpark hands it out: naive, in the local zone of this process."""
+    moment = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+    return moment.astimezone().replace(tzinfo=None)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -56,11 +67,6 @@ def minutes_between(later, earlier) -> Column:
     return (micros(later) - micros(earlier)).cast("double") / F.lit(60_000_000.0)
 
 
-def minus_interval(ts, d: timedelta) -> Column:
-    """``ts`` minus an exact elapsed duration (UTC, no calendar arithmetic)."""
-    return F.timestamp_micros(micros(ts) - F.lit(interval_micros(d)))
-
-
 def percent_change(new, old) -> Column:
     """``(new - old) * 100 / old`` in double; NULL when either is NULL or old is 0."""
     n = _col(new).cast("double")

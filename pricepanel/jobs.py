@@ -23,7 +23,7 @@ from pricepanel.plans import dashboards as dashboards_plan
 from pricepanel.plans import refresh
 from pricepanel.session import broadcast_if_small, checkpoint_root, ensure_utc, fresh_work_dir
 from pricepanel.sources import json_io, landing
-from pricepanel.sources.tables import TableStore
+from pricepanel.sources.tables import TABLES, TableStore
 
 
 class FeedTables:
@@ -96,7 +96,7 @@ def backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling daily table built from all stored history in one pass, written
     to the daily table and read back."""
     store = new_store(spark, "backfill")
-    store.replace_daily(series.backfill_daily(FeedTables(spark, data_dir).history()))
+    store.replace_all("daily", series.backfill_daily(FeedTables(spark, data_dir).history()))
     return store.read_daily()
 
 
@@ -107,19 +107,18 @@ def baseline_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows of the newest snapshot with their hourly change, appended to
-    a daily table (as its newest partition) and read back."""
+    a daily table (as its newest snapshot) and read back."""
     history = FeedTables(spark, data_dir).history()
     newest = series.newest_time(history)
     store = new_store(spark, "hourly")
-    store.write_daily(series.hourly_change(history, at=newest))
-    daily = store.read_daily()
-    return daily.where(F.col("price_time") == instant(newest)) if newest is not None else daily
+    store.replace("daily", series.hourly_change(history, at=newest))
+    return store.read("daily", times=[newest] if newest is not None else [])
 
 
 def bootstrap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed (create or replace) the daily table from every history row."""
     store = new_store(spark, "seed-daily")
-    store.replace_daily(series.bootstrap_daily(FeedTables(spark, data_dir).history()))
+    store.replace_all("daily", series.bootstrap_daily(FeedTables(spark, data_dir).history()))
     return store.read_daily()
 
 
@@ -131,12 +130,13 @@ def bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retain_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the daily table, then drop its partitions older than 24 hours
-    2 minutes before the newest snapshot; returns what the table keeps."""
+    """Seed the daily table, then expire its snapshots older than 24 hours
+    2 minutes before the newest one; returns what the table keeps."""
     history = FeedTables(spark, data_dir).history()
     store = new_store(spark, "retain")
-    store.replace_daily(series.bootstrap_daily(history))
-    store.expire_daily(series.retention_cutoff(series.newest_time(history)))
+    store.replace_all("daily", series.bootstrap_daily(history))
+    cutoff = series.retention_cutoff(series.newest_time(history))
+    store.remove("daily", [t for t in store.times("daily") if t < cutoff])
     return store.read_daily()
 
 
@@ -530,13 +530,7 @@ def setup_layers(spark, data_dir):
     table with its location and row count."""
     store = new_store(spark, "layers")
     refresh.initial_load(store, FeedTables(spark, data_dir).history())
-    counts = {
-        store.history: store.read_history().count(),
-        store.latest: store.read_latest().count(),
-        store.landing_log: store.read_landing_log().count(),
-        store.daily: store.read_daily().count(),
-        store.summary: store.read_summary().count(),
-    }
+    counts = {store.name(table): store.read(table).count() for table in TABLES}
     info = store.tables()
     n = spark.createDataFrame(list(counts.items()), "table string, n_rows bigint")
     return info.join(n, "table")
@@ -577,6 +571,25 @@ def refresh_replay(spark, data_dir):
     return refresh.refresh_replay(store, t.landing())
 
 
+def versioned_refresh(spark, data_dir):
+    """What every version holds that the refreshes published, one per landed
+    snapshot in arrival order, beginning with the stored history."""
+    t = FeedTables(spark, data_dir)
+    store = new_store(spark, "versions")
+    refresh.initial_load(store, t.history())
+    refresh.refresh_replay(store, t.landing())
+    return refresh.version_sizes(store)
+
+
+def purge_quotes(spark, data_dir, condition="price <= 0"):
+    """History without the quotes that meet a condition (default: prices that
+    aren't above zero), after the other tables were brought up to date."""
+    store = new_store(spark, "purge")
+    refresh.initial_load(store, FeedTables(spark, data_dir).history())
+    refresh.purge(store, F.expr(condition))
+    return store.read_history()
+
+
 def stored_dashboards(spark, data_dir):
     """Every dashboard's headline figures, read from the tables a refresh maintains."""
     t = FeedTables(spark, data_dir)

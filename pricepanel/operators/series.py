@@ -147,6 +147,22 @@ def daily_pairs(
     )
 
 
+def snapshot_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Daily rows of one snapshot, measured against an earlier one (or itself).
+
+    The two are joined on instrument alone: tables bucketed by it need no shuffle.
+    """
+    old = old.where(keys_present()).select(*KEY, F.col("price").alias("base_price"))
+    return new.where(keys_present()).join(old, KEY).select(
+        "exchange_id",
+        "base_asset",
+        "price",
+        "change_24h",
+        F.col("ingested_at").alias("price_time"),
+        percent_change("price", "base_price").cast("float").alias("change_1h"),
+    )
+
+
 def retention_cutoff(newest: datetime | None, keep: timedelta = DAILY_RETENTION) -> datetime | None:
     return None if newest is None else elapsed(newest, -keep)
 
@@ -193,7 +209,9 @@ def hourly_change(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK, at:
         at = newest_time(quotes)
     if at is None:
         return daily_pairs(quotes.limit(0), lookback)
-    return daily_pairs(quotes, lookback, since=at, until=at)
+    base = _between(quotes, "ingested_at", elapsed(at, -lookback), at).agg(F.min("ingested_at")).first()[0]
+    new = quotes.where(F.col("ingested_at") == instant(at))
+    return snapshot_changes(new, quotes.where(F.col("ingested_at") == instant(base or at)))
 
 
 def retain_window(daily: DataFrame, newest: datetime | None, keep: timedelta = DAILY_RETENTION) -> DataFrame:
@@ -288,5 +306,6 @@ __all__ = [
     "newest_time",
     "retain_window",
     "retention_cutoff",
+    "snapshot_changes",
     "snapshot_times",
 ]

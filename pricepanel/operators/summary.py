@@ -9,23 +9,30 @@ from pricepanel.functions.expressions import instant, keys_present
 from pricepanel.schemas import KEY, SUMMARY_COLUMNS
 
 
-def price_extremes(daily: DataFrame) -> DataFrame:
+def price_extremes(
+    rows: DataFrame,
+    by: list[str] = KEY,
+    low: tuple[str, str] = ("price", "price_time"),
+    high: tuple[str, str] = ("price", "price_time"),
+) -> DataFrame:
     """Low and high price per instrument and the earliest time each occurred.
 
     One aggregation: the low is the minimum of (price, time), the high the
     minimum of (-price, time), both over non-null prices only, so ties resolve
-    to the earliest time without a join back to the daily rows.
+    to the earliest time without a join back to the daily rows. ``low`` and ``high``
+    name the price and time columns, so extremes of parts can be merged as well.
     """
-    priced = F.col("price").isNotNull()
-    low = F.min(F.when(priced, F.struct(F.col("price").alias("p"), F.col("price_time").alias("t"))))
-    high = F.min(F.when(priced, F.struct((-F.col("price")).alias("p"), F.col("price_time").alias("t"))))
+
+    def least(price: Column, time: str) -> Column:
+        return F.min(F.when(price.isNotNull(), F.struct(price.alias("p"), F.col(time).alias("t"))))
+
     return (
-        daily.where(keys_present())
-        .groupBy(*KEY)
-        .agg(low.alias("_low"), high.alias("_high"))
+        rows.where(keys_present())
+        .groupBy(*by)
+        .agg(least(F.col(low[0]), low[1]).alias("_low"), least(-F.col(high[0]), high[1]).alias("_high"))
         .where(F.col("_low").isNotNull())
         .select(
-            *KEY,
+            *by,
             F.col("_low.p").alias("min_price"),
             F.col("_low.t").alias("min_time"),
             (-F.col("_high.p")).alias("max_price"),
@@ -34,6 +41,12 @@ def price_extremes(daily: DataFrame) -> DataFrame:
     )
 
 
+def with_extremes(current: DataFrame, extremes: DataFrame) -> DataFrame:
+    """The summary of the newest snapshot's daily rows and their instruments' extremes."""
+    current = current.select(*KEY, F.col("price").alias("current_price"), "price_time", "change_1h", "change_24h")
+    return current.join(extremes, KEY).select(*SUMMARY_COLUMNS)
+
+
 def daily_summary(daily: DataFrame, newest=None) -> DataFrame:
     """One row per daily row at the table-wide newest price time whose
     instrument has a non-null price somewhere in the window: its current price
@@ -47,11 +60,4 @@ def daily_summary(daily: DataFrame, newest=None) -> DataFrame:
         newest = daily.agg(F.max("price_time")).scalar()
     elif not isinstance(newest, Column):
         newest = instant(newest)
-    current = daily.where(F.col("price_time") == newest).select(
-        *KEY,
-        F.col("price").alias("current_price"),
-        "price_time",
-        "change_1h",
-        "change_24h",
-    )
-    return current.join(price_extremes(daily), KEY).select(*SUMMARY_COLUMNS)
+    return with_extremes(daily.where(F.col("price_time") == newest), price_extremes(daily))

@@ -1,105 +1,106 @@
 """The ingestion job and the scheduled refresh, as Spark jobs over the stored
 tables.
 
-Every write is idempotent per snapshot: history partitions are replaced by
-all landed rows of their stamp, daily partitions by recomputed pairs. A new
-snapshot ``s`` can change the daily rows of the snapshots in
+Every refresh publishes one version of all tables, with the record of the files
+it took, so a run that stops half-way is simply run again. Batch jobs and streams
+share that record, and each file counts once whichever of them takes it.
+
+A new snapshot ``s`` can change the daily rows of the snapshots in
 ``[s, s + lookback]`` (it may become their baseline), so a refresh recomputes
-exactly those, reading only the history partitions they need. Late or several
-snapshots in one run are therefore placed as if they had arrived in order.
+exactly those, reading only the history snapshots they need. Late or several
+snapshots in one run are therefore placed as if they had arrived in order. The
+summary reads the lows and highs stored for each hour; only hours in which daily
+rows changed or expired are read again.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from bisect import bisect_left, bisect_right
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import (
     DAILY_RETENTION,
     HOURLY_LOOKBACK,
-    elapsed,
+    from_epoch_micros,
     instant,
     interval_micros,
-    micros,
     stamp_from_path,
+    to_epoch_micros,
 )
 from pricepanel.operators import series, summary
+from pricepanel.schemas import EXTREMES, KEY, LANDING_LOG, QUOTE_COLUMNS
 from pricepanel.sources import landing as landing_src
-from pricepanel.session import BROADCAST_ROW_LIMIT
 from pricepanel.sources.tables import TableStore
 
+# Up to so many new files are picked by their paths within the scan.
+MOST_PATHS = 1_000
+HOUR = interval_micros(timedelta(hours=1))
+
 
 def with_stamps(landing: DataFrame) -> DataFrame:
     return landing.withColumn("snapshot_at", stamp_from_path(F.col("file_path")))
 
 
 def unconsumed(store: TableStore, landing: DataFrame) -> DataFrame:
-    """Landing files not yet recorded in the ingestion log."""
-    return with_stamps(landing).join(store.read_landing_log().select("file_path"), "file_path", "left_anti")
+    """Path, stamp and arrival of the landing files that no job has taken yet.
+
+    Files whose path names no snapshot are left alone.
+    """
+    files = with_stamps(landing.select("file_path", "landed_at")).where("snapshot_at is not null")
+    return files.join(store.read_landing_log().select("snapshot_at", "file_path"), ["snapshot_at", "file_path"], "left_anti")
+
 
+def bodies_of(landing: DataFrame, files: DataFrame) -> DataFrame:
+    """The landing rows of ``files``. Their paths reach the scan as a filter, so the bodies of other files stay unread."""
+    paths = [r[0] for r in files.select("file_path").limit(MOST_PATHS + 1).collect()]
+    if len(paths) > MOST_PATHS:
+        return landing.join(files.select("file_path"), "file_path", "left_semi")
+    return landing.where(F.col("file_path").isin(paths))
 
-def land(store: TableStore, landing: DataFrame) -> tuple[list[datetime], DataFrame]:
-    """Land new files into history and refresh latest, without logging them.
 
-    Each snapshot touched by a new file is rebuilt from all landing files of
-    its stamp (pages may arrive in different runs), replacing whatever history
-    held for it. Returns the rebuilt stamps (one per snapshot, collected) and
-    the new files (path, stamp, arrival) as a materialised DataFrame.
+def land(store: TableStore, landing: DataFrame) -> list[datetime]:
+    """Add the rows of new files to history, record the files and refresh latest.
+
+    The first files that bring rows for a snapshot replace what history held for
+    it; later files add theirs. Returns the snapshots of the new files.
     """
-    store.setup()
-    fresh = unconsumed(store, landing).select("file_path", "snapshot_at", "landed_at").checkpoint()
-    stamps_df = fresh.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct()
-    stamps = sorted(r[0] for r in stamps_df.collect())
-    if stamps:
-        # The stamp list bounds this side, so it is broadcast without a count.
-        wanted = F.broadcast(stamps_df) if len(stamps) <= BROADCAST_ROW_LIMIT else stamps_df
-        touched = with_stamps(landing).join(wanted, "snapshot_at", "left_semi").drop("snapshot_at")
-        store.write_history(landing_src.flatten_snapshot_quotes(touched))
-        store.overwrite_latest()
-    return stamps, fresh
+    fresh = unconsumed(store, landing).checkpoint()
+    stamps = [r[0] for r in fresh.select("snapshot_at").distinct().collect()]
+    if not stamps:
+        return []
+    rows = landing_src.flatten_snapshot_quotes(bodies_of(landing, fresh), keep=["file_path"]).checkpoint()
+    log = store.read("landing_log", times=stamps)
+    begun = {r[0] for r in log.where("n_rows > 0").select("snapshot_at").distinct().collect()}
+    brought = {r[0] for r in rows.select("ingested_at").distinct().collect()}
+    counts = rows.groupBy("file_path").agg(F.count("*").alias("n_rows"))
+    taken = fresh.join(counts, "file_path", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    with store.new_version():
+        if brought:
+            earlier = store.read("history", times=sorted(begun & brought))
+            store.replace("history", rows.select(*QUOTE_COLUMNS).union(earlier.select(*QUOTE_COLUMNS)))
+            store.overwrite_latest()
+        store.replace("landing_log", taken.select(*LANDING_LOG.names).union(log.select(*LANDING_LOG.names)))
+    return sorted(stamps, key=to_epoch_micros)
 
 
 def ingest(store: TableStore, landing: DataFrame) -> list[datetime]:
-    """The ingestion job: land new files, then record them as consumed. A run
-    stopped before the record is simply run again; its writes are idempotent."""
-    stamps, fresh = land(store, landing)
-    store.log_landing(fresh.where("snapshot_at is not null"))
-    return stamps
+    """The ingestion job: land new files; a run without new files changes nothing."""
+    return land(store.setup(), landing)
 
 
-def affected_times(history: DataFrame, stamps: list[datetime], lookback: timedelta, cutoff: datetime) -> DataFrame:
-    """Snapshot times whose daily rows a set of new stamps can change: those
-    within ``[s, s + lookback]`` of some stamp ``s`` and not yet expired.
-
-    Times and stamps meet in an equi-join on look-back-wide buckets (a time
-    lies in its stamp's bucket or the next), so many stamps never turn into
-    one long predicate or an all-pairs join.
-    """
-    lo = max(stamps[0], cutoff)
-    hi = elapsed(stamps[-1], lookback)
-    width = interval_micros(lookback)
-    times = (
-        history.where((F.col("ingested_at") >= instant(lo)) & (F.col("ingested_at") <= instant(hi)))
-        .select(F.col("ingested_at").alias("snapshot_at"))
-        .distinct()
-        .withColumn("_us", micros("snapshot_at"))
-        .withColumn("_bucket", F.floor(F.col("_us") / width))
-    )
-    spark = history.sparkSession
-    anchors = spark.createDataFrame([(s.astimezone(timezone.utc),) for s in stamps], "stamp timestamp").select(
-        micros("stamp").alias("_s"),
-        F.explode(F.array(F.floor(micros("stamp") / width), F.floor(micros("stamp") / width) + 1)).alias("_bucket"),
-    )
-    anchors = F.broadcast(anchors) if len(stamps) <= BROADCAST_ROW_LIMIT else anchors
-    near = (F.col("_us") >= F.col("_s")) & (F.col("_us") <= F.col("_s") + F.lit(width))
-    return (
-        times.join(anchors, "_bucket")
-        .where(near & (F.col("snapshot_at") >= instant(cutoff)))
-        .select("snapshot_at")
-        .distinct()
-    )
+def affected_times(held: list[int], stamps: list[int], lookback: int, cutoff: int) -> list[int]:
+    """The snapshots whose daily rows a change of ``stamps`` can alter: those within
+    ``[s, s + lookback]`` of some stamp ``s`` and not yet expired (all in microseconds,
+    ``held`` and ``stamps`` ascending)."""
+    found = []
+    for t in held[bisect_left(held, cutoff):]:
+        i = bisect_right(stamps, t)
+        if i and stamps[i - 1] >= t - lookback:
+            found.append(t)
+    return found
 
 
 def update_daily(
@@ -108,23 +109,56 @@ def update_daily(
     lookback: timedelta = HOURLY_LOOKBACK,
     keep: timedelta = DAILY_RETENTION,
 ) -> None:
-    """Recompute the daily partitions the new stamps affect, then expire."""
-    history = store.read_history()
+    """Recompute the daily rows of the snapshots that changed ``stamps`` affect, expire old
+    ones, and bring the hourly extremes up to date."""
     newest = store.newest_snapshot()
     if newest is None or not stamps:
         return
-    cutoff = series.retention_cutoff(newest, keep)
-    times = sorted(r[0] for r in affected_times(history, stamps, lookback, cutoff).collect())
-    if times:
-        pairs = series.daily_pairs(history, lookback, since=times[0], until=times[-1], times=times)
-        store.write_daily(pairs, times)
-    store.expire_daily(cutoff)
+    reach = interval_micros(lookback)
+    held = [to_epoch_micros(t) for t in store.times("history")]
+    changed = sorted(to_epoch_micros(s) for s in stamps)
+    cutoff = to_epoch_micros(series.retention_cutoff(newest, keep))
+    times = affected_times(held, changed, reach, cutoff)
+    # The earliest snapshot within the look-back, found without reading history.
+    bases = {t: held[bisect_left(held, t - reach)] for t in times}
+    with store.new_version():
+        gone = set(changed) - set(held)
+        if times:
+            at = [from_epoch_micros(t) for t in times]
+            if len(times) == 1:
+                base = from_epoch_micros(bases[times[0]])
+                pairs = series.snapshot_changes(store.read("history", times=at), store.read("history", times=[base]))
+            else:
+                known = store.spark.createDataFrame(list(bases.items()), "t long, b long").select(
+                    F.timestamp_micros("t").alias("snapshot_at"), F.timestamp_micros("b").alias("baseline_at")
+                )
+                window = store.read("history", since=from_epoch_micros(min(bases.values())), until=at[-1])
+                pairs = series.daily_pairs(window, lookback, since=at[0], until=at[-1], baselines=known)
+            store.replace("daily", pairs, at)
+        old = {to_epoch_micros(t) for t in store.times("daily")}
+        expired = {t for t in old if t < cutoff} | (old & gone)
+        store.remove("daily", [from_epoch_micros(t) for t in expired])
+        update_extremes(store, sorted({t - t % HOUR for t in {*times, *expired, *gone}}))
+
+
+def update_extremes(store: TableStore, hours: list[int]) -> None:
+    """Find the lows and highs of some hours (in microseconds) anew from the daily rows they still have."""
+    times = [t for t in store.times("daily") if (us := to_epoch_micros(t)) - us % HOUR in set(hours)]
+    rows = store.read("daily", times=times).withColumn("hour", F.date_trunc("hour", "price_time"))
+    found = summary.price_extremes(rows, [*KEY, "hour"]).select(*EXTREMES.names)
+    store.replace("hourly_extremes", found, [from_epoch_micros(h) for h in hours])
+
+
+def stored_summary(store: TableStore) -> DataFrame:
+    """The summary from the newest daily snapshot and the extremes of every hour."""
+    times = store.times("daily")
+    current = store.read("daily", times=times[-1:])
+    extremes = summary.price_extremes(store.read("hourly_extremes"), KEY, ("min_price", "min_time"), ("max_price", "max_time"))
+    return summary.with_extremes(current, extremes)
 
 
 def rebuild_summary(store: TableStore) -> None:
-    """Rebuild the summary; the newest price time comes from partition
-    metadata, so the current rows are read from one partition."""
-    store.overwrite_summary(summary.daily_summary(store.read_daily(), store.newest_daily()))
+    store.overwrite_summary(stored_summary(store))
 
 
 def refresh_cycle(
@@ -134,16 +168,14 @@ def refresh_cycle(
     keep: timedelta = DAILY_RETENTION,
 ) -> list[datetime]:
     """One scheduled refresh: ingest new files, extend and expire the daily
-    table, rebuild the summary. With no new files nothing changes.
-
-    The new files are recorded as consumed only after every table is updated,
-    so a cycle that fails part way is redone in full by the next run.
-    """
-    stamps, fresh = land(store, landing)
-    if stamps:
-        update_daily(store, stamps, lookback, keep)
-        rebuild_summary(store)
-    store.log_landing(fresh.where("snapshot_at is not null"))
+    table, rebuild the summary, and publish all of it as one version. With no new
+    files the version equals the one before."""
+    store.setup()
+    with store.new_version():
+        stamps = land(store, landing)
+        if stamps:
+            update_daily(store, stamps, lookback, keep)
+            rebuild_summary(store)
     return stamps
 
 
@@ -153,18 +185,56 @@ def initial_load(
     lookback: timedelta = HOURLY_LOOKBACK,
     keep: timedelta = DAILY_RETENTION,
 ) -> None:
-    """Load stored history and build the daily and summary tables from it."""
+    """Load stored history and build the other tables from it."""
     store.setup()
-    store.write_history(history)
-    store.overwrite_latest()
-    stored = store.read_history()
-    store.write_daily(series.backfill_daily(stored, lookback, keep))
-    rebuild_summary(store)
+    with store.new_version():
+        store.write_history(history)
+        store.overwrite_latest()
+        rebuild_presentation(store, lookback, keep)
+
+
+def rebuild_presentation(store: TableStore, lookback: timedelta = HOURLY_LOOKBACK, keep: timedelta = DAILY_RETENTION) -> None:
+    """Build daily, its hourly extremes and the summary from all of history."""
+    with store.new_version():
+        store.replace_all("daily", series.backfill_daily(store.read_history(), lookback, keep))
+        store.replace_all("hourly_extremes", store.read("hourly_extremes").limit(0))
+        update_extremes(store, sorted({(us := to_epoch_micros(t)) - us % HOUR for t in store.times("daily")}))
+        rebuild_summary(store)
+
+
+def purge(
+    store: TableStore,
+    condition: Column,
+    lookback: timedelta = HOURLY_LOOKBACK,
+    keep: timedelta = DAILY_RETENTION,
+) -> list[datetime]:
+    """Delete the quotes for which ``condition`` is true and bring the other tables up to date.
+
+    Snapshots without such a quote keep their files. All tables change in one
+    version, so a stop half-way loses nothing. Returns the snapshots that lost quotes.
+    """
+    store.setup()
+    before = store.newest_snapshot()
+    with store.new_version():
+        times = store.delete_where("history", condition)
+        newest = store.newest_snapshot()
+        if newest is None:
+            for table in ("daily", "hourly_extremes"):
+                store.remove(table, store.times(table))
+        elif times:
+            # If the newest snapshot is gone, older ones come back into the window.
+            first, last = (series.retention_cutoff(t, keep) for t in (newest, before))
+            back = [t for t in store.times("history") if to_epoch_micros(first) <= to_epoch_micros(t) < to_epoch_micros(last)]
+            update_daily(store, times + back, lookback, keep)
+        if times:
+            store.overwrite_latest()
+            rebuild_summary(store)
+    return times
 
 
 def arrival_order(landing: DataFrame) -> list[datetime]:
     """Snapshot stamps ordered by the earliest arrival of any of their files."""
-    firsts = with_stamps(landing).groupBy("snapshot_at").agg(F.min("landed_at").alias("first"))
+    firsts = with_stamps(landing).groupBy("snapshot_at").agg(F.min("landed_at").alias("first")).where("snapshot_at is not null")
     return [r[0] for r in firsts.orderBy("first", "snapshot_at").collect()]
 
 
@@ -176,8 +246,21 @@ def refresh_replay(
 ) -> DataFrame:
     """Run one refresh per landed snapshot in arrival order, each ingesting only
     that snapshot's files; returns the final summary."""
-    stamped = with_stamps(landing)
     for s in arrival_order(landing):
-        files = stamped.where(F.col("snapshot_at") == F.lit(s)).drop("snapshot_at")
-        refresh_cycle(store, files, lookback, keep)
+        refresh_cycle(store, landing.where(stamp_from_path("file_path") == instant(s)), lookback, keep)
     return store.read_summary()
+
+
+def version_sizes(store: TableStore) -> DataFrame:
+    """What every published version holds: its newest snapshot and the rows of its tables."""
+    found = None
+    for version in store.versions():
+        then = store.at_version(version)
+        counts = [
+            then.read(table).agg(F.count("*").alias(name))
+            for table, name in (("latest", "n_latest"), ("daily", "n_daily"), ("daily_summary", "n_summary"))
+        ]
+        row = then.read_history().agg(F.max("ingested_at").alias("newest_at"), F.count("*").alias("n_history"))
+        row = row.select(F.lit(version).cast("long").alias("version"), "*", *[c.scalar().alias(c.columns[0]) for c in counts])
+        found = row if found is None else found.union(row)
+    return found

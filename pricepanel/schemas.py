@@ -93,6 +93,31 @@ SUMMARY = T.StructType(
 SUMMARY_COLUMNS = [f.name for f in SUMMARY.fields]
 
 
+# The lowest and highest price of each instrument in one hour of the daily table,
+# and when each first occurred.
+EXTREMES = T.StructType(
+    [
+        T.StructField("exchange_id", T.StringType()),
+        T.StructField("base_asset", T.StringType()),
+        T.StructField("min_price", T.FloatType()),
+        T.StructField("min_time", T.TimestampType()),
+        T.StructField("max_price", T.FloatType()),
+        T.StructField("max_time", T.TimestampType()),
+        T.StructField("hour", T.TimestampType()),
+    ]
+)
+
+# Landing files whose rows are in history, and how many rows each gave.
+LANDING_LOG = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("snapshot_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

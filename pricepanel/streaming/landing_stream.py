@@ -1,18 +1,11 @@
 """Structured Streaming over the landing folder.
 
-Arriving page files are read as whole texts by the file source, whose
-checkpoint records every consumed file, so each file counts once across stops
-and restarts. Each micro-batch is parsed with the declared envelope schema and
-stamped from its path, never from the processing clock, so late pages keep
-their own snapshot.
-
-The ``foreachBatch`` sink is idempotent per micro-batch: parsed rows go to a
-staging table partitioned by (snapshot stamp, batch id) with dynamic partition
-overwrite, so a replayed batch rewrites its own partitions and adds nothing.
-Every snapshot touched by a batch is then rebuilt in history from all its
-staged rows (pages of one snapshot may arrive in different batches), and the
-refresh variant extends, expires and summarises the daily table as the batch
-refresh does. State lives in tables; no state store is needed.
+Arriving page files are read as whole texts by the file source, and each
+micro-batch runs the same ingestion or refresh as a batch job. Both keep one
+record of the files they took, published together with their rows: a replayed
+batch, a restart and a batch job over the same folder add nothing twice. Pages
+are stamped from their path, never from the processing clock, so late ones keep
+their own snapshot. State lives in tables; no state store is needed.
 """
 
 from __future__ import annotations
@@ -20,39 +13,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK, instant
+from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK
 from pricepanel.plans import refresh
-from pricepanel.schemas import QUOTE_COLUMNS, QUOTES, ddl
 from pricepanel.sources import json_io
-from pricepanel.sources import landing as landing_src
-from pricepanel.sources.tables import TableStore, dynamic_partition_overwrite
+from pricepanel.sources.tables import TableStore
 
 REFRESH_EVERY = "10 minutes"
 
 
-def staged_table(store: TableStore) -> str:
-    return f"{store.processed}.staged_quotes"
-
-
-def ledger_table(store: TableStore) -> str:
-    return f"{store.processed}.landing_ledger"
-
-
-def setup_stream_tables(store: TableStore) -> None:
-    sql = store.spark.sql
-    sql(
-        f"CREATE TABLE IF NOT EXISTS {staged_table(store)} (file_path string, {ddl(QUOTES)}, batch_id bigint) "
-        "USING parquet PARTITIONED BY (ingested_at, batch_id)"
-    )
-    sql(
-        f"CREATE TABLE IF NOT EXISTS {ledger_table(store)} (file_path string, snapshot_at timestamp, "
-        "landed_at timestamp, n_rows bigint, batch_id bigint) USING parquet PARTITIONED BY (batch_id)"
-    )
-
-
 def landing_stream(
     spark: SparkSession,
     root: str,
@@ -81,33 +51,6 @@ def landing_stream(
     return json_io.landing_rows(reader.load(root), root)
 
 
-def stage_batch(store: TableStore, files: DataFrame, batch_id: int) -> list:
-    """Stage one micro-batch idempotently; returns the snapshot stamps it touched."""
-    parsed = landing_src.parse_bodies(files).checkpoint()
-    rows = landing_src.flatten_bodies(parsed, keep=["file_path"])
-    staged = rows.select("file_path", *QUOTE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
-    counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
-    ledger = (
-        parsed.select("file_path", "snapshot_at", "landed_at")
-        .join(counts, "file_path", "left")
-        .select("file_path", "snapshot_at", "landed_at", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"))
-    )
-    with dynamic_partition_overwrite(staged.sparkSession):
-        staged.hint("rebalance", "ingested_at").write.insertInto(staged_table(store), overwrite=True)
-        ledger.write.insertInto(ledger_table(store), overwrite=True)
-    return sorted(r[0] for r in parsed.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct().collect())
-
-
-def rebuild_history(store: TableStore, stamps: list) -> None:
-    """Replace each touched snapshot in history by all of its staged rows."""
-    if not stamps:
-        return
-    staged = store.spark.table(staged_table(store)).where(F.col("ingested_at").isin([instant(s) for s in stamps]))
-    store.write_history(staged.select(*QUOTE_COLUMNS))
-    store.overwrite_latest()
-
-
 def _run(df: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
     return df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -123,10 +66,10 @@ def stream_ingest(
     """Continuously land arriving files into history (every 10 minutes by
     default; ``{"availableNow": True}`` processes what is there and stops).
     With ``archive_dir``, stored files are moved there."""
-    setup_stream_tables(store)
+    store.setup()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rebuild_history(store, stage_batch(store, batch, batch_id))
+        refresh.ingest(store.within(batch.sparkSession), batch)
 
     stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
@@ -145,19 +88,15 @@ def stream_refresh(
     """Keep history, latest, daily and summary current from the file stream.
     Late or several snapshots in one batch recompute exactly the daily
     snapshots they affect."""
-    setup_stream_tables(store)
+    store.setup()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamps = stage_batch(store, batch, batch_id)
-        if stamps:
-            rebuild_history(store, stamps)
-            refresh.update_daily(store, stamps, lookback, keep)
-            refresh.rebuild_summary(store)
+        refresh.refresh_cycle(store.within(batch.sparkSession), batch, lookback, keep)
 
     stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
 def consumed_files(store: TableStore) -> DataFrame:
-    """Rows each consumed file contributed, over all batches of the run."""
-    return store.spark.table(ledger_table(store)).groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"))
+    """The rows that each file taken so far gave to history."""
+    return store.read_landing_log().select("file_path", "n_rows")
