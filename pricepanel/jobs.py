@@ -71,20 +71,30 @@ class FeedTables:
 
     def _of(self, part: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Summary and daily rows of the instruments whose quotes are ``part``."""
-        if self._stored:
-            return self.summary(), self.daily()
-        checkpoint_root(self.spark)
-        daily = series.backfill_daily(self.history(), part=part).checkpoint()
-        return summary.daily_summary(daily, series.newest_price_time(self.history())), daily
+        baselines = series.stored_baselines(self.history())
+        daily = series.backfill_daily(self.history(), part=part, baselines=baselines).checkpoint()
+        # Only if the newest snapshot has none of these instruments must others be asked for it.
+        newest = series.newest_time(baselines, "snapshot_at")
+        if newest is not None and daily.where(F.col("price_time") == instant(newest)).isEmpty():
+            newest = series.newest_price_time(self.history(), baselines)
+        return summary.daily_summary(daily, newest).checkpoint(), daily
 
     def portfolio(self, watchlist_id: int | None = None) -> scopes.Scope:
         """The instruments of a watchlist (default: that of the first portfolio dashboard)."""
-        w = scopes.default_watchlist(self.dashboards()) if watchlist_id is None else watchlist_id
-        pairs = broadcast_if_small(scopes.watchlist_pairs(self.entries(), w))
+        if watchlist_id is None:
+            # One value, found once instead of in every query that the scope takes part in.
+            watchlist_id = self.spark.range(1).select(scopes.default_watchlist(self.dashboards())).first()[0]
+        w = F.lit(watchlist_id).cast("long")
+        if self._stored:
+            return scopes.portfolio_scope(self.summary(), self.daily(), self.entries(), w)
+        checkpoint_root(self.spark)
+        pairs = broadcast_if_small(scopes.watchlist_pairs(self.entries(), w).checkpoint())
         snap, daily = self._of(self.history().join(pairs, KEY, "left_semi"))
-        return scopes.portfolio_scope(snap, daily, self.entries(), w)
+        return scopes.Scope(snap, daily.join(snap.select(*KEY), KEY, "left_semi"))  # both hold the watchlist only
 
     def exchange(self, exchange: str = scopes.DEFAULT_EXCHANGE) -> scopes.Scope:
+        if self._stored:
+            return scopes.exchange_scope(self.summary(), self.daily(), exchange)
         snap, daily = self._of(self.history().where(F.col("exchange_id") == exchange))
         return scopes.exchange_scope(snap, daily, exchange)
 

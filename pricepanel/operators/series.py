@@ -173,6 +173,7 @@ def backfill_daily(
     keep: timedelta = DAILY_RETENTION,
     newest: datetime | None = None,
     part: DataFrame | None = None,
+    baselines: DataFrame | None = None,
 ) -> DataFrame:
     """The rolling daily table from stored history in one pass.
 
@@ -182,11 +183,11 @@ def backfill_daily(
     (one row per snapshot); the newest stamp is read from that small copy, so
     the history's time column is scanned once. ``part`` may hold the quotes of
     some instruments: only their daily rows are built, against the baselines and
-    the newest stamp of the whole table.
+    the newest stamp of the whole table. ``baselines`` may pass the map that
+    ``stored_baselines`` made.
     """
     part = quotes if part is None else part
-    checkpoint_root(quotes.sparkSession)
-    bmap = baseline_times(quotes, lookback).select("snapshot_at", "baseline_at").checkpoint()
+    bmap = stored_baselines(quotes, lookback) if baselines is None else baselines
     if newest is None:
         newest = newest_time(bmap, "snapshot_at")
     if newest is None:
@@ -194,13 +195,19 @@ def backfill_daily(
     return daily_pairs(part, lookback, since=retention_cutoff(newest, keep), until=newest, baselines=bmap)
 
 
-def newest_price_time(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> datetime | None:
+def stored_baselines(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> DataFrame:
+    """The baseline of every snapshot, resolved once and kept in the shared folder."""
+    checkpoint_root(quotes.sparkSession)
+    return baseline_times(quotes, lookback).select("snapshot_at", "baseline_at").checkpoint()
+
+
+def newest_price_time(quotes: DataFrame, baselines: DataFrame, lookback: timedelta = HOURLY_LOOKBACK) -> datetime | None:
     """The newest price time of the daily table: the newest snapshot, unless none
     of its instruments has a baseline. Normally two snapshots are read."""
-    newest = newest_time(quotes)
+    newest = newest_time(baselines, "snapshot_at")
     if newest is None or not hourly_change(quotes, lookback, newest).isEmpty():
         return newest
-    return newest_time(backfill_daily(quotes, lookback, newest=newest), "price_time")
+    return newest_time(backfill_daily(quotes, lookback, newest=newest, baselines=baselines), "price_time")
 
 
 def hourly_change(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK, at: datetime | None = None) -> DataFrame:
@@ -308,4 +315,5 @@ __all__ = [
     "retention_cutoff",
     "snapshot_changes",
     "snapshot_times",
+    "stored_baselines",
 ]
