@@ -172,7 +172,7 @@ def drop_alert_history(spark: SparkSession, data_dir: str, threshold: float = DE
 
 def drop_alert_episodes(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_DROP_THRESHOLD) -> DataFrame:
     """Drop alerts that repeat cycle after cycle, joined into one row per drop."""
-    return series.alert_episodes(series.daily_pairs(FeedTables(spark, data_dir).history()), threshold)
+    return series.alert_episodes(series.daily_pairs(FeedTables(spark, data_dir).history()), threshold).drop("closed_at")
 
 
 # ------------------------------------------------------------ scopes
@@ -424,6 +424,11 @@ def validate_declared_fields(spark, data_dir):
     return spark.table(store.violations)
 
 
+def missing_pages(spark, data_dir):
+    """Snapshots with missing pages, and which pages to fetch again."""
+    return landing.missing_pages(FeedTables(spark, data_dir).landing())
+
+
 def late_files(spark, data_dir):
     """Landing files that arrived more than one cycle after their stamp."""
     return landing.late_files(FeedTables(spark, data_dir).landing())

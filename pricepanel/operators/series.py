@@ -277,16 +277,19 @@ def alert_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
 
     ``pairs`` are daily rows of all stored times. They are first reduced to one
     row per instrument and time, so repeated rows change nothing. Times without a
-    row of the instrument neither end nor extend a run.
+    row of the instrument neither end nor extend a run. ``closed_at`` is the
+    instrument's first calm time after the run, null while there is none.
     """
     t = F.lit(float(threshold))
     times = pairs.groupBy(*KEY, "price_time").agg(
         F.min("change_1h").alias("change_1h"), F.min("change_24h").alias("change_24h"), F.min("price").alias("price")
     )
     alerts = F.coalesce(F.least("change_1h", "change_24h") <= t, F.lit(False))
+    in_order = Window.partitionBy(*KEY).orderBy("price_time")
     # Calm times so far number the runs: the count stands still within one.
-    calm = F.sum(F.when(alerts, 0).otherwise(1)).over(Window.partitionBy(*KEY).orderBy("price_time"))
-    runs = times.select("*", calm.alias("_run"), alerts.alias("_alerts")).where("_alerts").groupBy(*KEY, "_run")
+    calm = F.sum(F.when(alerts, 0).otherwise(1)).over(in_order)
+    later = F.lead("price_time").over(in_order)
+    runs = times.select("*", calm.alias("_run"), later.alias("_later"), alerts.alias("_alerts")).where("_alerts").groupBy(*KEY, "_run")
     return runs.agg(
         F.min("price_time").alias("started_at"),
         F.max("price_time").alias("ended_at"),
@@ -294,6 +297,7 @@ def alert_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
         F.min("change_1h").alias("worst_change_1h"),
         F.min("change_24h").alias("worst_change_24h"),
         F.min("price").alias("low_price"),
+        F.max(F.struct("price_time", "_later"))["_later"].alias("closed_at"),
     ).drop("_run")
 
 

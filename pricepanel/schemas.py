@@ -118,6 +118,23 @@ LANDING_LOG = T.StructType(
 )
 
 
+# One notice per price drop, kept by the day it started on.
+NOTICES = T.StructType(
+    [
+        T.StructField("exchange_id", T.StringType()),
+        T.StructField("base_asset", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("n_snapshots", T.LongType()),
+        T.StructField("worst_change_1h", T.FloatType()),
+        T.StructField("worst_change_24h", T.FloatType()),
+        T.StructField("low_price", T.FloatType()),
+        T.StructField("closed_at", T.TimestampType()),
+        T.StructField("day", T.TimestampType()),
+    ]
+)
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

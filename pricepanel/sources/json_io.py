@@ -43,12 +43,27 @@ def landing_rows(raw: DataFrame, root: str) -> DataFrame:
     )
 
 
-def scan_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
+def scan_snapshot_json(spark: SparkSession, path: str, mode: str = "keep") -> DataFrame:
     """The envelopes of a folder of JSON files: ``markets`` and ``next`` with the
     declared types, one row per file (only its first document counts), and the
-    file's path below the folder. A broken file gives nulls."""
-    parsed = parse_bodies(read_landing_folder(spark, path))
-    return parsed.select(typed_markets(F.col("markets")).alias("markets"), F.col("next_cursor").alias("next"), "file_path")
+    file's path below the folder.
+
+    ``mode`` says what becomes of a broken file, one without a complete first
+    document: ``keep`` it with its text in ``broken_text``, ``drop`` it, or ``stop``
+    with an error when it is read.
+    """
+    if mode not in ("keep", "drop", "stop"):
+        raise ValueError(f"mode {mode!r} is not keep, drop or stop")
+    files = parse_bodies(read_landing_folder(spark, path))
+    broken = F.when(~F.col("parsed"), F.col("body"))
+    if mode == "drop":
+        files = files.where("parsed")
+    elif mode == "stop":
+        error = F.raise_error(F.concat(F.lit("broken JSON file "), F.col("file_path")))
+        broken = F.when(~F.col("parsed"), error.cast("string"))
+        files = files.where(F.col("parsed") | broken.isNotNull())
+    markets = typed_markets(F.col("markets")).alias("markets")
+    return files.select(markets, F.col("next_cursor").alias("next"), "file_path", broken.alias("broken_text"))
 
 
 def name_after_stamps(spark: SparkSession, path: str) -> None:

@@ -179,6 +179,33 @@ def unstamped_files(landing: DataFrame) -> DataFrame:
     return landing.where(stamp_from_path(F.col("file_path")).isNull()).select("file_path", "landed_at")
 
 
+def missing_pages(landing: DataFrame) -> DataFrame:
+    """Gaps in the numbered pages of each snapshot: the first page to fetch again
+    (``first_missing``) and the next one that is there (``resumes_at``, if any).
+
+    A page is there if one of its files, retried or not, can be read. A page with a
+    cursor says that another one follows; complete snapshots have no row.
+    """
+    page = F.regexp_extract("file_path", r"page-(\d+)", 1).try_cast("bigint")
+    files = parse_bodies(landing).select(
+        "snapshot_at", page.alias("page"), "parsed", (F.col("parsed") & F.col("next_cursor").isNotNull()).alias("goes_on")
+    )
+    pages = files.where("snapshot_at is not null and page is not null").groupBy("snapshot_at", "page")
+    pages = pages.agg(F.max("parsed").alias("parsed"), F.max("goes_on").alias("goes_on"))
+    there = F.collect_list(F.when(F.col("parsed"), F.struct("page", "goes_on")))
+    # A page before the first one that goes on makes the start a gap like any other.
+    start = F.array(F.struct(F.lit(-1).cast("bigint").alias("page"), F.lit(True).alias("goes_on")))
+    runs = pages.groupBy("snapshot_at").agg(F.concat(start, F.array_sort(there)).alias("runs"))
+
+    def gap(this: Column, i: Column) -> Column:
+        following = F.get("runs", i + 1)["page"]
+        broken = this["goes_on"] & ~following.eqNullSafe(this["page"] + 1)
+        return F.when(broken, F.struct((this["page"] + 1).alias("first_missing"), following.alias("resumes_at")))
+
+    gaps = F.filter(F.transform("runs", gap), lambda g: g.isNotNull())
+    return runs.select("snapshot_at", F.inline(gaps))
+
+
 def late_files(landing: DataFrame, allowed: timedelta = REFRESH_INTERVAL) -> DataFrame:
     """Files that landed more than ``allowed`` after their snapshot stamp."""
     stamp = stamp_from_path(F.col("file_path"))

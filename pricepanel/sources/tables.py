@@ -1,6 +1,6 @@
 """The stored tables: history, latest quotes and the record of landed files
-(processed layer), the rolling daily table, its hourly extremes and the summary
-(presentation layer).
+(processed layer), the rolling daily table, its hourly extremes, the summary and
+the notices of price drops (presentation layer).
 
 All tables change together. Every write goes to a new part of its table, where
 no reader looks yet. A version then lists, for each table, which part holds which
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepanel.functions.expressions import from_epoch_micros, instant, to_epoch_micros
-from pricepanel.schemas import DAILY, EXTREMES, KEY, LANDING_LOG, QUOTES, SUMMARY, ddl
+from pricepanel.schemas import DAILY, EXTREMES, KEY, LANDING_LOG, NOTICES, QUOTES, SUMMARY, ddl
 from pricepanel.session import ensure_utc
 
 QUARANTINE_DDL = "file_path string, landed_at timestamp, reason string"
@@ -54,6 +54,7 @@ TABLES = {
     "daily": Stored(DAILY, "price_time", False),
     "hourly_extremes": Stored(EXTREMES, "hour", False),
     "daily_summary": Stored(SUMMARY, None, False),
+    "drop_notices": Stored(NOTICES, "day", False),
 }
 # For each table, the part that holds each snapshot (microseconds since 1970; None: the whole table).
 Parts = dict[str, dict[int | None, str]]

@@ -15,8 +15,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricepanel.functions.expressions import DAILY_RETENTION, HOURLY_LOOKBACK
-from pricepanel.plans import refresh
+from pricepanel.functions.expressions import DAILY_RETENTION, DEFAULT_DROP_THRESHOLD, HOURLY_LOOKBACK
+from pricepanel.plans import notices, refresh
 from pricepanel.sources import json_io
 from pricepanel.sources.tables import TableStore
 
@@ -97,6 +97,24 @@ def stream_refresh(
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
+def stream_notices(
+    store: TableStore,
+    landing_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    threshold: float = DEFAULT_DROP_THRESHOLD,
+) -> StreamingQuery:
+    """Land arriving files and keep one notice per price drop, across restarts."""
+    store.setup()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        notices.notice_drops(store.within(batch.sparkSession), batch, threshold)
+
+    stream = landing_stream(store.spark, landing_root, max_files_per_trigger)
+    return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
+
+
 def consumed_files(store: TableStore) -> DataFrame:
     """The rows that each file taken so far gave to history."""
     return store.read_landing_log().select("file_path", "n_rows")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricepanel import jobs
-from pricepanel.sources import landing
+from pricepanel.sources import json_io, landing
 from pricepanel.schemas import DECLARED_NON_NULL
 
 FLOATS = {"price_unconverted", "price", "change_24h", "spread", "volume_24h"}
@@ -174,3 +174,56 @@ def test_wrong_types_keep_their_rows(spark):
     ]
     assert rows[4].price == float(np.float32(0.1)) and rows[4].updated_at is not None
     assert [r.file_path for r in landing.unstamped_files(landed).collect()] == ["raw/elsewhere/c.json"]
+
+
+def expected_gaps(rows):
+    pages = {}
+    for path, body in rows:
+        doc, _ = first_document(body)
+        held = pages.setdefault(stamp(path), {})
+        if doc is not None:
+            page = int(re.search(r"page-(\d+)", path).group(1))
+            held[page] = held.get(page, False) or isinstance(doc.get("next"), str)
+    gaps = set()
+    for at, held in pages.items():
+        missing = [0] if 0 not in held else []
+        missing += [p + 1 for p, goes_on in held.items() if goes_on and p + 1 not in held]
+        gaps |= {(at, m, min((p for p in held if p > m), default=None)) for m in missing}
+    return gaps
+
+
+def test_missing_pages(spark, folder):
+    got = {tuple(r) for r in jobs.missing_pages(spark, folder).collect()}
+    assert got == expected_gaps([(r["file_path"], r["body"]) for r in landing_rows(folder)])
+
+
+def test_missing_pages_of_made_up_snapshots(spark):
+    # Made-up pages: (minute of the snapshot, page, retry, goes on), None for a broken body.
+    pages = [(0, 0, "", True), (0, 1, "", None), (0, 1, "-retry1", True), (0, 2, "", False), (0, 5, "", True), (0, 7, "", False),
+             (1, 1, "", True), (2, 0, "", None), (3, 0, "", False), (4, 0, "", True), (4, 0, "-retry1", False), (5, 3, "", False)]
+    body = {True: '{"markets": [], "next": "c"}', False: '{"markets": [], "next": null}', None: '{"markets": ['}
+    rows = [(f"raw/at=20260302T00{m:02d}00.000000Z/page-{p:05d}{r}.json", body[n]) for m, p, r, n in pages]
+    rows += [("raw/elsewhere/page-00001.json", body[True])]
+    files = spark.createDataFrame(rows, "file_path string, body string").selectExpr("*", "timestamp '2026-03-02' as landed_at")
+    got = {tuple(r) for r in landing.missing_pages(files).collect()}
+    assert got == expected_gaps(rows[:-1])
+    assert {(at.minute, first, then) for at, first, then in got} == {(0, 6, 7), (1, 0, 1), (1, 2, None), (2, 0, None), (4, 1, None), (5, 0, 3)}
+
+
+def test_scan_modes(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    # Made-up files, one of them deliberately cut short.
+    for name, text in {"a": '{"markets": [{"price": 1.5}, null]} {}', "b": '{"markets": [{"pri', "c": '{"markets": 7}'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    kept = {r.file_path: r for r in json_io.scan_snapshot_json(spark, str(tmp_path)).collect()}
+    assert {k: r.broken_text for k, r in kept.items()} == {"a.json": None, "b.json": '{"markets": [{"pri', "c.json": None}
+    assert [m and m.price for m in kept["a.json"].markets] == [1.5, None] and kept["c.json"].markets is None
+    dropped = json_io.scan_snapshot_json(spark, str(tmp_path), "drop").collect()
+    assert sorted(r.file_path for r in dropped) == ["a.json", "c.json"]
+    with pytest.raises(PySparkException, match="b.json"):
+        json_io.scan_snapshot_json(spark, str(tmp_path), "stop").collect()
+    with pytest.raises(ValueError):
+        json_io.scan_snapshot_json(spark, str(tmp_path), "skip")
+    (tmp_path / "b.json").write_text("{}")
+    assert json_io.scan_snapshot_json(spark, str(tmp_path), "stop").count() == 3

@@ -4,12 +4,14 @@ and jobs, and runs that stop half-way leave the tables as one complete run does.
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricepanel import jobs
-from pricepanel.plans import refresh
+from pricepanel.operators import series
+from pricepanel.plans import notices, refresh
 from pricepanel.sources import landing
 from pricepanel.streaming import landing_stream
 from test_plans import plan_text
@@ -102,3 +104,22 @@ def test_purge(spark, sf001, condition):
 def parts_by_time(store):
     newest = max(store.versions())
     return store.spark.table(store.versions_table).where(f"version = {newest} and stored = 'history'").select("at", "part").collect()
+
+
+@pytest.mark.parametrize("order", ["arrival", "newest first"])
+def test_notices_equal_episodes(spark, sf001, order):
+    """Snapshots that arrive late lengthen, join, split or withdraw earlier notices."""
+    t = jobs.FeedTables(spark, sf001)
+    store = jobs.new_store(spark, "notices")
+    cut = t.history().agg(F.max("ingested_at")).first()[0] - timedelta(hours=3)
+    store.write_history(t.history().where(F.col("ingested_at") < cut))
+    notices.update_notices(store, store.times("history"))
+    stamps = refresh.arrival_order(t.landing())
+    for s in sorted(stamps, reverse=True)[::3] if order == "newest first" else stamps[:4]:
+        notices.notice_drops(store, t.landing().where(refresh.stamp_from_path("file_path") == F.lit(s)))
+    pairs = series.daily_pairs(store.read_history())
+    expected = series.alert_episodes(pairs, -5.0).withColumn("is_open", F.col("closed_at").isNull()).drop("closed_at")
+    found = notices.notices(store)
+    assert Counter(found.collect()) == Counter(expected.collect())
+    assert found.where("is_open").groupBy("exchange_id", "base_asset").count().where("count > 1").count() == 0
+    assert found.where("is_open").count() > 0
