@@ -501,9 +501,7 @@ def summary_asof(spark, data_dir, at=None):
 def price_candles(spark, data_dir, width="1 hour"):
     """Open, high, low and close per instrument and hour, stored as a table."""
     store = new_store(spark, "candles")
-    candles = markets.price_candles(FeedTables(spark, data_dir).history(), width)
-    candles.write.saveAsTable(f"{store.presentation}.price_candles")
-    return spark.table(f"{store.presentation}.price_candles")
+    return _as_table(store, markets.price_candles(FeedTables(spark, data_dir).history(), width), "price_candles")
 
 
 def cross_exchange_gaps(spark, data_dir):
@@ -523,6 +521,39 @@ def portfolio_allocation(spark, data_dir):
     return markets.portfolio_allocation(t.history(), t.table("holdings"))
 
 
+def portfolio_attribution(spark, data_dir):
+    """What each position gained or lost over the last 24 hours."""
+    t = FeedTables(spark, data_dir)
+    return markets.portfolio_attribution(t.history(), t.table("holdings"))
+
+
+def range_breakouts(spark, data_dir):
+    """Every moment at which a price left its range of the past 24 hours."""
+    return markets.range_breakouts(FeedTables(spark, data_dir).history())
+
+
+def reference_prices(spark, data_dir):
+    """One volume-weighted price per asset and snapshot across all exchanges."""
+    return markets.reference_prices(FeedTables(spark, data_dir).history())
+
+
+def _as_table(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
+    rows.write.saveAsTable(f"{store.presentation}.{name}")
+    return store.spark.table(f"{store.presentation}.{name}")
+
+
+def market_status_periods(spark, data_dir):
+    """When each market was open, halted or in maintenance, stored as a table."""
+    periods = markets.market_status_periods(FeedTables(spark, data_dir).history())
+    return _as_table(new_store(spark, "status"), periods, "market_status_periods")
+
+
+def resolve_watchlists(spark, data_dir):
+    """The listed instrument that each watchlist entry means, stored as a table."""
+    t = FeedTables(spark, data_dir)
+    return _as_table(new_store(spark, "watchlists"), markets.resolve_watchlists(t.entries(), t.history()), "resolved_watchlists")
+
+
 def watchlist_correlations(spark, data_dir):
     """How closely the instruments of each watchlist move together."""
     t = FeedTables(spark, data_dir)

@@ -1,11 +1,15 @@
-"""Market reports: candles, price gaps, portfolio values and how instruments move together."""
+"""Market reports: candles, price gaps, breakouts, fair prices, trading status, and what
+portfolios hold, are worth and gain."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.expressions import keys_present
+from pricepanel.functions.expressions import DAILY_RETENTION, elapsed, instant, interval_micros, keys_present, micros
+from pricepanel.operators.series import newest_time
 from pricepanel.schemas import KEY
 from pricepanel.session import broadcast_if_small, checkpoint_root
 
@@ -100,3 +104,126 @@ def watchlist_correlations(daily: DataFrame, pairs: DataFrame) -> DataFrame:
         "watchlist_id", F.col("a.exchange_id").alias("exchange_a"), F.col("a.base_asset").alias("asset_a"),
         F.col("b.exchange_id").alias("exchange_b"), F.col("b.base_asset").alias("asset_b"), "n_times", "correlation",
     )
+
+
+def portfolio_attribution(quotes: DataFrame, holdings: DataFrame, span: timedelta = DAILY_RETENTION) -> DataFrame:
+    """What each position gained or lost between the earliest snapshot within ``span``
+    of the newest one and the newest, and what that adds to the portfolio's change in percent.
+
+    Positions without a price at both ends have no row and don't count.
+    """
+    newest = newest_time(quotes)
+    first = None if newest is None else quotes.where(F.col("ingested_at") >= instant(elapsed(newest, -span))).agg(F.min("ingested_at")).first()[0]
+
+    def prices(at: datetime | None, name: str) -> DataFrame:
+        quoted = quotes.limit(0) if at is None else quotes.where(F.col("ingested_at") == instant(at))
+        return held_prices(quoted, holdings).select(*KEY, F.col("price").alias(name))
+
+    lots = holdings.where("quantity is not null").groupBy("watchlist_id", *KEY).agg(F.sum("quantity").alias("quantity"))
+    rows = lots.join(prices(first, "price_before"), KEY).join(prices(newest, "price_now"), KEY)
+    rows = rows.withColumn("gain", F.col("quantity") * (F.col("price_now") - F.col("price_before")))
+    totals = rows.groupBy("watchlist_id").agg(F.sum(F.col("quantity") * F.col("price_before")).alias("total"))
+    return rows.join(totals, "watchlist_id").select(
+        "watchlist_id", *KEY, "quantity", "price_before", "price_now", "gain",
+        F.try_divide(F.col("gain") * 100, F.col("total")).alias("contribution_pct"),
+    )
+
+
+def range_breakouts(quotes: DataFrame, span: timedelta = DAILY_RETENTION, least_age: timedelta = timedelta(days=1)) -> DataFrame:
+    """Every time at which an instrument's price left its range of the ``span`` before.
+
+    Instruments whose first price is younger than ``least_age`` aren't judged. Of
+    several prices at one time, the greatest can break out upwards and the least downwards.
+    """
+    times = quotes.where(keys_present() & F.col("price").isNotNull()).groupBy(*KEY, "ingested_at")
+    times = times.agg(F.min("price").alias("low"), F.max("price").alias("high")).withColumn("_us", micros("ingested_at"))
+    in_order = Window.partitionBy(*KEY).orderBy("_us")
+    before = in_order.rangeBetween(-interval_micros(span), -1)
+    judged = times.select(
+        "*",
+        F.min(F.struct("low", "ingested_at")).over(before).alias("lowest"),
+        F.min(F.struct((-F.col("high")).alias("high"), F.col("ingested_at"))).over(before).alias("highest"),
+        F.min("_us").over(in_order).alias("_first"),
+    ).where(F.col("_first") <= F.col("_us") - interval_micros(least_age))
+
+    def breakout(direction: str, broken: Column, price: str, previous: Column, at: Column) -> Column:
+        row = F.struct(
+            F.lit(direction).alias("direction"), F.col(price).alias("price"), previous.alias("previous_price"), at.alias("previous_at")
+        )
+        return F.when(broken, row)
+
+    top = -F.col("highest.high")
+    both = F.array(
+        breakout("high", F.col("high") > top, "high", top, F.col("highest.ingested_at")),
+        breakout("low", F.col("low") < F.col("lowest.low"), "low", F.col("lowest.low"), F.col("lowest.ingested_at")),
+    )
+    return judged.select(F.col("ingested_at").alias("snapshot_at"), *KEY, F.inline(F.filter(both, lambda b: b.isNotNull())))
+
+
+def reference_prices(quotes: DataFrame) -> DataFrame:
+    """One price per asset and snapshot over all exchanges, weighted by volume.
+
+    ``top_share`` is the largest exchange's part of the volume. Repeated quotes count once.
+    """
+    fields = ["ingested_at", "exchange_id", "symbol", "base_asset", "quote_asset", "price", "volume_24h"]
+    offers = quotes.where(keys_present() & (F.col("price") > 0) & (F.col("volume_24h") > 0)).select(*fields).distinct()
+    volume = F.col("volume_24h").cast("double")
+    venues = offers.groupBy("ingested_at", "base_asset", "exchange_id").agg(
+        F.sum(volume).alias("volume"), F.sum(F.col("price").cast("double") * volume).alias("worth")
+    )
+    total = F.sum("volume")
+    return venues.groupBy(F.col("ingested_at").alias("snapshot_at"), "base_asset").agg(
+        F.count("*").alias("n_exchanges"), total.alias("total_volume"),
+        (F.sum("worth") / total).alias("reference_price"), (F.max("volume") / total).alias("top_share"),
+    )
+
+
+def market_status_periods(quotes: DataFrame) -> DataFrame:
+    """The unbroken runs of snapshots in which a market had the same status.
+
+    ``valid_to`` is the start of the market's next period, null for its last. Of
+    several statuses at one time the least counts; no status is one of its own.
+    Snapshots without the market neither end nor extend a period.
+    """
+    market = ["exchange_id", "symbol"]
+    times = quotes.where(keys_present(*market)).groupBy(*market, "ingested_at").agg(F.min("status").alias("status"))
+    in_order = Window.partitionBy(*market).orderBy("ingested_at")
+    same = F.lag("status").over(in_order).eqNullSafe(F.col("status")) & (F.row_number().over(in_order) > 1)
+    starts = times.select("*", F.when(same, 0).otherwise(1).alias("_starts"))
+    runs = starts.withColumn("_run", F.sum("_starts").over(in_order)).groupBy(*market, "_run").agg(
+        F.min("status").alias("status"), F.min("ingested_at").alias("valid_from"), F.count("*").alias("n_snapshots")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*market).orderBy("valid_from"))
+    return runs.select(*market, "status", "valid_from", following.alias("valid_to"), "n_snapshots")
+
+
+def resolve_watchlists(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each instrument typed into a watchlist with the listed one that it means.
+
+    An entry that isn't listed as typed is ``corrected`` if exactly one listed
+    instrument differs from it in case and outer white space only; it is ``ambiguous``
+    if several do, else ``unknown``.
+    """
+
+    def plain(c: str) -> Column:
+        return F.lower(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+    listed = quotes.where(keys_present()).select(*KEY).distinct()
+    typed = entries.select("watchlist_id", *KEY).distinct()
+    alike = listed.groupBy(plain("exchange_id").alias("_exchange"), plain("base_asset").alias("_asset")).agg(
+        F.count("*").alias("_alike"), F.min(F.struct(*KEY)).alias("_listed")
+    )
+    exact = listed.withColumn("_exact", F.lit(True))
+    rows = typed.join(exact, KEY, "left").join(
+        alike, (plain("exchange_id") == F.col("_exchange")) & (plain("base_asset") == F.col("_asset")), "left"
+    )
+    status = (
+        F.when(F.col("_exact"), "exact").when(F.col("_alike") == 1, "corrected").when(F.col("_alike") > 1, "ambiguous").otherwise("unknown")
+    )
+
+    def found(c: str) -> Column:
+        return F.when(F.col("_exact"), F.col(c)).when(F.col("_alike") == 1, F.col(f"_listed.{c}"))
+
+    return rows.select(
+        "watchlist_id", *KEY, status.alias("status"), found("exchange_id").alias("listed_exchange"), found("base_asset").alias("listed_asset")
+    )

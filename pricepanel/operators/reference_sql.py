@@ -67,6 +67,11 @@ QUERIES: dict[str, tuple[list, str]] = {
     "cross_exchange_gaps": ([], "cross_exchange_gaps"),
     "portfolio_valuation": ([], "portfolio_valuation"),
     "portfolio_allocation": ([], "portfolio_allocation"),
+    "portfolio_attribution": ([], "portfolio_attribution"),
+    "range_breakouts": ([], "range_breakouts"),
+    "reference_prices": ([], "reference_prices"),
+    "market_status_periods": ([], "market_status_periods"),
+    "resolve_watchlists": ([], "resolve_watchlists"),
     "drop_alert_episodes": (["daily_all", "alert_times"], "drop_alert_episodes"),
     "exchange_coverage": ([], "exchange_coverage"),
     "feed_change_check": ([], "feed_change_check"),
