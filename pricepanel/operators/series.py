@@ -273,7 +273,12 @@ def alert_pairs(daily: DataFrame, threshold: float) -> DataFrame:
 
 
 def alert_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Unbroken runs of an instrument's drop alerts, one row per run.
+    """Unbroken runs of an instrument's drop alerts, one row per run."""
+    return closing_episodes(pairs, threshold).drop("closed_at")
+
+
+def closing_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Unbroken runs of an instrument's drop alerts, and when each was over.
 
     ``pairs`` are daily rows of all stored times. They are first reduced to one
     row per instrument and time, so repeated rows change nothing. Times without a
@@ -309,6 +314,7 @@ __all__ = [
     "baseline_times",
     "bootstrap_daily",
     "bootstrap_summary",
+    "closing_episodes",
     "daily_pairs",
     "earlier_times",
     "hourly_change",

@@ -45,7 +45,7 @@ def update_notices(
     old = changeable(store.read("drop_notices")).checkpoint()
     start = old.where("_changeable").agg(F.min("started_at")).first()[0]
     start = first if start is None else min(first, start, key=to_epoch_micros)
-    new = series.alert_episodes(_pairs(store, start, lookback), threshold)
+    new = series.closing_episodes(_pairs(store, start, lookback), threshold)
     new = changeable(new.withColumn("day", F.date_trunc("day", "started_at"))).where("_changeable")
     day = F.date_trunc("day", instant(start))
     kept = old.where(~F.col("_changeable") & (F.col("day") >= day))

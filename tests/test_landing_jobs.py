@@ -118,7 +118,7 @@ def test_notices_equal_episodes(spark, sf001, order):
     for s in sorted(stamps, reverse=True)[::3] if order == "newest first" else stamps[:4]:
         notices.notice_drops(store, t.landing().where(refresh.stamp_from_path("file_path") == F.lit(s)))
     pairs = series.daily_pairs(store.read_history())
-    expected = series.alert_episodes(pairs, -5.0).withColumn("is_open", F.col("closed_at").isNull()).drop("closed_at")
+    expected = series.closing_episodes(pairs, -5.0).withColumn("is_open", F.col("closed_at").isNull()).drop("closed_at")
     found = notices.notices(store)
     assert Counter(found.collect()) == Counter(expected.collect())
     assert found.where("is_open").groupBy("exchange_id", "base_asset").count().where("count > 1").count() == 0
