@@ -95,6 +95,12 @@ class Profile:
         return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
+    @cached_property
+    def base_failed(self) -> bool:
+        """Too short, or over a fifth of the words in repeated phrases."""
+        return self.n_words < 10 or 100 * self.n_repeat_words > 20 * self.n_words
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named condition that good documents meet."""
@@ -105,25 +111,28 @@ class Rule:
 
 # Limits are loose enough for prose of any topic in languages written with spaces.
 RULES = (
-    Rule("enough words", lambda p: p.n_words >= 10),
     Rule("few symbols", lambda p: 10 * p.n_symbols <= p.n_words),
     Rule("usual word length", lambda p: 2 * p.n_words <= p.word_chars <= 20 * p.n_words),
     Rule("not shouting", lambda p: p.count(UPPER) <= max(20, p.count(LOWER))),
     Rule("few exclamations", lambda p: 10 * p.count(b"!") <= 3 * p.n_words),
     Rule("mostly letters", lambda p: 2 * p.n_marks <= p.word_chars),
     Rule("few repeated lines", lambda p: 2 * p.n_dup_lines <= len(p.lines)),
-    Rule("few repeated phrases", lambda p: 5 * p.n_repeat_words <= p.n_words),
 )
 
 
 def measure_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> list[tuple[str, int, float]]:
-    """Each rule's rejected documents and seconds on a sample of about ``rows`` rows."""
+    """Each rule's rejected documents and seconds on a sample of about ``rows`` rows.
+
+    Documents that fail the base never reach a rule, so they don't count.
+    """
     fraction = min(1.0, rows / max(1, docs.count()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rejected, seconds = [0] * len(rules), [0.0] * len(rules)
         for batch in text_slices(batches, "text"):
             for text in batch.column("text").to_pylist():
+                if Profile(text).base_failed:
+                    continue
                 for i, rule in enumerate(rules):
                     profile = Profile(text)  # a new one: each rule pays for what it needs
                     began = time.perf_counter()
@@ -164,9 +173,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             rows = []
             for text in batch.column("text").to_pylist():
                 p = Profile(text)
-                failed = p.n_words < 10 or 100 * p.n_repeat_words > 20 * p.n_words
-                kept = not failed and all(rule.passes(p) for rule in cascade)
-                rows.append((*(getattr(p, c) for c in counts), failed, kept))
+                kept = not p.base_failed and all(rule.passes(p) for rule in cascade)
+                rows.append((*(getattr(p, c) for c in counts), p.base_failed, kept))
             columns = [pa.array(c) for c in zip(*rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *columns], names=["doc_id", *counts, "base_failed", "kept"]

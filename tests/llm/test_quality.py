@@ -39,6 +39,21 @@ def test_counts_and_verdicts(spark):
     assert quality_rules.apply_rules(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_cascade_equals_all_rules_in_plain_order(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, 60) for _ in range(40)] + ["few words"] * 30
+    texts += ["\n".join([prose(rng, 4)] * 2 + [prose(rng, 3)] * 3) for _ in range(10)]
+    texts += [t.replace(" ", sep) for t in texts[:20] for sep in ("! ", " # ", " 4,5.6 ", " " + "long" * 30 + " ")] + [t.upper() for t in texts[:9]]
+    docs = documents(spark, texts)
+    profiles = [quality_rules.Profile(t) for t in texts]
+    expected = [not p.base_failed and all([rule.passes(p) for rule in quality_rules.RULES]) for p in profiles]
+    assert [r["kept"] for r in quality_rules.apply_rules(docs).orderBy("doc_id").collect()] == expected
+    assert 0 < sum(expected) < len(texts)
+    # Only documents that pass the base are counted, and every rule can reject some.
+    counted = {name: n for name, n, _ in quality_rules.measure_rules(docs, rows=10**6)}
+    assert counted == {r.name: sum(not p.base_failed and not r.passes(p) for p in profiles) for r in quality_rules.RULES}
+
+
 def test_order_is_by_rejections_per_second():
     assert quality_rules.order_rules([("slow", 9, 9.0), ("fast", 5, 1.0), ("idle", 0, 0.1)]) == ["fast", "slow", "idle"]
 
