@@ -7,8 +7,10 @@
    many documents share doesn't bring them together.
 3. The sets that share a signature form a group around the one with the smallest
    id. The group's centre is compared with every member. A member that isn't
-   linked to the centre queries the group: only if enough of its shingles are in
-   the union of the group's shingles is the group opened and compared in full.
+   linked to the centre queries the group: the number of its shingles in the union
+   of the group's shingles bounds what it can share with anyone. The group is opened
+   only for members that can reach the threshold within these bounds, and two members
+   that meet in several groups are compared in the first one only.
 
 Every pair that meets the threshold is linked or connected through the centre,
 so the components are exact. Links are never listed for all pairs of a group.
@@ -29,7 +31,8 @@ from pricepanel.llm.components import connected_components
 from pricepanel.llm.texts import stored, text_slices
 from pricepanel.session import broadcast_if_small
 
-GROUP_ROWS = 500  # members of a group that one task compares
+GROUP_ROWS = 500  # members, and queries from other parts of a group, that one task compares
+CENTRE_COLUMNS = 4_096
 BUCKET_SIGNATURES = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -155,6 +158,20 @@ def _stars(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     return signed.groupBy("bucket").applyInArrow(gather, "centre long, member long").distinct()
 
 
+def _share_a_value(lists: list[np.ndarray]) -> np.ndarray:
+    """For every pair of ``lists`` whether some value is in both."""
+    shared = np.zeros((len(lists), len(lists)), bool)
+    values, column = np.unique(np.concatenate(lists), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], np.repeat(np.arange(len(lists)), [len(x) for x in lists])[order]
+    for start in range(0, len(values), CENTRE_COLUMNS):
+        a, b = np.searchsorted(column, [start, start + CENTRE_COLUMNS])
+        has = np.zeros((len(lists), CENTRE_COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        shared |= has @ has.T > 0
+    return shared
+
+
 class _Group:
     """The shingle sets of some members, and how much of each is in another set."""
 
@@ -168,6 +185,9 @@ class _Group:
         self.labels = table["label"].to_numpy()[right]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
         self.rows = np.arange(len(self.sets))
+        self.common = np.zeros(len(self.sets), np.int64)  # the most shingles that a row can share with another
+        earlier = table["earlier"].to_pylist()
+        self.met = _share_a_value([np.array(earlier[i], np.int64) for i in right]) if right else np.zeros((0, 0), bool)
 
     def similar(self, found: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Those of ``rows`` whose sets meet the threshold with the set ``found``."""
@@ -183,19 +203,31 @@ class _Group:
         """Links from ``row`` to the components among ``rows`` that have a similar set.
 
         ``labels`` names every row's component and is brought up to date. Rows of
-        the same component as ``row`` aren't compared again.
+        the same component as ``row``, those it meets in an earlier group and those that
+        can't share enough with it aren't compared.
         """
-        similar = self.similar(self.sets[row], rows[labels[rows] != labels[row]])
+        most = np.minimum(self.common[row], self.common[rows])
+        able = 100 * most >= self.percent * (self.sizes[row] + self.sizes[rows] - most)
+        similar = self.similar(self.sets[row], rows[able & (labels[rows] != labels[row]) & ~self.met[row, rows]])
+        if not len(similar):
+            return []
         found, first = np.unique(labels[similar], return_index=True)
         labels[np.isin(labels, found)] = labels[row]
         return [(int(self.ids[row]), int(self.ids[i])) for i in similar[first]]
 
-    def may_hold(self, found: np.ndarray, union: np.ndarray) -> bool:
-        """Whether any member can be similar, judged by the union of their shingles."""
-        if not len(union):
-            return False
-        at = np.minimum(np.searchsorted(union, found), len(union) - 1)
-        return 100 * int((union[at] == found).sum()) >= self.percent * len(found)
+    def bound(self, rows: np.ndarray, others: np.ndarray) -> None:
+        """Note how many shingles of each of ``rows`` are in the union of the sets of ``others``."""
+        if len(rows) and len(others):
+            union = np.unique(np.concatenate([self.sets[i] for i in others]))
+            shingle = np.concatenate([self.sets[i] for i in rows])
+            at = np.minimum(np.searchsorted(union, shingle), len(union) - 1)
+            sizes = self.sizes[rows]
+            self.common[rows] = np.add.reduceat((union[at] == shingle).astype(np.int64), np.cumsum(sizes) - sizes)
+
+    def bound_all(self) -> None:
+        """Note how many shingles of each row are in some other row's set as well."""
+        _, of, held = np.unique(np.concatenate(self.sets), return_inverse=True, return_counts=True)
+        self.common = np.add.reduceat((held[of] > 1).astype(np.int64), np.cumsum(self.sizes) - self.sizes)
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -210,11 +242,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     signs = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * 4 * (100 - percent) // (100 + percent)
     stars = stored(_stars(docs, size, percent, 1 + signs // BUCKET_SIGNATURES), "shingle-groups")
 
+    # Each member knows the earlier groups it is in, so that no pair is compared in two of them.
     parts = stars.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
-    members = stars.join(parts, "centre").select("centre", "member", own.alias("part"), "parts", F.lit(False).alias("query"), F.col("member").alias("label"))
+    centres_of = stars.groupBy("member").agg(F.collect_list("centre").alias("centres"))
+    earlier = F.filter("centres", lambda c: c < F.col("centre")).alias("earlier")
+    members = stars.join(parts, "centre").join(centres_of, "member").select(
+        "centre", "member", own.alias("part"), F.lit(0).alias("block"), "parts", F.lit(False).alias("query"), F.col("member").alias("label"), earlier
+    )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    centres = parts.select("centre", F.col("centre").alias("member"), every_part, "parts", F.lit(True).alias("query"), F.col("centre").alias("label"))
+    centres = parts.select(
+        "centre", F.col("centre").alias("member"), every_part, F.lit(0).alias("block"), "parts", F.lit(True).alias("query"),
+        F.col("centre").alias("label"), F.array().cast("array<long>").alias("earlier"),
+    )
     first = sets.where("set_id is not null").groupBy(F.col("set_id").alias("member")).agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text")
 
@@ -222,8 +262,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         rows = stored(rows.join(first, "member"), "group-members")
         wanted = broadcast_if_small(rows.select("doc_id").distinct())  # if so, other texts aren't shuffled
         with_text = texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
-        with_text = with_text.select("centre", "part", "parts", "member", "query", "label", "text")
-        return with_text.groupBy("centre", "part")
+        with_text = with_text.select("centre", "part", "block", "parts", "member", "query", "label", "earlier", "text")
+        return with_text.groupBy("centre", "part", "block")
 
     # ``open`` rows are members of a divided group that still have to query its other parts.
     schema = "a long, b long, centre long, part int, parts int"
@@ -245,23 +285,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         labels = group.rows.copy()
         labels[linked] = at[0]
         rest = np.setdiff1d(group.rows, linked)
-        # Of the union, a query's own shingles count only if another member has them too.
-        union, held = np.unique(np.concatenate(group.sets), return_counts=True)
-        union = union[held > 1]
+        group.bound_all()
         for i in rest:
-            if group.may_hold(group.sets[i], union):
-                pairs += group.connect(i, group.rows, labels)
+            pairs += group.connect(i, group.rows, labels)
         return link_rows(pairs, [(int(group.ids[i]), centre, part, parts) for i in rest] if parts > 1 else [])
 
     def query(table: pa.Table) -> pa.Table:
         group = _Group(table, size, percent)
-        members = group.rows[~group.query]
-        if not len(members):
-            return link_rows([], [])
-        union, pairs, labels = np.unique(np.concatenate([group.sets[i] for i in members])), [], group.labels.copy()
-        for i in np.flatnonzero(group.query):
-            if group.may_hold(group.sets[i], union):
-                pairs += group.connect(i, members, labels)
+        members, queries, labels, pairs = group.rows[~group.query], group.rows[group.query], group.labels.copy(), []
+        group.bound(members, queries)
+        group.bound(queries, members)
+        for i in queries:
+            pairs += group.connect(i, members, labels)
         return link_rows(pairs, [])
 
     links = stored(grouped(members.union(centres.select(members.columns))).applyInArrow(compare, schema), "shingle-links")
@@ -269,14 +304,22 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     if not open_rows.isEmpty():
         # Queries need to be compared only with members that aren't connected with them yet.
         known = connected_components(links.where("b is not null").select("a", "b"))
+        # They come in blocks, so that a task holds a bounded number of members and of queries.
+        blocks = open_rows.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
         others = F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part"))
-        queries = open_rows.select("centre", F.col("a").alias("member"), F.explode(others).alias("part"), "parts", F.lit(True).alias("query"))
-        asked = members.drop("label").join(open_rows.select("centre").distinct(), "centre", "left_semi").select(queries.columns)
-        rows = asked.union(queries).join(known, F.col("member") == F.col("node"), "left")
-        rows = rows.select(*queries.columns, F.coalesce("component", "member").alias("label"))
+        block = F.pmod(F.xxhash64("member", F.lit(1)), F.col("blocks")).cast("int")
+        key = ["centre", "member", "part", "block", "query"]
+        queries = open_rows.withColumnRenamed("a", "member").join(blocks, "centre")
+        queries = queries.select("centre", "member", F.explode(others).alias("part"), block.alias("block"), F.lit(True).alias("query"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        asked = members.drop("block").join(blocks, "centre").select("centre", "member", "part", every_block, "query")
+        rows = asked.select(key).union(queries.select(key)).join(known, F.col("member") == F.col("node"), "left")
+        rows = rows.select(*key, F.coalesce("component", "member").alias("label"))
         # A part whose rows are all connected has nothing to add.
-        spread = rows.groupBy("centre", "part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-        rows = rows.join(spread.select("centre", "part"), ["centre", "part"], "left_semi").select(members.columns)
+        task = ["centre", "part", "block"]
+        spread = rows.groupBy(task).agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+        rows = rows.join(spread.select(task), task, "left_semi").join(parts, "centre").join(centres_of, "member")
+        rows = rows.select(*(earlier if c == "earlier" else c for c in members.columns))
         links = links.union(grouped(rows).applyInArrow(query, schema))
     links = links.where("b is not null").select("a", "b").distinct()
     side = lambda name: first.select(F.col("member").alias(name), F.col("doc_id").alias(f"{name}_doc"))

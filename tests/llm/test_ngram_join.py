@@ -64,3 +64,18 @@ def test_similar_sets_share_a_signature():
 
 def test_empty_table(spark):
     assert ngram_join.near_copies(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_family_below_the_threshold(spark, monkeypatch):
+    """Texts that resemble each other too little to link, but share many signatures, and a few that do link."""
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", 40)
+    monkeypatch.setattr(ngram_join, "CENTRE_COLUMNS", 7)
+    rng = random.Random(2)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, 6) for _ in range(150)]
+    texts += [edited(rng, t, 1) for t in texts[:150:5]]
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_copies(documents(spark, texts), 5, 80).collect()}
+    sets = [word_set(t, 5) for t in texts]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    assert found == reachable(pairs, range(len(texts)))
+    assert len(set(found.values())) > 100
