@@ -10,6 +10,8 @@ pair by pair of blocks, so no task holds a whole list.
 Pivots keep a distance from each other. Otherwise a large group of similar
 vectors would hold many pivots that are nearly the same, each member would see
 others of them first, and pairs within the group would share too few.
+
+Equal vectors are one entry of the index with a count, however often they occur.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.components import connected_components
 from pricepanel.llm.texts import stored
+from pricepanel.session import broadcast_if_small
 
 SIMILARITY = 0.9
 NEAREST = 6  # pivots that describe a vector
@@ -85,7 +88,7 @@ def _labels(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table, pivot: int, crossed: bool, similarity: float, shared: int) -> tuple[np.ndarray, ...]:
-    """Ids with links in one block of a list, their number of links and local component."""
+    """Ids with links in one block of a list, their number of links (copies count) and local component."""
     ids = table["vec_id"].to_numpy()
     near = np.stack(table["near"].to_numpy())
     vectors = np.stack(table["unit"].to_numpy())
@@ -98,7 +101,7 @@ def _compare(table: pa.Table, pivot: int, crossed: bool, similarity: float, shar
         half = table["half"].to_numpy()
         pairs &= half[:, None] != half[None, :]
     pairs &= vectors @ vectors.T >= similarity
-    links = pairs.sum(axis=1)
+    links = pairs @ table["copies"].to_numpy()
     kept = links > 0
     return ids[kept], links[kept], _labels(pairs[kept][:, kept], ids[kept])
 
@@ -109,9 +112,18 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, nearest: in
     Returns one row per row of ``vectors`` (vec_id, embedding): ``vec_id``,
     ``n_links`` (others linked directly), ``component_id`` (the smallest id
     reachable) and ``kept`` (whether it is the row's own). Vectors that can't be
-    compared link with nothing. Ids are expected to be unique.
+    compared, and rows without an id, link with nothing. Repeated rows link with each
+    other; different vectors that share an id each get the links of both.
     """
-    pivots = choose_pivots(vectors)
+    # Two 64-bit hashes stand for a vector. They skip nulls, so vectors with nulls get none.
+    whole = F.col("vec_id").isNotNull() & ~F.exists("embedding", lambda c: c.isNull())
+    rows = vectors.select("vec_id", "embedding", *(F.when(whole, F.xxhash64(F.lit(k), "embedding")).alias(f"hash{k}") for k in (1, 2)))
+    hashes = ["hash1", "hash2"]
+    distinct = rows.where("hash1 is not null").groupBy(hashes).agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
+    distinct = stored(distinct, "distinct-vectors")
+    pivots = choose_pivots(distinct)
     width = pivots.shape[1]
     shared = min(shared, len(pivots))  # a single group may have a single pivot
 
@@ -121,24 +133,24 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, nearest: in
             if not len(rows):
                 continue
             near = np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :nearest]
+            same = [batch.column(c).take(pa.array(rows)) for c in ("hash1", "hash2", "vec_id", "copies")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id").take(pa.array(rows)), pa.array(list(near), pa.list_(pa.int32())), pa.array(list(units), pa.list_(pa.float64()))],
-                names=["vec_id", "near", "unit"],
+                [*same, pa.array(list(near), pa.list_(pa.int32())), pa.array(list(units), pa.list_(pa.float64()))],
+                names=["hash1", "hash2", "vec_id", "copies", "near", "unit"],
             )
 
-    whole = vectors.select("vec_id", "embedding")
     if not len(pivots):
-        return whole.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    described = whole.mapInArrow(describe, "vec_id long, near array<int>, unit array<double>")
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    described = distinct.mapInArrow(describe, "hash1 long, hash2 long, vec_id long, copies long, near array<int>, unit array<double>")
     described = stored(described, "vectors")
-    listed = described.withColumn("pivot", F.explode("near"))
+    listed = described.drop(*hashes).withColumn("pivot", F.explode("near"))
     sizes = listed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     listed = listed.join(F.broadcast(sizes), "pivot").withColumn("mine", mine)  # a row per pivot, so at most MOST_PIVOTS
     listed = listed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     listed = listed.select(
         "pivot", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), F.col("mine").alias("half"),
-        "vec_id", "near", "unit",
+        "vec_id", "copies", "near", "unit",
     )
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
@@ -150,9 +162,12 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, nearest: in
     found = stored(found, "vector-links")
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("label").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    of_vector = described.select(*hashes, "vec_id", "copies").join(links, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
+    of_vector = of_vector.select(
+        *hashes, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component")
+    )
     component = F.coalesce("component", "vec_id")
-    joined = whole.select("vec_id").join(links, "vec_id", "left").join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    return joined.select(
+    return rows.drop("embedding").join(broadcast_if_small(of_vector.where("n_links > 0")), hashes, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
     )

@@ -67,3 +67,26 @@ def test_links(spark, monkeypatch):
     assert np.mean([found[n]["component_id"] == c for n, c in component.items()]) > 0.98
     assert all(found[5000 + k]["n_links"] == 0 for k in range(6))
     assert pivot_index.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_equal_vectors(spark, monkeypatch):
+    """A vector that a third of all rows hold is compared once; repeated rows and rows without an id have a result."""
+    monkeypatch.setattr(pivot_index, "BLOCK_ROWS", 100)
+    compared = []
+    stored = pivot_index.stored
+    monkeypatch.setattr(pivot_index, "stored", lambda df, label: compared.append((label, stored(df, label))) or compared[-1][1])
+    rng = np.random.default_rng(3)
+    hot, near = rng.normal(size=16), rng.normal(size=(600, 16))
+    rows = [(i + 10, hot.tolist()) for i in range(300)] + [(i + 1000, v.tolist()) for i, v in enumerate(near)]
+    rows += [(5, (hot * 1.001 + 0.01).tolist()), (6, near[0].tolist()), (6, near[0].tolist()), (None, hot.tolist())]
+    rows += [(i + 3000, v) for i, v in enumerate([[0.0] * 16, [0.0] * 16, [None, *hot[1:].tolist()], [None, *hot[1:].tolist()], hot[1:].tolist(), None, None])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = pivot_index.near_vectors(vectors).collect()
+    assert len(found) == len(rows)
+    of = {r["vec_id"]: r for r in found}
+    assert all((of[i + 10]["n_links"], of[i + 10]["component_id"], of[i + 10]["kept"]) == (300, 5, False) for i in range(300))
+    assert (of[5]["n_links"], of[5]["kept"]) == (300, True)
+    assert of[1000]["n_links"] >= 2 and of[1000]["component_id"] == 6 and sum(r["vec_id"] == 6 for r in found) == 2
+    assert of[None]["n_links"] == 0 and of[None]["kept"]
+    assert all(of[i + 3000]["n_links"] == 0 for i in range(7))
+    assert dict(compared)["vectors"].count() == 602
