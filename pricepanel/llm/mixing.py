@@ -88,8 +88,9 @@ def mix_plan(
     """How often the mix takes each document.
 
     Returns ``doc_id``, ``source``, ``size`` (words; a null text has none),
-    ``source_size``, ``target`` (its source's), ``copies`` (0 to ``max_passes``)
-    and ``taken`` (words, repeats counted), one row per row of ``docs``. The
+    ``source_size``, ``target`` (its source's), ``copies`` (0 to ``max_passes``),
+    ``taken`` (words, repeats counted) and ``places`` (where each copy taken stands in
+    the mix; they sort by finish time), one row per row of ``docs``. The
     shuffle depends on doc_id and seed alone, so reruns agree. A document
     without words uses no budget and is taken once if its turn comes.
     """
@@ -133,20 +134,21 @@ def mix_plan(
         first_out = F.struct(F.lit(cut["finish"]), F.lit(cut["turn"]).cast("long"), F.lit(cut["doc_id"]).cast("long"), F.lit(cut["nth"]))
         taken = F.size(F.filter("places", lambda place: place < first_out))
     return queues.withColumn("copies", taken).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        F.slice("places", F.lit(1), F.col("copies")).alias("places"),  # a document's copies are in order
     )
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as ``mix_plan`` takes it.
+    """The documents of the mix in order of their finish times, each as often as ``mix_plan`` takes it.
 
-    Keeps the columns of ``docs``. Rows with equal id, source and size are taken
-    equally often.
+    Any stretch of the result is mixed like the whole. Keeps the columns of ``docs``.
+    Rows with equal id, source and size are taken equally often.
     """
-    plan = mix_plan(docs, **options).groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
-    plan = plan.where("copies > 0").select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
+    most = F.max(F.struct("copies", "places"))["places"]
+    plan = mix_plan(docs, **options).groupBy("doc_id", "source", "size").agg(most.alias("places"))
+    plan = plan.where(F.size("places") > 0).select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     same = F.col("doc_id").eqNullSafe(F.col("_mix_doc_id")) & F.col("source").eqNullSafe(F.col("_mix_source"))
-    times = F.explode(F.array_repeat(F.lit(0), F.col("_mix_copies"))).alias("_mix_time")
-    taken = docs.join(plan, same & (words == F.col("_mix_size"))).select(*docs.columns, times)
-    return taken.drop("_mix_time")
+    taken = docs.join(plan, same & (words == F.col("_mix_size"))).select(*docs.columns, F.explode("_mix_places").alias("_mix_place"))
+    return taken.orderBy("_mix_place").drop("_mix_place")

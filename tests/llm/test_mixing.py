@@ -54,7 +54,13 @@ def test_plan(spark):
     assert sorted(mixing.mix_plan(docs.repartition(7)).collect()) == sorted(rows)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.count() == sum(r["copies"] for r in rows)
+    order = sorted((tuple(place), r["doc_id"]) for r in rows for place in r["places"])
+    assert len(order) == sum(r["copies"] for r in rows)
+    mix = [r["doc_id"] for r in mixed.collect()]
+    assert mix == [doc_id for _, doc_id in order]
+    for source in ("big", None):  # half of the mix has half of each source's words
+        half = sum(words[i] for i in mix[: len(mix) // 2] if of[i] == source)
+        assert half == pytest.approx(targets[source] / 2, rel=0.25) or largest[source] > targets[source] / 4
 
 
 @pytest.mark.parametrize("sizes", [(900, 100, 900, 900), (500, 200), (300, 300, 300, 300, 300, 300), (50, 20, 10, 4000)])
