@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import (
@@ -145,25 +145,46 @@ def exchange_coverage(quotes: DataFrame, lookback: timedelta = HOURLY_LOOKBACK)
     have no rows.
     """
     checkpoint_root(quotes.sparkSession)
-    steps = earlier_times(quotes, timedelta(microseconds=1), lookback).checkpoint()  # a few rows per snapshot
-    spans = steps.groupBy("snapshot_at").agg(F.count(F.lit(1)).alias("n_before"))
-    followers = steps.groupBy(F.col("baseline_at").alias("at")).agg(F.collect_list("snapshot_at").alias("later"))
-
-    seen = quotes.where(keys_present()).select(*KEY, F.col("ingested_at").alias("at")).distinct()
-    # Every presence speaks for its own snapshot and for those that look back on it.
-    now = F.array(F.struct(F.col("at").alias("snapshot_at"), F.lit(0).alias("before")))
-    before = F.transform(F.coalesce("later", F.array()), lambda t: F.struct(t.alias("snapshot_at"), F.lit(1).alias("before")))
-    votes = seen.join(broadcast_if_small(followers), "at", "left").select(*KEY, F.inline(F.concat(now, before)))
-    counted = votes.groupBy(*KEY, "snapshot_at").agg(F.sum("before").alias("n"), F.min("before").alias("absent"))
-    usual = counted.join(broadcast_if_small(spans), "snapshot_at").where("n > 0 and 2 * n >= n_before")
+    day = F.to_date("snapshot_at").alias("day")
+    steps = earlier_times(quotes, timedelta(microseconds=1), lookback).select(day, "*").checkpoint()  # a few rows per snapshot
+    before = steps.select("day", "snapshot_at", F.col("baseline_at").alias("at"), F.lit(True).alias("earlier"))
+    own = steps.select("day", "snapshot_at", F.col("snapshot_at").alias("at"), F.lit(False).alias("earlier")).distinct()
+    needed = before.union(own)
+
+    # The snapshots that a day needs are numbered. An instrument's presence in 64 of them is one
+    # number, so that an aggregation holds a few groups per instrument instead of one per quote.
+    place = F.row_number().over(Window.partitionBy("day").orderBy("at")) - 1
+    places = needed.select("day", "at").distinct().select("day", "at", F.floor(place / 64).cast("int").alias("word"), (place % 64).alias("place"))
+    places = places.select("day", "at", "word", F.expr("shiftleft(1L, place)").alias("bit")).checkpoint()
+
+    marks = needed.join(places, ["day", "at"]).groupBy("day", "snapshot_at", "word").agg(
+        F.bit_or(F.when(F.col("earlier"), F.col("bit")).otherwise(0)).alias("before"),
+        F.bit_or(F.when(F.col("earlier"), 0).otherwise(F.col("bit"))).alias("now"),
+    )
+    judged = marks.groupBy("day", "snapshot_at").agg(
+        F.sum(F.bit_count("before")).alias("n_before"), F.collect_list(F.struct("word", "before", "now")).alias("marks")
+    )
+
+    seen = quotes.where(keys_present()).select(*KEY, F.col("ingested_at").alias("at"))
+    words = seen.join(broadcast_if_small(places), "at").groupBy(*KEY, "day", "word").agg(F.bit_or("bit").alias("bits"))
+    days = words.groupBy(*KEY, "day").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
     last = seen.groupBy(*KEY).agg(F.max("at").alias("last_at"))
-    returning = (F.col("absent") == 1) & (F.col("last_at") > F.col("snapshot_at"))
-    present = F.count_if(F.col("absent") == 0)
-    return usual.join(last, KEY).groupBy("exchange_id", "snapshot_at").agg(
+
+    def common(mark: Column, which: str) -> Column:
+        """How many of the mark's snapshots have the instrument."""
+        return F.bit_count(F.coalesce(F.try_element_at("words", mark["word"]), F.lit(0)).bitwiseAND(mark[which]))
+
+    n = F.aggregate("marks", F.lit(0), lambda total, mark: total + common(mark, "before"))
+    there = F.exists("marks", lambda mark: common(mark, "now") > 0)
+    usual = days.join(last, KEY).join(broadcast_if_small(judged), "day").select(
+        "exchange_id", "snapshot_at", "last_at", "n_before", n.alias("n"), there.alias("there")
+    )
+    present = F.count_if("there")
+    return usual.where("n > 0 and 2 * n >= n_before").groupBy("exchange_id", "snapshot_at").agg(
         F.count(F.lit(1)).alias("n_usual"),
         present.alias("n_present"),
         (present / F.count(F.lit(1))).alias("share"),
-        F.count_if(returning).alias("n_returning"),
+        F.count_if(~F.col("there") & (F.col("last_at") > F.col("snapshot_at"))).alias("n_returning"),
     )
 
 

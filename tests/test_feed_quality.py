@@ -3,6 +3,7 @@ figures. All quotes are made up for the test."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pricepanel.operators import monitoring, series
@@ -28,6 +29,25 @@ def test_coverage_tells_missing_pages_from_delistings(spark):
     assert (found[AT[5]].n_usual, found[AT[5]].n_present) == (2, 2)
 
 
+def test_coverage_of_a_dense_feed_across_midnight(spark):
+    """More snapshots than one number holds, some on either side of a day's end."""
+    at = [datetime(2024, 3, 1, 22, 50) + timedelta(seconds=45 * i) for i in range(180)]
+    there = {"A": set(range(180)), "B": {i for i in range(180) if i % 5}, "C": set(range(40, 95)), "D": set(range(0, 180, 3))}
+    rows = [quote(a, at[i]) for a, held in there.items() for i in sorted(held)]
+    found = monitoring.exchange_coverage(spark.createDataFrame(rows, QUOTES))
+    expected = {}
+    for i, t in enumerate(at):
+        before = [j for j in range(i) if t - at[j] <= timedelta(minutes=62)]
+        usual = [a for a, held in there.items() if before and (n := len(held & set(before))) and 2 * n >= len(before)]
+        if usual:
+            absent = [a for a in usual if i not in there[a]]
+            expected[t] = (len(usual), len(usual) - len(absent), sum(max(there[a]) > i for a in absent))
+    assert {r.snapshot_at: (r.n_usual, r.n_present, r.n_returning) for r in found.collect()} == expected
+    # A group per instrument and snapshot would fill a task's memory.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[exchange_id#\d+, base_asset#\d+, (snapshot_at|at)#", plan)
+
+
 def test_repeated_runs_keep_one_copy(spark):
     twice = [quote(a, AT[0]) for a in "ABC"] * 2 + [quote("D", AT[0])]  # D came with one of the runs only
     once = [quote(a, AT[1]) for a in "ABC"] + [quote("A", AT[1])]  # a minority repeats
