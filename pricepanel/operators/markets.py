@@ -5,13 +5,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.expressions import DAILY_RETENTION, elapsed, instant, interval_micros, keys_present, micros
 from pricepanel.operators.series import newest_time
 from pricepanel.schemas import KEY
-from pricepanel.session import broadcast_if_small, checkpoint_root
+from pricepanel.session import broadcast_if_small
+
+SERIES_PER_PART = 200  # instruments of a watchlist that one part holds
 
 
 def price_candles(quotes: DataFrame, width: str = "1 hour") -> DataFrame:
@@ -82,27 +87,59 @@ def portfolio_allocation(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
 def watchlist_correlations(daily: DataFrame, pairs: DataFrame) -> DataFrame:
     """Correlation of the hourly changes of every two instruments of a watchlist.
 
-    ``pairs`` holds the distinct instruments of every watchlist. Two instruments
-    are correlated once, however many watchlists hold both. The coefficient is
-    NULL where one of them never changes or they share one time only.
+    ``pairs`` holds the distinct instruments of every watchlist. The coefficient is
+    NULL where one of them never changes or they share one time only. An
+    instrument's changes travel as one series, not once per pair and time. Large
+    watchlists are cut into parts, and a task compares two of them.
     """
-    checkpoint_root(daily.sparkSession)
-    one, other = F.struct(*KEY).alias("a"), F.struct(*KEY).alias("b")
-    both = pairs.select("watchlist_id", one).join(pairs.select("watchlist_id", other), "watchlist_id").where("a < b").checkpoint()
-    held = daily.where("change_1h is not null").join(pairs.select(*KEY).distinct(), KEY, "left_semi")
-    changes = held.groupBy(F.struct(*KEY).alias("key"), "price_time").agg(F.min("change_1h").cast("double").alias("change"))
 
-    def side(name: str) -> DataFrame:
-        return changes.select(F.col("key").alias(name), "price_time", F.col("change").alias(f"change_{name}"))
+    def correlate(table: pa.Table) -> pa.Table:
+        """Compare the series of one part with each other, or those of two parts across."""
+        table = table.sort_by([(c, "ascending") for c in KEY])
+        series = table["changes"].combine_chunks()
+        change = series.flatten().field("change").to_numpy()
+        row = np.repeat(np.arange(len(table)), pc.list_value_length(series).to_numpy())
+        at = np.unique(series.flatten().field("price_time").cast(pa.int64()).to_numpy(), return_inverse=True)[1]
+        shape = (len(table), at.max() + 1)
+        values, held, rank = np.zeros(shape), np.zeros(shape, bool), np.zeros(shape, np.int64)
+        values[row, at], held[row, at] = change, True
+        rank[row, at] = np.unique(change, return_inverse=True)[1]  # equal changes have one rank, NaN too
+        part, apart = table["part"].to_numpy(), table["one"][0] != table["two"][0]
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
+        for a in range(len(table)):
+            b = np.arange(a + 1, len(table))
+            b = b[part[b] != part[a]] if apart else b
+            both = held[b] & held[a]
+            n = both.sum(axis=1)
+            b, both, n = b[n > 0], both[n > 0], n[n > 0]
+            constant, centred = np.zeros(len(b), bool), []
+            for x, order in ((values[a], rank[a]), (values[b], rank[b])):
+                constant |= np.where(both, order, -1).max(axis=1) == np.where(both, order, len(change)).min(axis=1)
+                mean = np.where(both, x, 0).sum(axis=1) / n
+                centred.append(np.where(both, x - mean[:, None], 0))
+            x, y = centred
+            with np.errstate(all="ignore"):
+                correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1)) / np.sqrt((y * y).sum(axis=1))
+            found.append((np.full(len(b), a), b, n, correlation, constant))
+        a, b, n, correlation, constant = map(np.concatenate, zip(*found))
+        return pa.table({
+            "watchlist_id": table["watchlist_id"].take(a),
+            "exchange_a": table["exchange_id"].take(a), "asset_a": table["base_asset"].take(a),
+            "exchange_b": table["exchange_id"].take(b), "asset_b": table["base_asset"].take(b),
+            "n_times": n, "correlation": pa.array(correlation, mask=constant),
+        })
 
-    x, y = F.col("change_a"), F.col("change_b")
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    found = both.select("a", "b").distinct().join(side("a"), "a").join(side("b"), ["b", "price_time"]).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n_times"), F.when(varies, F.corr(x, y)).alias("correlation")
-    )
-    return both.join(found, ["a", "b"]).select(
-        "watchlist_id", F.col("a.exchange_id").alias("exchange_a"), F.col("a.base_asset").alias("asset_a"),
-        F.col("b.exchange_id").alias("exchange_b"), F.col("b.base_asset").alias("asset_b"), "n_times", "correlation",
+    held = daily.where("change_1h is not null").join(pairs.select(*KEY).distinct(), KEY, "left_semi")
+    changes = held.groupBy(*KEY, "price_time").agg(F.min("change_1h").cast("double").alias("change"))
+    series = changes.groupBy(*KEY).agg(F.collect_list(F.struct("price_time", "change")).alias("changes"))
+    parts = pairs.groupBy("watchlist_id").agg(F.ceil(F.count("*") / SERIES_PER_PART).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64(*KEY), F.col("parts")).cast("int").alias("part")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    rows = pairs.join(parts, "watchlist_id").select("watchlist_id", *KEY, part, other).join(series, KEY)
+    rows = rows.select("*", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    return rows.groupBy("watchlist_id", "one", "two").applyInArrow(
+        correlate,
+        "watchlist_id long, exchange_a string, asset_a string, exchange_b string, asset_b string, n_times long, correlation double",
     )
 
 

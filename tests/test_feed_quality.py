@@ -6,7 +6,9 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta
 
-from pricepanel.operators import monitoring, series
+import numpy as np
+
+from pricepanel.operators import markets, monitoring, series
 from pricepanel.plans.dashboards import dashboard_figures
 from pricepanel.schemas import DAILY, QUOTES, SUMMARY
 
@@ -48,6 +50,30 @@ def test_coverage_of_a_dense_feed_across_midnight(spark):
     assert not re.search(r"Aggregate \[exchange_id#\d+, base_asset#\d+, (snapshot_at|at)#", plan)
 
 
+def test_correlations_of_a_large_watchlist(spark):
+    rng, n = np.random.default_rng(1), 450
+    changes = rng.normal(size=(n, 6)).astype(np.float32)
+    changes[7] = 1.5
+    there = rng.random((n, 6)) < 0.8
+    daily = [("EX0", f"A{i:03}", 1.0, 0.0, AT[t], float(changes[i, t])) for i in range(n) for t in range(6) if there[i, t]]
+    daily = spark.createDataFrame(daily, DAILY)
+    pairs = spark.createDataFrame([(1, "EX0", f"A{i:03}") for i in range(n)] + [(2, "EX0", "A003"), (2, "EX0", "A001")], "watchlist_id long, exchange_id string, base_asset string")
+    found = markets.watchlist_correlations(daily, pairs)
+    rows = {(r.watchlist_id, int(r.asset_a[1:]), int(r.asset_b[1:])): r for r in found.collect()}
+    both = {(1, a, b): there[a] & there[b] for a in range(n) for b in range(a + 1, n)}
+    both[2, 1, 3] = both[1, 1, 3]
+    assert set(rows) == {k for k, shared in both.items() if shared.any()}
+    for (w, a, b), r in rows.items():
+        shared = both[w, a, b]
+        assert r.n_times == shared.sum()
+        if r.n_times == 1 or 7 in (a, b):
+            assert r.correlation is None
+        else:
+            assert abs(r.correlation - np.corrcoef(changes[a, shared].astype(float), changes[b, shared].astype(float))[0, 1]) < 1e-9
+    # Joined by time as well, every pair would bring a row for each time.
+    assert not re.search(r"Join Inner.*price_time", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_repeated_runs_keep_one_copy(spark):
     twice = [quote(a, AT[0]) for a in "ABC"] * 2 + [quote("D", AT[0])]  # D came with one of the runs only
     once = [quote(a, AT[1]) for a in "ABC"] + [quote("A", AT[1])]  # a minority repeats
