@@ -28,7 +28,7 @@ from pricepanel.functions.expressions import (
     minutes_between,
     percent_change,
 )
-from pricepanel.schemas import DAILY_COLUMNS, KEY, SUMMARY_COLUMNS
+from pricepanel.schemas import ALERT, DAILY_COLUMNS, KEY, SUMMARY_COLUMNS
 from pricepanel.session import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpoint_root
 
 
@@ -278,17 +278,25 @@ def alert_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def closing_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Unbroken runs of an instrument's drop alerts, and when each was over.
+    """Unbroken runs of an instrument's drop alerts, and when each was over."""
+    return alert_runs(alert_times(pairs), threshold).drop("alerts")
 
-    ``pairs`` are daily rows of all stored times. They are first reduced to one
-    row per instrument and time, so repeated rows change nothing. Times without a
-    row of the instrument neither end nor extend a run. ``closed_at`` is the
-    instrument's first calm time after the run, null while there is none.
-    """
-    t = F.lit(float(threshold))
-    times = pairs.groupBy(*KEY, "price_time").agg(
+
+def alert_times(pairs: DataFrame) -> DataFrame:
+    """Daily rows reduced to one per instrument and time, so that repeated rows change nothing."""
+    return pairs.groupBy(*KEY, "price_time").agg(
         F.min("change_1h").alias("change_1h"), F.min("change_24h").alias("change_24h"), F.min("price").alias("price")
     )
+
+
+def alert_runs(times: DataFrame, threshold: float) -> DataFrame:
+    """Unbroken runs of an instrument's drop alerts, when each was over, and its ``alerts``.
+
+    ``times`` has one row per instrument and time. Times without a row of the
+    instrument neither end nor extend a run. ``closed_at`` is the instrument's
+    first calm time after the run, null while there is none.
+    """
+    t = F.lit(float(threshold))
     alerts = F.coalesce(F.least("change_1h", "change_24h") <= t, F.lit(False))
     in_order = Window.partitionBy(*KEY).orderBy("price_time")
     # Calm times so far number the runs: the count stands still within one.
@@ -303,6 +311,7 @@ def closing_episodes(pairs: DataFrame, threshold: float) -> DataFrame:
         F.min("change_24h").alias("worst_change_24h"),
         F.min("price").alias("low_price"),
         F.max(F.struct("price_time", "_later"))["_later"].alias("closed_at"),
+        F.collect_list(F.struct(*ALERT.names)).alias("alerts"),
     ).drop("_run")
 
 
@@ -310,6 +319,8 @@ __all__ = [
     "DAILY_COLUMNS",
     "alert_episodes",
     "alert_pairs",
+    "alert_runs",
+    "alert_times",
     "backfill_daily",
     "baseline_times",
     "bootstrap_daily",

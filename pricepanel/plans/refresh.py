@@ -103,6 +103,19 @@ def affected_times(held: list[int], stamps: list[int], lookback: int, cutoff: in
     return found
 
 
+def baselines_of(held: list[int], times: list[int], lookback: int) -> dict[int, int]:
+    """The earliest snapshot within the look-back of each of ``times``, found without reading
+    history (all in microseconds, ``held`` ascending)."""
+    return {t: held[bisect_left(held, t - lookback)] for t in times}
+
+
+def baseline_map(store: TableStore, baselines: dict[int, int]) -> DataFrame:
+    """Baselines as ``snapshot_at`` and ``baseline_at``."""
+    return store.spark.createDataFrame(list(baselines.items()), "t long, b long").select(
+        F.timestamp_micros("t").alias("snapshot_at"), F.timestamp_micros("b").alias("baseline_at")
+    )
+
+
 def update_daily(
     store: TableStore,
     stamps: list[datetime],
@@ -119,8 +132,7 @@ def update_daily(
     changed = sorted(to_epoch_micros(s) for s in stamps)
     cutoff = to_epoch_micros(series.retention_cutoff(newest, keep))
     times = affected_times(held, changed, reach, cutoff)
-    # The earliest snapshot within the look-back, found without reading history.
-    bases = {t: held[bisect_left(held, t - reach)] for t in times}
+    bases = baselines_of(held, times, reach)
     with store.new_version():
         gone = set(changed) - set(held)
         if times:
@@ -129,9 +141,7 @@ def update_daily(
                 base = from_epoch_micros(bases[times[0]])
                 pairs = series.snapshot_changes(store.read("history", times=at), store.read("history", times=[base]))
             else:
-                known = store.spark.createDataFrame(list(bases.items()), "t long, b long").select(
-                    F.timestamp_micros("t").alias("snapshot_at"), F.timestamp_micros("b").alias("baseline_at")
-                )
+                known = baseline_map(store, bases)
                 window = store.read("history", since=from_epoch_micros(min(bases.values())), until=at[-1])
                 pairs = series.daily_pairs(window, lookback, since=at[0], until=at[-1], baselines=known)
             store.replace("daily", pairs, at)

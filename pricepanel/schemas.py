@@ -118,7 +118,17 @@ LANDING_LOG = T.StructType(
 )
 
 
-# One notice per price drop, kept by the day it started on.
+# What a price drop did in one snapshot.
+ALERT = T.StructType(
+    [
+        T.StructField("price_time", T.TimestampType()),
+        T.StructField("change_1h", T.FloatType()),
+        T.StructField("change_24h", T.FloatType()),
+        T.StructField("price", T.FloatType()),
+    ]
+)
+
+# One notice per price drop with the alerts it is made of, kept by the day it started on.
 NOTICES = T.StructType(
     [
         T.StructField("exchange_id", T.StringType()),
@@ -130,6 +140,7 @@ NOTICES = T.StructType(
         T.StructField("worst_change_24h", T.FloatType()),
         T.StructField("low_price", T.FloatType()),
         T.StructField("closed_at", T.TimestampType()),
+        T.StructField("alerts", T.ArrayType(ALERT)),
         T.StructField("day", T.TimestampType()),
     ]
 )

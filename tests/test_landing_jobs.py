@@ -4,7 +4,7 @@ and jobs, and runs that stop half-way leave the tables as one complete run does.
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pricepanel import jobs
 from pricepanel.operators import series
 from pricepanel.plans import notices, refresh
+from pricepanel.schemas import QUOTES
 from pricepanel.sources import landing
+from pricepanel.sources.tables import TableStore
 from pricepanel.streaming import landing_stream
 from test_plans import plan_text
 
@@ -123,3 +125,26 @@ def test_notices_equal_episodes(spark, sf001, order):
     assert Counter(found.collect()) == Counter(expected.collect())
     assert found.where("is_open").groupBy("exchange_id", "base_asset").count().where("count > 1").count() == 0
     assert found.where("is_open").count() > 0
+
+
+def test_a_long_drop_does_not_make_updates_read_old_history(spark, monkeypatch):
+    at = [datetime(2024, 3, 1) + timedelta(minutes=30 * i) for i in range(60)]
+    # Made-up quotes: one instrument falls all the time, one recovers at the end.
+    rows = [("EX0", "X", a, "USD", 1.0, -9.0 if a == "A" or i < 59 else 0.0, 0.1, 1.0, "open", t, t) for a in "AB" for i, t in enumerate(at)]
+    history = spark.createDataFrame(rows, QUOTES)
+    store = jobs.new_store(spark, "long-drop")
+    store.write_history(history.where(F.col("ingested_at") < F.lit(at[59])))
+    notices.update_notices(store, store.times("history"))
+    store.write_history(history.where(F.col("ingested_at") == F.lit(at[59])))
+    since, read = [], TableStore.read
+
+    def noted(self, table, **bounds):
+        if table == "history":
+            since.append(bounds.get("since"))
+        return read(self, table, **bounds)
+
+    monkeypatch.setattr(TableStore, "read", noted)
+    notices.update_notices(store, store.times("history")[-1:])
+    found = {r.base_asset: (r.started_at, r.n_snapshots, r.is_open) for r in notices.notices(store).collect()}
+    assert found == {"A": (at[0], 60, True), "B": (at[0], 59, False)}
+    assert since and min(since) >= at[56]
