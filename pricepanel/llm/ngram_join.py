@@ -11,6 +11,10 @@
    of the group's shingles bounds what it can share with anyone. The group is opened
    only for members that can reach the threshold within these bounds, and two members
    that meet in several groups are compared in the first one only.
+4. A large group is divided, and its parts are opened one by one. Members of different
+   parts that aren't connected by then are found by their rarest shingles: two similar
+   sets share one of the few that each holds beyond what the threshold asks for. So a
+   member meets those with the same rare passage, not the whole group.
 
 Every pair that meets the threshold is linked or connected through the centre,
 so the components are exact. Links are never listed for all pairs of a group.
@@ -31,9 +35,10 @@ from pricepanel.llm.components import connected_components
 from pricepanel.llm.texts import stored, text_slices
 from pricepanel.session import broadcast_if_small
 
-GROUP_ROWS = 500  # members, and queries from other parts of a group, that one task compares
+GROUP_ROWS = 500  # members of a group that one task compares
 CENTRE_COLUMNS = 4_096
 BUCKET_SIGNATURES = 1_000_000
+TALLY_BITS = 20  # log2 of the counters that tell rare shingles from frequent ones
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _33, _32 = np.uint64(33), np.uint64(32)
@@ -172,6 +177,95 @@ def _share_a_value(lists: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def _shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of the texts of ``rows`` fall to each counter.
+
+    The counters only order the shingles, so it does no harm that several share one.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << TALLY_BITS, np.int64)
+        for batch in text_slices(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                np.add.at(held, _counter(shingles(text, size)), 1)
+        at = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], names=["counter", "held"])
+
+    found = rows.select("text").mapInArrow(tally, "counter long, held long").groupBy("counter").agg(F.sum("held").alias("held")).toArrow()
+    counts = np.zeros(1 << TALLY_BITS, np.int64)
+    counts[found["counter"].to_numpy()] = found["held"].to_numpy()
+    return counts
+
+
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - TALLY_BITS)).astype(np.int64)
+
+
+def _possible_pairs(table: pa.Table) -> pa.Table:
+    """``centre`` and ``member``: sets with a rare shingle in common that may be similar and aren't connected.
+
+    Each row is a set with one of its rarest shingles; ``most`` is the largest size of a
+    set that can be similar if this is the first shingle they share.
+    """
+    columns = ("shingle", "member", "label", "size", "most")
+    rows = np.stack([table[c].to_numpy() for c in columns])
+    rows = rows[:, np.argsort(rows[0], kind="stable")]
+
+    def groups() -> tuple[np.ndarray, np.ndarray]:
+        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        return first, np.diff(np.append(first, rows.shape[1]))
+
+    for _ in range(2):  # without the rows that have no partner, others may have none either
+        if not rows.shape[1]:
+            break
+        first, lengths = groups()
+        spread = np.minimum.reduceat(rows[2], first) != np.maximum.reduceat(rows[2], first)
+        least, most = np.minimum.reduceat(rows[3], first), np.maximum.reduceat(rows[4], first)
+        rows = rows[:, np.repeat(spread, lengths) & (rows[4] >= np.repeat(least, lengths)) & (rows[3] <= np.repeat(most, lengths))]
+    pairs = [np.zeros((2, 0), np.int64)]
+    for start, length in zip(*groups()) if rows.shape[1] else ():
+        _, member, label, size, most = rows[:, start : start + length]
+        names, counts = np.unique(label, return_counts=True)
+        asking = label != names[counts.argmax()]  # the largest component needn't query the others as well
+        for i in np.flatnonzero(asking):
+            able = (size <= most[i]) & (most >= size[i]) & (label != label[i]) & (~asking | (member > member[i]))
+            pairs.append(np.stack([np.full(able.sum(), member[i]), member[able]]))
+    found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.table({"centre": found[0], "member": found[1]})
+
+
+def _rare_pairs(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Pairs of sets with different labels that their rarest shingles allow to be similar.
+
+    ``rows`` has ``member``, ``label`` and ``text``. In any fixed order of the shingles,
+    similar sets share one among the first that each can do without. With the rarest first,
+    few other sets have it. No similar pair is missed.
+    """
+    counts = _shingle_counts(rows, size)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            out = [np.zeros((5, 0), np.int64)]
+            for member, label, text in zip(*(batch.column(c).to_pylist() for c in ("member", "label", "text"))):
+                found = shingles(text, size)
+                n = len(found)
+                if not n or set_id(found) != member:
+                    continue
+                held = counts[_counter(found)]
+                first = np.lexsort((found, held))[: n + 1 + -n * percent // 100]
+                most = (100 + percent) * (n - np.arange(len(first))) // percent - n
+                shared = held[first] > 1
+                same = np.ones(shared.sum(), np.int64)
+                out.append(np.stack([found[first][shared].view(np.int64), same * member, same * label, same * n, most[shared]]))
+            columns = np.concatenate(out, axis=1)
+            bucket = (_mixed(columns[0].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (bucket, *columns)], names=schema.replace(" long", "").split(", "))
+
+    schema = "bucket long, shingle long, member long, label long, size long, most long"
+    rare = rows.select("member", "label", "text").mapInArrow(rarest, schema)
+    return rare.groupBy("bucket").applyInArrow(_possible_pairs, "centre long, member long").distinct()
+
+
 class _Group:
     """The shingle sets of some members, and how much of each is in another set."""
 
@@ -181,8 +275,6 @@ class _Group:
         # An id that several documents share may bring other texts along.
         right = [i for i, s in enumerate(sets) if len(s) and set_id(s) == ids[i]]
         self.ids, self.sets, self.percent = ids[right], [sets[i] for i in right], percent
-        self.query = table["query"].to_numpy(zero_copy_only=False)[right]
-        self.labels = table["label"].to_numpy()[right]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
         self.rows = np.arange(len(self.sets))
         self.common = np.zeros(len(self.sets), np.int64)  # the most shingles that a row can share with another
@@ -215,15 +307,6 @@ class _Group:
         labels[np.isin(labels, found)] = labels[row]
         return [(int(self.ids[row]), int(self.ids[i])) for i in similar[first]]
 
-    def bound(self, rows: np.ndarray, others: np.ndarray) -> None:
-        """Note how many shingles of each of ``rows`` are in the union of the sets of ``others``."""
-        if len(rows) and len(others):
-            union = np.unique(np.concatenate([self.sets[i] for i in others]))
-            shingle = np.concatenate([self.sets[i] for i in rows])
-            at = np.minimum(np.searchsorted(union, shingle), len(union) - 1)
-            sizes = self.sizes[rows]
-            self.common[rows] = np.add.reduceat((union[at] == shingle).astype(np.int64), np.cumsum(sizes) - sizes)
-
     def bound_all(self) -> None:
         """Note how many shingles of each row are in some other row's set as well."""
         _, of, held = np.unique(np.concatenate(self.sets), return_inverse=True, return_counts=True)
@@ -240,88 +323,59 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     sets = stored(document_sets(docs, size), "shingle-sets")
     signs = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * 4 * (100 - percent) // (100 + percent)
-    stars = stored(_stars(docs, size, percent, 1 + signs // BUCKET_SIGNATURES), "shingle-groups")
-
-    # Each member knows the earlier groups it is in, so that no pair is compared in two of them.
-    parts = stars.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
-    centres_of = stars.groupBy("member").agg(F.collect_list("centre").alias("centres"))
-    earlier = F.filter("centres", lambda c: c < F.col("centre")).alias("earlier")
-    members = stars.join(parts, "centre").join(centres_of, "member").select(
-        "centre", "member", own.alias("part"), F.lit(0).alias("block"), "parts", F.lit(False).alias("query"), F.col("member").alias("label"), earlier
-    )
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    centres = parts.select(
-        "centre", F.col("centre").alias("member"), every_part, F.lit(0).alias("block"), "parts", F.lit(True).alias("query"),
-        F.col("centre").alias("label"), F.array().cast("array<long>").alias("earlier"),
-    )
+    buckets = 1 + signs // BUCKET_SIGNATURES
+    stars = stored(_stars(docs, size, percent, buckets), "shingle-groups")
     first = sets.where("set_id is not null").groupBy(F.col("set_id").alias("member")).agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text")
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        rows = stored(rows.join(first, "member"), "group-members")
+    def with_texts(rows: DataFrame) -> DataFrame:
         wanted = broadcast_if_small(rows.select("doc_id").distinct())  # if so, other texts aren't shuffled
-        with_text = texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
-        with_text = with_text.select("centre", "part", "block", "parts", "member", "query", "label", "earlier", "text")
-        return with_text.groupBy("centre", "part", "block")
-
-    # ``open`` rows are members of a divided group that still have to query its other parts.
-    schema = "a long, b long, centre long, part int, parts int"
-
-    def link_rows(pairs: list[tuple[int, int]], rest: list[tuple[int, int, int, int]]) -> pa.Table:
-        rows = [(a, b, None, None, None) for a, b in pairs] + [(m, None, c, p, n) for m, c, p, n in rest]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        columns = zip(*rows) if rows else [[]] * 5
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["a", "b", "centre", "part", "parts"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        group = _Group(table, size, percent)
-        centre, part, parts = (table[c][0].as_py() for c in ("centre", "part", "parts"))
-        at = np.flatnonzero(group.ids == centre)
-        if not len(at):
-            return link_rows([], [])
-        linked = group.similar(group.sets[at[0]], group.rows)
-        pairs = [(centre, int(m)) for m in group.ids[linked]]
-        labels = group.rows.copy()
-        labels[linked] = at[0]
-        rest = np.setdiff1d(group.rows, linked)
-        group.bound_all()
-        for i in rest:
-            pairs += group.connect(i, group.rows, labels)
-        return link_rows(pairs, [(int(group.ids[i]), centre, part, parts) for i in rest] if parts > 1 else [])
-
-    def query(table: pa.Table) -> pa.Table:
-        group = _Group(table, size, percent)
-        members, queries, labels, pairs = group.rows[~group.query], group.rows[group.query], group.labels.copy(), []
-        group.bound(members, queries)
-        group.bound(queries, members)
-        for i in queries:
-            pairs += group.connect(i, members, labels)
-        return link_rows(pairs, [])
-
-    links = stored(grouped(members.union(centres.select(members.columns))).applyInArrow(compare, schema), "shingle-links")
-    open_rows = links.where("b is null")
-    if not open_rows.isEmpty():
-        # Queries need to be compared only with members that aren't connected with them yet.
-        known = connected_components(links.where("b is not null").select("a", "b"))
-        # They come in blocks, so that a task holds a bounded number of members and of queries.
-        blocks = open_rows.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
-        others = F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part"))
-        block = F.pmod(F.xxhash64("member", F.lit(1)), F.col("blocks")).cast("int")
-        key = ["centre", "member", "part", "block", "query"]
-        queries = open_rows.withColumnRenamed("a", "member").join(blocks, "centre")
-        queries = queries.select("centre", "member", F.explode(others).alias("part"), block.alias("block"), F.lit(True).alias("query"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        asked = members.drop("block").join(blocks, "centre").select("centre", "member", "part", every_block, "query")
-        rows = asked.select(key).union(queries.select(key)).join(known, F.col("member") == F.col("node"), "left")
-        rows = rows.select(*key, F.coalesce("component", "member").alias("label"))
-        # A part whose rows are all connected has nothing to add.
-        task = ["centre", "part", "block"]
-        spread = rows.groupBy(task).agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-        rows = rows.join(spread.select(task), task, "left_semi").join(parts, "centre").join(centres_of, "member")
-        rows = rows.select(*(earlier if c == "earlier" else c for c in members.columns))
-        links = links.union(grouped(rows).applyInArrow(query, schema))
-    links = links.where("b is not null").select("a", "b").distinct()
+        return texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
+
+    def parts_of(stars: DataFrame) -> DataFrame:
+        return stars.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
+
+    def compare(stars: DataFrame, opened: bool) -> DataFrame:
+        """Links between centres and members and, if the groups are ``opened``, among the members of each part."""
+
+        def link(table: pa.Table) -> pa.Table:
+            group = _Group(table, size, percent)
+            centre = table["centre"][0].as_py()
+            at, pairs = np.flatnonzero(group.ids == centre), []
+            if len(at):
+                linked = group.similar(group.sets[at[0]], group.rows)
+                pairs = [(centre, int(m)) for m in group.ids[linked]]
+                if opened:
+                    labels = group.rows.copy()
+                    labels[linked] = at[0]
+                    group.bound_all()
+                    for i in np.setdiff1d(group.rows, linked):
+                        pairs += group.connect(i, group.rows, labels)
+            return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+        parts = parts_of(stars)
+        # Each member knows the earlier groups it is in, so that no pair is compared in two of them.
+        members = stars.groupBy("member").agg(F.collect_list("centre").alias("centres")).join(first, "member")
+        earlier = F.filter("centres", lambda c: c < F.col("centre")) if opened else F.array().cast("array<long>")
+        part = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
+        members = members.select("*", F.explode("centres").alias("centre")).join(parts, "centre")
+        members = members.select("centre", part.alias("part"), "member", "doc_id", earlier.alias("earlier"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        centres = parts.join(first, F.col("centre") == F.col("member"))
+        centres = centres.select("centre", every_part.alias("part"), "member", "doc_id", F.array().cast("array<long>").alias("earlier"))
+        rows = with_texts(stored(members.union(centres), "group-members")).select("centre", "part", "member", "earlier", "text")
+        return stored(rows.groupBy("centre", "part").applyInArrow(link, "a long, b long"), "shingle-links")
+
+    links = compare(stars, opened=True)
+    divided = stars.join(parts_of(stars).where("parts > 1"), "centre", "left_semi")
+    if not divided.isEmpty():
+        # Members of different parts need to be compared only if they aren't connected yet.
+        known = connected_components(links)
+        labels = divided.select("member").distinct().join(known, F.col("member") == F.col("node"), "left")
+        labels = labels.select("member", F.coalesce("component", "member").alias("label"))
+        left = with_texts(stored(labels.join(first, "member"), "divided-members"))
+        links = links.union(compare(stored(_rare_pairs(left, size, percent, buckets), "rare-pairs"), opened=False))
+    links = links.distinct()
     side = lambda name: first.select(F.col("member").alias(name), F.col("doc_id").alias(f"{name}_doc"))
     named = links.join(side("a"), "a").join(side("b"), "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
     components = connected_components(named).select(F.col("node").alias("first_doc"), "component")

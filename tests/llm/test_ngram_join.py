@@ -79,3 +79,25 @@ def test_family_below_the_threshold(spark, monkeypatch):
     pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
     assert found == reachable(pairs, range(len(texts)))
     assert len(set(found.values())) > 100
+
+
+def test_members_of_a_divided_group_meet_by_rare_shingles(spark, monkeypatch):
+    """Edited copies of one text: few rows are left to compare after the first pass, and no link is lost."""
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", 50)
+    keep, compared = ngram_join.stored, []
+
+    def counted(df, label):
+        out = keep(df, label)
+        if label == "group-members":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    rng = random.Random(5)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, rng.randrange(1, 9)) for _ in range(400)]
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_copies(documents(spark, texts), 4, 85).collect()}
+    sets = [word_set(t, 4) for t in texts]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    assert found == reachable(pairs, range(len(texts)))
+    assert len(compared) == 2 and compared[1] < compared[0] / 2
