@@ -21,6 +21,7 @@ from pricepanel.sources import json_io
 from pricepanel.sources.tables import TableStore
 
 REFRESH_EVERY = "10 minutes"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def landing_stream(
@@ -51,6 +52,21 @@ def landing_stream(
     return json_io.landing_rows(reader.load(root), root)
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` for the stream alone, which looks up arriving files in few tasks.
+
+    Spark looks up each file of a batch again, by default in a task of its own. The stream isn't listed in
+    ``spark.streams``; the query returned at its start controls it.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    most = 4 * spark.sparkContext.defaultParallelism
+    session.conf.set(LISTING_TASKS, str(min(int(spark.conf.get(LISTING_TASKS)), most)))
+    return session
+
+
 def _run(df: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
     return df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -71,7 +87,7 @@ def stream_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh.ingest(store.within(batch.sparkSession), batch)
 
-    stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
+    stream = landing_stream(_stream_session(store.spark), landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
@@ -93,7 +109,7 @@ def stream_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh.refresh_cycle(store.within(batch.sparkSession), batch, lookback, keep)
 
-    stream = landing_stream(store.spark, landing_root, max_files_per_trigger, archive_dir=archive_dir)
+    stream = landing_stream(_stream_session(store.spark), landing_root, max_files_per_trigger, archive_dir=archive_dir)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
@@ -111,7 +127,7 @@ def stream_notices(
     def handle(batch: DataFrame, batch_id: int) -> None:
         notices.notice_drops(store.within(batch.sparkSession), batch, threshold)
 
-    stream = landing_stream(store.spark, landing_root, max_files_per_trigger)
+    stream = landing_stream(_stream_session(store.spark), landing_root, max_files_per_trigger)
     return _run(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_EVERY})
 
 
