@@ -4,7 +4,7 @@ Ids are cut into blocks. Each block starts from a fresh model, so it can be
 decoded alone. The model predicts the next id from the last one (order 1) and
 the last two (order 2); how often such predictions held so far, for each pair
 of confidences, weighs them against an order-0 distribution over ranges of ids.
-The mixed frequencies drive a range coder with 64-bit arithmetic.
+The mixed distribution drives a range coder with 64-bit arithmetic.
 
 All blocks of a call advance together, one id at a time, as lanes of numpy
 arrays: the cost of a step is shared by thousands of blocks.
@@ -18,67 +18,75 @@ BLOCK_IDS = 4096
 MAX_ID = (1 << 20) - 2
 
 _NONE = (1 << 20) - 1  # an id that never occurs
-_SLOTS = 10  # log2 of the slots of a context table
+_GROUPS = 9  # log2 of the groups of a lane's context table
 _LEVELS = 3  # confidences 0 to 3
-_STEP, _LIMIT = 24, 4000  # added to a seen symbol's frequency; rows above the limit are halved
+_SURER, _SUREST = 1 << 20, _LEVELS << 20  # a context table holds an id and, above it, its confidence
 _HIT2, _HIT1, _RANGES = 0, 1, 2  # symbols: the guess of order 2, that of order 1, then the ranges
-# Order-0 ranges of ids, four times as wide each; a vocabulary's first ids are its most frequent.
-_BITS = np.array([0, 0, *range(0, 22, 2)], np.uint64)  # log2 of a symbol's width
-_BASE = np.array([0, 0, *((4**k - 1) // 3 for k in range(11))], np.int64)
-_ONE, _32 = np.uint64(1), np.uint64(32)
+# Order-0 ranges of ids: each is twice as wide as the last, but for the outermost ones.
+_BITS = np.array([0, 0, 6, *range(6, 16), 19, 19], np.uint64)  # log2 of a symbol's width
+_BASE = np.array([0, 0, 0, *(1 << k for k in range(6, 17)), (1 << 16) + (1 << 19)], np.int64)
+_RANGE = np.searchsorted(_BASE[_RANGES:], np.arange(0, 1 << 20, 64), side="right") + _RANGES - 1  # of 64 ids each
+
+# A distribution is a row of 16 cumulative frequencies; symbol s lies between entries s and s + 1.
+_TOTAL = 13  # log2 of the sum of frequencies
+_LEAST = 4  # frequencies don't fall below it
+_SPLIT = np.arange(16)
+_EVEN = (_SPLIT << _TOTAL) // 15
+_ONLY = _SPLIT * _LEAST + (_SPLIT > np.arange(15)[:, None]) * ((1 << _TOTAL) - 15 * _LEAST)  # all for one symbol
+_ONLY = _ONLY.astype(np.int16)
+
+_ONE, _32, _56 = np.uint64(1), np.uint64(32), np.uint64(56)
 _LOW = np.uint64((1 << 32) - 1)
 _WORD = np.uint64(1 << 32)
+_BYTES = np.uint64(0x0101010101010101)  # times it, the top byte is the sum of all bytes
 
 
 class _Model:
     """The predictions of all lanes and what they have learned."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.symbols = len(_BASE)
-        self.freq = np.full((_LEVELS + 1) ** 2 * self.symbols * lanes, 8, np.int32)
-        self.rows = (np.arange(self.symbols) * lanes)[:, None]
-        self.tables = np.full((2, lanes << _SLOTS), _NONE, np.int32)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.lanes = lanes
-
-    def predict(self, n: int) -> np.ndarray:
-        """Cumulative frequencies of the symbols, one column for each of the first ``n`` lanes."""
-        last, at = self.last[:n], self.lane[:n] << _SLOTS
-        mask = (1 << _SLOTS) - 1
-        self.slot1 = at + ((last * 40503 >> 4) & mask)
-        self.slot2 = at + (((last * 2654435761 + self.before[:n] * 40503) >> 12) & mask)
-        seen1, seen2 = self.tables[0].take(self.slot1), self.tables[1].take(self.slot2)
-        self.conf1, self.conf2 = seen1 >> 20, seen2 >> 20
-        self.guess1, self.guess2 = seen1 & _NONE, seen2 & _NONE
-        self.row = (self.conf2 * (_LEVELS + 1) + self.conf1) * (self.symbols * self.lanes) + self.lane[:n]
-        self.counts = self.freq.take(self.rows + self.row)
-        return np.cumsum(self.counts, axis=0, dtype=np.int32)
-
-    def learn(self, n: int, symbol: np.ndarray, ids: np.ndarray, total: np.ndarray) -> None:
-        cell = self.row + symbol * self.lanes
-        self.freq[cell] += _STEP
-        full = np.flatnonzero(total > _LIMIT - _STEP)
-        if full.size:
-            cells = self.rows + self.row[full]
-            self.freq[cells] = (self.freq[cells] + 1) >> 1
-        for table, slot, guess, conf in (
-            (self.tables[0], self.slot1, self.guess1, self.conf1),
-            (self.tables[1], self.slot2, self.guess2, self.conf2),
-        ):
-            table[slot] = ids | (np.minimum(conf + 1, _LEVELS) * (guess == ids) << 20)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _shift(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Narrow intervals to one leading word each: what to skip, then the new low and width."""
+        self.step = 0
+        self.cells = np.arange(lanes) * 16  # a lane's first row; also where its row starts in ``mixed``
+        self.rows = np.tile(_EVEN.astype(np.int16), (lanes * 16, 1))
+        # The last id chooses a group of four slots, of which the first is for order 1. The id before it
+        # chooses one of the others, for order 2. So both are found in one place of the memory.
+        self.table = np.full(lanes * 4 << _GROUPS, _NONE, np.int32)
+        self.groups = np.arange(lanes) * 4 << _GROUPS
+        self.slots = np.stack([self.groups, self.groups + 1])
+        self.other = np.ones(lanes, np.int64)
+
+    def predict(self) -> np.ndarray:
+        """Each lane's distribution of the next symbol."""
+        self.seen = self.table.take(self.slots)
+        self.guess1, self.guess2 = self.guesses = self.seen & _NONE
+        sure1, sure2 = self.seen >> 20
+        self.row = self.cells + (sure2 * (_LEVELS + 1) + sure1)
+        self.mixed = self.rows.take(self.row, axis=0)
+        return self.mixed
+
+    def learn(self, symbol: np.ndarray, ids: np.ndarray) -> None:
+        self.step += 1
+        new = _ONLY.take(symbol, axis=0)
+        new -= self.mixed
+        new >>= 3 if self.step < 24 else 4 if self.step < 200 else 5  # early ids count for more
+        new += self.mixed
+        self.rows.view("V32")[self.row, 0] = new.view("V32")[:, 0]
+        ids = ids.astype(np.int32)
+        entries = np.minimum(self.seen + _SURER, ids | _SUREST)
+        np.copyto(entries, ids, where=self.guesses != ids)
+        self.table[self.slots] = entries
+        mixed = ids * np.int32(40503)
+        np.add(self.groups, (mixed >> 2) & ((4 << _GROUPS) - 4), out=self.slots[0])
+        np.add(self.slots[0], self.other, out=self.slots[1])
+        self.other = ((mixed >> 4 & 0xFFFF) * 3 >> 16) + 1
+
+
+def _narrow(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow intervals to one leading word each: what to skip, then the new width."""
     left = _WORD - (low & _LOW)
-    split = width > left
-    right = np.where(split, width - left, 0).astype(np.uint64)
-    skip = np.where(right > left, left, 0).astype(np.uint64)
-    return skip, low + skip, np.where(skip > 0, right, np.minimum(width, left))
+    within = np.minimum(width, left)
+    right = width - within
+    return left * (right > left), np.maximum(within, right)
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
@@ -88,42 +96,42 @@ def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
     if int(ids.min()) < 0 or int(ids.max()) > MAX_ID:
         raise ValueError(f"token ids must be from 0 to {MAX_ID}")
     lanes = -(-len(ids) // block_ids)
-    rest = len(ids) - (lanes - 1) * block_ids
-    steps = np.zeros((block_ids if lanes > 1 else rest, lanes), np.int32)
-    padded = np.zeros(lanes * len(steps), np.int32)
+    length = min(block_ids, len(ids))
+    padded = np.zeros(lanes * length, np.int32)  # zeros fill up the last block
     padded[: len(ids)] = ids
-    steps[:] = padded.reshape(lanes, len(steps)).T
-    symbols = np.searchsorted(_BASE, steps, side="right") - 1
+    steps = np.ascontiguousarray(padded.reshape(lanes, length).T)
     model = _Model(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    words = np.empty((lanes, len(steps) + len(steps) // 2 + 4), np.uint32)
-    used = np.zeros(lanes, np.int64)
-    for t in range(len(steps)):
-        n = lanes if t < rest else lanes - 1
-        now = steps[t, :n]
-        ends = model.predict(n)
-        symbol = symbols[t, :n]
-        symbol[now == model.guess1] = _HIT1
-        symbol[now == model.guess2] = _HIT2
-        cell = symbol * n + model.lane[:n]
-        count = model.counts.take(cell)
-        unit = width[:n] // ends[-1].astype(np.uint64)
-        start = unit * (ends.take(cell) - count).astype(np.uint64)
-        span = unit * count.astype(np.uint64) >> _BITS.take(symbol)
-        start += span * ((now - _BASE.take(symbol)) * (symbol >= _RANGES)).astype(np.uint64)
-        low[:n] += start
-        width[:n] = span
-        small = np.flatnonzero(span < _WORD)
+    words = np.zeros((length + 2) * lanes, np.uint32)  # an id takes one at most
+    at = np.arange(lanes)  # where a lane's next word goes
+    for step in steps:
+        now = step.astype(np.int64)
+        mixed = model.predict().reshape(-1)
+        symbol = _RANGE.take(now >> 6)
+        np.copyto(symbol, _HIT1, where=now == model.guess1)
+        np.copyto(symbol, _HIT2, where=now == model.guess2)
+        cell = model.cells + symbol
+        first = mixed.take(cell)
+        count = mixed.take(cell + 1) - first
+        unit = width >> np.uint64(_TOTAL)
+        width = unit * count.astype(np.uint64) >> _BITS.take(symbol)
+        inner = (now - _BASE.take(symbol)) * (symbol >= _RANGES)
+        low += unit * first.astype(np.uint64) + width * inner.astype(np.uint64)
+        small = np.flatnonzero(width < _WORD)
         if small.size:
-            _, at, span = _shift(low[small], span[small])
-            words[small, used[small]] = at >> _32
-            used[small] += 1
-            low[small], width[small] = at << _32, span << _32
-        model.learn(n, symbol, now, ends[-1])
+            start = low[small]
+            skip, span = _narrow(start, width[small])
+            start += skip
+            to = at[small]
+            words[to] = start >> _32
+            at[small] = to + lanes
+            low[small], width[small] = start << _32, span << _32
+        model.learn(symbol, now)
     last = low + (width - _ONE)
-    words[np.arange(lanes), used] = last >> _32
-    words[np.arange(lanes), used + 1] = last & _LOW
-    return [row[: k + 2].astype("<u4").tobytes() for row, k in zip(words, used)]
+    words[at] = last >> _32
+    words[at + lanes] = last & _LOW
+    codes = np.ascontiguousarray(words.reshape(-1, lanes).T, "<u4")
+    return [row[: k + 2].tobytes() for row, k in zip(codes, at // lanes)]
 
 
 def decode_blocks(codes: list[bytes], n_ids: int, block_ids: int = BLOCK_IDS) -> np.ndarray:
@@ -131,40 +139,41 @@ def decode_blocks(codes: list[bytes], n_ids: int, block_ids: int = BLOCK_IDS) ->
     if not n_ids:
         return np.zeros(0, np.int32)
     lanes = len(codes)
-    rest = n_ids - (lanes - 1) * block_ids
-    steps = np.zeros((block_ids if lanes > 1 else rest, lanes), np.int32)
-    sizes = np.array([len(c) // 4 for c in codes])
-    words = np.zeros((lanes, sizes.max() + 2), np.uint64)
-    for row, code, k in zip(words, codes, sizes):
-        row[:k] = np.frombuffer(code, "<u4")
+    steps = np.zeros((min(block_ids, n_ids), lanes), np.int32)
+    longest = max(map(len, codes)) + 8
+    words = np.frombuffer(b"".join(c.ljust(longest, b"\0") for c in codes), "<u4")
+    words = np.ascontiguousarray(words.reshape(lanes, -1).T, np.uint32).reshape(-1)
     model = _Model(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    offset = (words[:, 0] << _32) | words[:, 1]  # the code less ``low``
-    used = np.full(lanes, 2)
-    for t in range(len(steps)):
-        n = lanes if t < rest else lanes - 1
-        ends = model.predict(n)
-        unit = width[:n] // ends[-1].astype(np.uint64)
-        value = np.minimum(offset[:n] // unit, ends[-1].astype(np.uint64) - _ONE).astype(np.int32)
-        symbol = (ends <= value).sum(axis=0)
-        cell = symbol * n + model.lane[:n]
-        count = model.counts.take(cell)
-        start = unit * (ends.take(cell) - count).astype(np.uint64)
+    offset = words[:lanes].astype(np.uint64) << _32 | words[lanes : 2 * lanes]  # the code less ``low``
+    at = np.arange(lanes) + 2 * lanes  # where a lane's next word is
+    for step in steps:
+        mixed = model.predict()
+        unit = width >> np.uint64(_TOTAL)
+        value = np.minimum(offset // unit, np.uint64((1 << _TOTAL) - 1)).astype(np.int16)
+        below = (mixed <= value[:, None]).view(np.uint64)
+        symbol = ((below[:, 0] + below[:, 1]) * _BYTES >> _56).astype(np.int64) - 1
+        cell, mixed = model.cells + symbol, mixed.reshape(-1)
+        first = mixed.take(cell)
+        count = mixed.take(cell + 1) - first
         bits = _BITS.take(symbol)
-        span = unit * count.astype(np.uint64) >> bits
-        inner = np.minimum((offset[:n] - start) // span, (_ONE << bits) - _ONE)
-        start += span * inner
+        width = unit * count.astype(np.uint64) >> bits
+        start = unit * first.astype(np.uint64)
+        inner = np.minimum((offset - start) // width, (_ONE << bits) - _ONE)
+        start += width * inner
+        low += start
+        offset -= start
         now = _BASE.take(symbol) + inner.astype(np.int64)
-        now += model.guess2 * (symbol == _HIT2) + model.guess1 * (symbol == _HIT1)
-        low[:n] += start
-        offset[:n] -= start
-        width[:n] = span
-        small = np.flatnonzero(span < _WORD)
+        np.copyto(now, model.guess1, where=symbol == _HIT1)
+        np.copyto(now, model.guess2, where=symbol == _HIT2)
+        small = np.flatnonzero(width < _WORD)
         if small.size:
-            skip, at, span = _shift(low[small], span[small])
-            offset[small] = (offset[small] - skip) << _32 | words[small, used[small]]
-            used[small] += 1
-            low[small], width[small] = at << _32, span << _32
-        steps[t, :n] = now
-        model.learn(n, symbol, now, ends[-1])
+            start = low[small]
+            skip, span = _narrow(start, width[small])
+            of = at[small]
+            offset[small] = (offset[small] - skip) << _32 | words[of]
+            at[small] = of + lanes
+            low[small], width[small] = (start + skip) << _32, span << _32
+        step[:] = now
+        model.learn(symbol, now)
     return steps.T.reshape(-1)[:n_ids]

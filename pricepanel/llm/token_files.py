@@ -9,6 +9,7 @@ stays within one block.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -16,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +31,14 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 2048
 SEGMENT_IDS = 4 << 20  # a segment ends with the document that reaches this many ids
-MEMO_PIECES = 250_000  # twice as many may be held
-GROUP_PIECES = 200
+SLICE_BYTES = 8 << 20  # of text encoded at a time
+KNOWN_BYTES = 16 << 20  # of pieces whose ids are remembered from one slice to the next
+GROUP_PIECES = 50  # encoded as one string
+
+# A space before white space or the end; a space to cut at; a letter followed by a punctuation mark.
+_UNEVEN = r" ([\s\x0b\x1c-\x1f\x{85}\x{180e}\p{Z}]|$)"
+_CUT = re.compile(r" (?=[^\s\u180e])")
+_MARK = r"^(?P<word>(?s:.*?)[A-Za-zÀ-ÖØ-öø-ÿ])(?P<mark>[!-/:-@\[-`{-~](?s:.*))$"
 
 SEGMENTS = (
     "file int, segment int, file_start long, n_ids long, first_doc long, doc_ids array<long>, "
@@ -43,63 +51,99 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return values.take(np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0))
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of frequent pieces.
+    """Encodes each distinct piece of many texts once and remembers its ids.
 
-    A byte-level vocabulary never joins a character that isn't white space with
-    a space after it, so texts are cut there. A text with white space before a
-    space is encoded whole.
+    A byte-level vocabulary splits texts before it joins bytes: always before a
+    space that no white space follows, and between a letter and a punctuation
+    mark. Pieces are cut at such places only, so their ids are those of the text.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._break = self._tokenizer.encode("\r", add_special_tokens=False).ids[0]
-        self._memo: dict[str, bytes | None] = {}
-        self._older: dict[str, bytes | None] = {}  # what was held before the memo last filled up
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces that start with a space, end without white space and hold no
-        carriage return. Joined by that character, which keeps a token of its own between
-        them, many are encoded in one call."""
-        groups = [pieces[i : i + GROUP_PIECES] for i in range(0, len(pieces), GROUP_PIECES)]
-        out: list[bytes] = []
-        for found in self._tokenizer.encode_batch_fast(["\r".join(g) + "\r" for g in groups], add_special_tokens=False):
-            ids = np.array(found.ids, "<u4")
-            code, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._break)).tolist()
-            out += [code[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        pieces = [t.split(" ") for t in texts]
-        if len(self._memo) > MEMO_PIECES:
-            self._older, self._memo = self._memo, {}
-        memo, older = self._memo, self._older
-        new = set().union(*(p[1:-1] for p in pieces)) - memo.keys()
-        memo.update({p: older[p] for p in new & older.keys()})  # pieces in use stay
-        new = list(new - older.keys())
-        safe = [p for p in new if p and not p[-1].isspace() and "\r" not in p]
-        memo.update(dict.fromkeys(new))
-        memo.update(zip(safe, self._piece_ids([" " + p for p in safe]), strict=True))
-        out: list[bytes | None] = []
-        ends: list[str] = []
-        for text, parts in zip(texts, pieces):
-            inner = [memo[p] for p in parts[1:-1]]
-            if len(parts) > 2 and None not in inner and parts[0] and not parts[0][-1].isspace():
-                out.append(b"".join(inner))
-                ends += [parts[0], " " + parts[-1]]
-            else:
-                out.append(None)
-                ends += [text, ""]
-        outer = self._ids(ends)
-        return [
-            outer[2 * i] + (inner or b"") + outer[2 * i + 1] for i, inner in enumerate(out)
-        ]
+        tokens = self._tokenizer.get_vocab()
+        self._spaced = np.zeros(max(tokens.values()) + 1, bool)  # whether a token starts with a space
+        self._spaced[[i for token, i in tokens.items() if token.startswith("\u0120")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode new pieces and return their numbers. Those whose only space is the first character are
+        joined and encoded together: the next token that starts with a space begins the next piece."""
+        spaced = pc.and_(pc.starts_with(pieces, " "), pc.equal(pc.count_substring(pieces, " "), 1))
+        words, others = pieces.filter(spaced), pieces.filter(pc.invert(spaced))
+        cuts = pa.array([*range(0, len(words), GROUP_PIECES), len(words)], pa.int32())
+        found = self._encode(pc.binary_join(pa.ListArray.from_arrays(cuts, words), "").to_pylist())
+        found = np.concatenate([np.zeros(0, np.int32), *found])
+        single = self._encode(others.to_pylist())
+        starts = np.flatnonzero(self._spaced.take(found))
+        lengths = np.append(np.diff(starts, append=len(found)), np.array([len(x) for x in single], np.int64))
+        numbers = np.empty(len(pieces), np.int64)
+        numbers[np.argsort(~spaced.to_numpy(zero_copy_only=False), kind="stable")] = len(self._known) + np.arange(len(pieces))
+        self._known = pa.concat_arrays([self._known, words, others])
+        self._ids = np.concatenate([self._ids, found, *single])
+        self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(lengths))
+        return numbers
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The numbers of pieces among the known ones, after encoding new ones."""
+        distinct = pieces.dictionary_encode()
+        found = pc.index_in(distinct.dictionary, self._known)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        numbers = found.fill_null(0).to_numpy().astype(np.int64)
+        numbers[new] = self._learn(distinct.dictionary.filter(pa.array(new)))
+        return numbers.take(distinct.indices.to_numpy())
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's ids."""
+        if not len(texts):
+            return []
+        texts = pc.fill_null(texts, "").cast(pa.string())
+        parts = pc.split_pattern(texts, " ")
+        uneven = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+        if uneven.any():  # white space follows a space: not every space is a place to cut
+            again = [_CUT.split(t) for t in texts.filter(pa.array(uneven)).to_pylist()]
+            parts = pa.concat_arrays([parts.filter(pa.array(~uneven)), pa.array(again, pa.list_(pa.string()))])
+            parts = parts.take(pa.array(np.argsort(np.argsort(uneven, kind="stable"))))
+        offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        pieces = parts.flatten()
+        first = np.zeros(len(pieces), bool)
+        first[offsets[:-1]] = True
+        words = pieces.filter(pa.array(~first)).dictionary_encode()
+        cut = pc.extract_regex(words.dictionary, _MARK)
+        heads = pc.coalesce(pc.struct_field(cut, "word"), words.dictionary)
+        heads = pc.binary_join_element_wise("", heads, " ")
+        tails = pc.fill_null(pc.struct_field(cut, "mark"), "")
+        if self._known.nbytes > KNOWN_BYTES:
+            self._forget()
+        numbers = self._numbers(pa.concat_arrays([heads, tails, pieces.filter(pa.array(first))]))
+
+        # The ids of each distinct word, then those of each piece of the texts.
+        n = len(heads)
+        numbers = np.append(numbers[: 2 * n].reshape(2, n).T, numbers[2 * n :])
+        sizes = np.diff(self._ends)[numbers]
+        ids = _runs(self._ids, self._ends[numbers], sizes)
+        sizes = np.append(sizes[: 2 * n : 2] + sizes[1 : 2 * n : 2], sizes[2 * n :])
+        order = np.empty(len(pieces), np.int64)
+        order[~first] = words.indices.to_numpy()
+        order[first] = n + np.arange(len(texts))
+        lengths = sizes[order]
+        ids = _runs(ids, (np.cumsum(sizes) - sizes)[order], lengths)
+        ends = np.append(0, np.cumsum(lengths))[offsets]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -118,22 +162,22 @@ def write_token_files(
     leaves only the end id. An empty table gives a folder without segments.
     """
     vocabulary = Path(vocabulary_path or default_vocabulary()).read_text()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.int32)
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         file, number, start = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
-        codes: list[bytes] = []
+        codes: list[np.ndarray] = []
         held = 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(codes), "<u4").astype(np.int32)
+            ids = np.concatenate([part for code in codes for part in (code, end)])
             checks = [
                 zlib.crc32(ids[i : i + BLOCK_IDS].astype("<u4")) for i in range(0, len(ids), BLOCK_IDS)
             ]
             row = [
-                file, number, start, len(ids), doc_ids[0], doc_ids, [len(c) // 4 for c in codes],
+                file, number, start, len(ids), doc_ids[0], doc_ids, [len(c) + 1 for c in codes],
                 checks, encode_blocks(ids, BLOCK_IDS),
             ]
             kinds = [
@@ -143,12 +187,11 @@ def write_token_files(
             names = [part.split()[0] for part in SEGMENTS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=names)
 
-        for batch in text_slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, code in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            for doc_id, code in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 doc_ids.append(doc_id)
-                codes.append(code + end)
-                held += len(code) // 4 + 1
+                codes.append(code)
+                held += len(code) + 1
                 if held >= SEGMENT_IDS:
                     yield segment()
                     number, start, held, doc_ids, codes = number + 1, start + held, 0, [], []

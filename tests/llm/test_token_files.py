@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,39 @@ def test_blocks_are_independent_and_repetition_is_cheap():
         id_coder.encode_blocks(np.array([id_coder.MAX_ID + 1]))
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return token_files.PieceEncoder(Path(token_files.default_vocabulary()).read_text())
+
+
+PARTS = [*" \n\t\r\x1f\x85\xa0\u3000\u180e\u200b", "  ", "a", "the", "é", "ª", "²", "12", "世", "я", "\u0301", "'s", *"',._!", "<|endoftext|>"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([" ", *PARTS]), max_size=12).map("".join) | st.text(max_size=8), max_size=6))
+def test_pieces_have_the_ids_of_the_text(encoder, texts):
+    tokenizer = encoder._tokenizer
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == wanted
+
+
+def test_repeated_words_are_encoded_once(encoder, monkeypatch):
+    class Counting:
+        characters = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.characters += sum(map(len, texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, counting = encoder._tokenizer, Counting()
+    monkeypatch.setattr(encoder, "_tokenizer", counting)
+    # Made-up program text: indented lines have white space before a space.
+    text = "for row in rows:\n    total += row, row.\n" * 500
+    for _ in range(2):
+        encoder.encode(pa.array([text, "x " + text]))
+    assert counting.characters < 200
+
+
 def test_round_trip(spark, tmp_path):
     texts = odd_texts()
     token_files.write_token_files(documents(spark, texts).repartition(5), str(tmp_path / "ids"))
